@@ -48,7 +48,22 @@ def clean_application(feed: DataFrame, extra_amounts: tuple[str, ...] = ()) -> D
     """
     cols = list(READ_COLUMNS[APPLICATION]) + [c for c in extra_amounts if c not in READ_COLUMNS[APPLICATION]]
     rows = distinct_rows(feed, cols, NUMERIC_TEXT_COLUMNS)
+    return application_values(rows, extra_amounts)
+
+
+def clean_application_with_time(feed: DataFrame) -> DataFrame:
+    """Cleaned application rows that keep ``extracted_at``: rows are distinct over the
+    read columns and the extract time, so each content keeps every time it was seen."""
+    cols = list(READ_COLUMNS[APPLICATION]) + ["extracted_at"]
+    rows = distinct_rows(feed, cols, NUMERIC_TEXT_COLUMNS)
+    return application_values(rows, passthrough=("extracted_at",))
+
+
+def application_values(rows: DataFrame, extra_amounts: tuple[str, ...] = (),
+                       passthrough: tuple[str, ...] = ()) -> DataFrame:
+    """Fill and parse already-deduplicated raw application rows."""
     target = parse_int_truncated(missing_as_null("TARGET"))
+    extra = [c for c in extra_amounts if c not in READ_COLUMNS[APPLICATION]]
     return rows.select(
         F.col("SK_ID_CURR").alias("sk_id_curr"),
         _label("CODE_GENDER", "XNA").alias("code_gender"),
@@ -58,7 +73,8 @@ def clean_application(feed: DataFrame, extra_amounts: tuple[str, ...] = ()) -> D
         _label("OCCUPATION_TYPE").alias("occupation_type"),
         _label("NAME_EDUCATION_TYPE").alias("name_education_type"),
         _label("NAME_FAMILY_STATUS").alias("name_family_status"),
-        *[parse_amount(c).alias(c.lower()) for c in cols[len(READ_COLUMNS[APPLICATION]):]],
+        *[parse_amount(c).alias(c.lower()) for c in extra],
+        *passthrough,
     )
 
 

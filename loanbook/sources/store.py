@@ -16,7 +16,6 @@ import datetime as _dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,10 +54,9 @@ class TableStore:
 
     def commits(self) -> list[Commit]:
         if self._log is None:
-            try:
+            rows = []
+            if self._path_exists(self.log_path):
                 rows = self.spark.read.schema(LOG_SCHEMA).json(self.log_path).collect()
-            except AnalysisException:
-                rows = []
             self._log = sorted(
                 (
                     Commit(r.seq, r.action, r.table_name, r.path, r.schema_ddl, r.rows or 0,
@@ -165,13 +163,22 @@ class TableStore:
         df = self.spark.read.schema(schema).parquet(*paths)
         return df.select(*[F.col(f.name) for f in schema.fields])
 
+    def _filesystem(self, path: str):
+        """Hadoop file system and path object for ``path`` (any scheme Spark reads)."""
+        sc = self.spark.sparkContext
+        hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(sc._jsc.hadoopConfiguration()), hpath
+
+    def _path_exists(self, path: str) -> bool:
+        fs, hpath = self._filesystem(path)
+        return bool(fs.exists(hpath))
+
     def remove_own_folder(self, path: str) -> None:
         """Delete a folder this store wrote in the current run and never committed."""
         if not path.startswith(self.root + "/data/") or any(c.path == path for c in self.commits()):
             raise ValueError(f"refusing to remove {path}")
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+        fs, hpath = self._filesystem(path)
+        fs.delete(hpath, True)
 
     def row_count(self, table: str) -> int:
         return sum(c.rows for c in self._state(table)[1])
