@@ -33,13 +33,13 @@ def distinct_rows(
 ) -> DataFrame:
     """One row per distinct combination of ``columns`` under :func:`comparison_key`.
 
-    The raw text of any member of a group is kept (members differ only in how a
-    number or a missing value is spelled). With ``count_col`` the number of input
+    The smallest raw text of each column within a group is kept (members differ
+    only in how a number or a missing value is spelled). With ``count_col`` the number of input
     rows of each group is added.
     """
     keyed = df.select(*comparison_key(df, columns, numeric_text), *columns)
     key_names = [f"__k_{c}" for c in columns]
-    aggs = [F.first(c, ignorenulls=False).alias(c) for c in columns]
+    aggs = [F.min(c).alias(c) for c in columns]
     if count_col:
         aggs.append(F.count(F.lit(1)).alias(count_col))
     return keyed.groupBy(*key_names).agg(*aggs).select(*columns, *([count_col] if count_col else []))

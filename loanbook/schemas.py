@@ -7,8 +7,26 @@ tables are typed; money is ``decimal(15,2)``, sums of money ``decimal(25,2)``.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import types as T
 
+_TYPES = {
+    "bigint": T.LongType(), "int": T.IntegerType(), "string": T.StringType(),
+    "timestamp": T.TimestampType(), "double": T.DoubleType(), "boolean": T.BooleanType(),
+    "decimal(15,2)": T.DecimalType(15, 2), "decimal(25,2)": T.DecimalType(25, 2),
+}
+
+
+def struct(spec: str) -> T.StructType:
+    """A schema from ``"name type, name type, ..."`` using the simple types above
+    (built without a Spark session, so the module imports anywhere)."""
+    fields = []
+    for part in re.split(r",\s*(?![^()]*\))", spec):
+        name, dtype = part.strip().split(" ", 1)
+        fields.append(T.StructField(name, _TYPES[dtype.strip()], True))
+    return T.StructType(fields)
+
 # Feed names, in the order the load consumes them.
 APPLICATION = "application_feed"
 BUREAU = "bureau_feed"
@@ -18,21 +36,21 @@ FEEDS = (APPLICATION, BUREAU, PREVIOUS, INSTALLMENTS)
 
 # Full raw layout of each feed (what a parquet or CSV delivery carries).
 FEED_SCHEMAS: dict[str, T.StructType] = {
-    APPLICATION: T.StructType.fromDDL(
+    APPLICATION: struct(
         "SK_ID_CURR bigint, TARGET string, CODE_GENDER string, AMT_INCOME_TOTAL string, "
         "AMT_CREDIT string, AMT_ANNUITY string, DAYS_EMPLOYED string, OCCUPATION_TYPE string, "
         "NAME_EDUCATION_TYPE string, NAME_FAMILY_STATUS string, extracted_at timestamp"
     ),
-    BUREAU: T.StructType.fromDDL(
+    BUREAU: struct(
         "SK_ID_BUREAU bigint, SK_ID_CURR bigint, CREDIT_ACTIVE string, CREDIT_TYPE string, "
         "DAYS_CREDIT int, AMT_CREDIT_SUM string, AMT_CREDIT_SUM_OVERDUE string, "
         "extracted_at timestamp"
     ),
-    PREVIOUS: T.StructType.fromDDL(
+    PREVIOUS: struct(
         "SK_ID_PREV bigint, SK_ID_CURR bigint, AMT_CREDIT string, NAME_CONTRACT_STATUS string, "
         "NAME_CONTRACT_TYPE string, DAYS_DECISION int, extracted_at timestamp"
     ),
-    INSTALLMENTS: T.StructType.fromDDL(
+    INSTALLMENTS: struct(
         "SK_ID_PREV bigint, SK_ID_CURR bigint, NUM_INSTALMENT_NUMBER int, DAYS_INSTALMENT string, "
         "DAYS_ENTRY_PAYMENT string, AMT_INSTALMENT string, AMT_PAYMENT string, "
         "extracted_at timestamp"
@@ -63,26 +81,26 @@ NUMERIC_TEXT_COLUMNS = frozenset({
 
 # Base tables, parent first: the order a load writes them in.
 BASE_TABLES: dict[str, T.StructType] = {
-    "borrowers": T.StructType.fromDDL(
+    "borrowers": struct(
         "borrower_id bigint, gender string, income decimal(15,2), education string, "
         "family_status string"
     ),
-    "employment": T.StructType.fromDDL(
+    "employment": struct(
         "employment_id bigint, borrower_id bigint, years_employed int, occupation_type string"
     ),
-    "loan_applications": T.StructType.fromDDL(
+    "loan_applications": struct(
         "application_id bigint, borrower_id bigint, loan_amount decimal(15,2), "
         "annuity decimal(15,2), credit_term int, target int"
     ),
-    "bureau_records": T.StructType.fromDDL(
+    "bureau_records": struct(
         "bureau_id bigint, borrower_id bigint, credit_active string, credit_type string, "
         "credit_amount decimal(15,2), overdue_amount decimal(15,2)"
     ),
-    "previous_loans": T.StructType.fromDDL(
+    "previous_loans": struct(
         "previous_loan_id bigint, borrower_id bigint, loan_amount decimal(15,2), "
         "contract_status string, loan_type string"
     ),
-    "installments": T.StructType.fromDDL(
+    "installments": struct(
         "installment_id bigint, previous_loan_id bigint, installment_amount decimal(15,2), "
         "payment_amount decimal(15,2), days_late int"
     ),
@@ -98,22 +116,22 @@ SURROGATE_IDS: dict[str, str] = {
 }
 
 MART_SCHEMAS: dict[str, T.StructType] = {
-    "dim_borrowers": T.StructType.fromDDL(
+    "dim_borrowers": struct(
         "borrower_id bigint, gender string, education string, family_status string, "
         "income decimal(15,2)"
     ),
-    "dim_employment": T.StructType.fromDDL(
+    "dim_employment": struct(
         "borrower_id bigint, occupation_type string, years_employed int"
     ),
-    "dim_credit_profile": T.StructType.fromDDL(
+    "dim_credit_profile": struct(
         "borrower_id bigint, total_bureau_records bigint, total_credit_amount decimal(25,2), "
         "total_overdue_amount decimal(25,2), active_credit_count bigint"
     ),
-    "dim_previous_loan_summary": T.StructType.fromDDL(
+    "dim_previous_loan_summary": struct(
         "borrower_id bigint, previous_loan_count bigint, avg_previous_loan_amount double, "
         "total_previous_loan_amount decimal(25,2)"
     ),
-    "fact_loan_applications": T.StructType.fromDDL(
+    "fact_loan_applications": struct(
         "application_id bigint, borrower_id bigint, loan_amount decimal(15,2), target int, "
         "income decimal(15,2), education string, family_status string, occupation_type string, "
         "years_employed int, total_bureau_records bigint, total_credit_amount decimal(25,2), "

@@ -20,7 +20,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-LOG_SCHEMA = T.StructType.fromDDL(
+from loanbook.schemas import struct
+
+LOG_SCHEMA = struct(
     "seq bigint, action string, table_name string, path string, schema_ddl string, "
     "rows bigint, max_id bigint, run_id string, step string, committed_at timestamp"
 )
