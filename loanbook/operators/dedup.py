@@ -45,6 +45,22 @@ def distinct_rows(
     return keyed.groupBy(*key_names).agg(*aggs).select(*columns, *([count_col] if count_col else []))
 
 
+def distinct_normalized(
+    df: DataFrame, columns: list[str], numeric_text: set[str] | frozenset[str]
+) -> DataFrame:
+    """Distinct rows over ``columns`` as their comparison keys, under the original
+    column names: NA tokens become NULL and numbers their canonical text, which
+    parses to the same value as any spelling of it.
+
+    Grouping by the keys alone (no aggregate over raw text) keeps the dedup a hash
+    aggregate with map-side combining; carrying raw text would force a sort-based
+    aggregate."""
+    keys = comparison_key(df, columns, numeric_text)
+    return df.select(*keys).distinct().select(
+        *[F.col(f"__k_{c}").alias(c) for c in columns]
+    )
+
+
 def first_per_key(df: DataFrame, key: str, order: list[str]) -> DataFrame:
     """The first row per ``key`` in ascending ``order`` (NULLs last, text by code point).
 

@@ -17,7 +17,7 @@ from loanbook.functions.parsing import (
     parse_amount,
     parse_int_truncated,
 )
-from loanbook.operators.dedup import distinct_rows
+from loanbook.operators.dedup import distinct_normalized, distinct_rows
 from loanbook.schemas import (
     APPLICATION,
     BUREAU,
@@ -29,11 +29,19 @@ from loanbook.schemas import (
 
 
 def dedup_feed(feed: DataFrame, feed_name: str, count_col: str | None = None) -> DataFrame:
-    """Distinct rows of a raw feed over the columns the load reads, raw text kept."""
+    """Distinct rows of a raw feed over the columns the load reads, raw text kept
+    (the smallest spelling within a group), with the group's row count if asked."""
     cols = list(READ_COLUMNS[feed_name])
     return distinct_rows(feed, cols, NUMERIC_TEXT_COLUMNS, count_col)
 
 
+def _distinct_read_rows(feed: DataFrame, feed_name: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct rows over the read columns, normalized (NA tokens NULL, numbers in
+    canonical form); every cleaner parses from these."""
+    cols = list(READ_COLUMNS[feed_name]) + [c for c in extra if c not in READ_COLUMNS[feed_name]]
+    return distinct_normalized(feed, cols, NUMERIC_TEXT_COLUMNS)
+
+
 def _label(c: str, fill: str | None = None):
     value = missing_as_null(c)
     return F.coalesce(value, F.lit(fill)) if fill is not None else value
@@ -46,16 +54,13 @@ def clean_application(feed: DataFrame, extra_amounts: tuple[str, ...] = ()) -> D
     ``extra_amounts`` names further amount columns to read and parse (for example
     AMT_CREDIT when the loan amount is to come from the credit amount).
     """
-    cols = list(READ_COLUMNS[APPLICATION]) + [c for c in extra_amounts if c not in READ_COLUMNS[APPLICATION]]
-    rows = distinct_rows(feed, cols, NUMERIC_TEXT_COLUMNS)
-    return application_values(rows, extra_amounts)
+    return application_values(_distinct_read_rows(feed, APPLICATION, extra_amounts), extra_amounts)
 
 
 def clean_application_with_time(feed: DataFrame) -> DataFrame:
     """Cleaned application rows that keep ``extracted_at``: rows are distinct over the
     read columns and the extract time, so each content keeps every time it was seen."""
-    cols = list(READ_COLUMNS[APPLICATION]) + ["extracted_at"]
-    rows = distinct_rows(feed, cols, NUMERIC_TEXT_COLUMNS)
+    rows = _distinct_read_rows(feed, APPLICATION, ("extracted_at",))
     return application_values(rows, passthrough=("extracted_at",))
 
 
@@ -81,7 +86,7 @@ def application_values(rows: DataFrame, extra_amounts: tuple[str, ...] = (),
 def clean_bureau(feed: DataFrame, keep_missing_borrower: bool = False) -> DataFrame:
     """Repeated rows dropped; missing labels 'UNKNOWN'; amounts to cents (0 when
     missing or junk); rows without a borrower dropped unless asked to keep them."""
-    rows = dedup_feed(feed, BUREAU)
+    rows = _distinct_read_rows(feed, BUREAU)
     out = rows.select(
         F.col("SK_ID_CURR").alias("sk_id_curr"),
         _label("CREDIT_ACTIVE", "UNKNOWN").alias("credit_active"),
@@ -95,7 +100,7 @@ def clean_bureau(feed: DataFrame, keep_missing_borrower: bool = False) -> DataFr
 def clean_previous(feed: DataFrame, keep_missing_borrower: bool = False) -> DataFrame:
     """Repeated rows dropped; missing status and type 'UNKNOWN'; credit to cents
     (0 when missing or junk); rows without a borrower dropped unless asked."""
-    rows = dedup_feed(feed, PREVIOUS)
+    rows = _distinct_read_rows(feed, PREVIOUS)
     out = rows.select(
         F.col("SK_ID_PREV").alias("sk_id_prev"),
         F.col("SK_ID_CURR").alias("sk_id_curr"),
@@ -109,7 +114,7 @@ def clean_previous(feed: DataFrame, keep_missing_borrower: bool = False) -> Data
 def clean_installments(feed: DataFrame, keep_missing_loan: bool = False) -> DataFrame:
     """Repeated rows dropped; amounts to cents and the payment day truncated toward
     zero, each 0 when missing or junk; rows without a loan id dropped unless asked."""
-    rows = dedup_feed(feed, INSTALLMENTS)
+    rows = _distinct_read_rows(feed, INSTALLMENTS)
     return installment_values(rows, keep_missing_loan)
 
 

@@ -259,8 +259,7 @@ GATE_SCHEMA = "table_name string, rule string, violations bigint, batch_accepted
 
 def create_base_tables(store: TableStore, run_id: str | None = None) -> None:
     """Recreate the six base tables as empty."""
-    for table, schema in BASE_TABLES.items():
-        store.create(table, schema, run_id=run_id, step=f"create:{table}")
+    store.create_many(BASE_TABLES, run_id=run_id, step="create")
 
 
 def sample_feeds(feeds: Feeds, fraction: float, seed: int = 42) -> Feeds:

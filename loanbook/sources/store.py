@@ -6,13 +6,15 @@ the folders committed since the table was last created or replaced, so a job
 that dies half way through a write leaves nothing visible behind, and a
 restarted job can ask which of its steps were already committed.
 
-The log is a folder of small JSON files written with Spark, so the store works
-on any file system Spark can write to. It assumes one writer at a time.
+The log is a folder of small JSON files, written through the Hadoop file system
+API Spark itself uses (so any scheme Spark can write to works) and read back
+with Spark's JSON reader. It assumes one writer at a time.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import uuid
 from dataclasses import dataclass
 
@@ -24,7 +26,7 @@ from loanbook.schemas import struct
 
 LOG_SCHEMA = struct(
     "seq bigint, action string, table_name string, path string, schema_ddl string, "
-    "rows bigint, max_id bigint, run_id string, step string, committed_at timestamp"
+    "rows bigint, max_id bigint, run_id string, step string, committed_at string"
 )
 
 
@@ -70,18 +72,40 @@ class TableStore:
         return self._log
 
     def _commit(self, **fields) -> Commit:
+        return self._commit_many([fields])[0]
+
+    def _commit_many(self, entries: list[dict]) -> list[Commit]:
+        """Append entries to the log as one file: all of them take effect together.
+
+        The file is written under a hidden name and renamed into place, so readers
+        see either the whole commit or none of it; the sequence number in the name
+        makes a second concurrent writer fail instead of interleaving."""
         log = self.commits()
         seq = (log[-1].seq + 1) if log else 1
-        entry = Commit(seq=seq, **fields)
-        row = (entry.seq, entry.action, entry.table_name, entry.path, entry.schema_ddl,
-               entry.rows, entry.max_id, entry.run_id, entry.step,
-               _dt.datetime.now(_dt.timezone.utc))
-        # One row, one file: the file's appearance is the commit.
-        self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").json(
-            self.log_path
+        now = _dt.datetime.now(_dt.timezone.utc).isoformat()
+        made, lines = [], []
+        for i, fields in enumerate(entries):
+            entry = Commit(seq=seq + i, **fields)
+            made.append(entry)
+            record = dict(entry.__dict__, committed_at=now)
+            lines.append(json.dumps(record))
+        name = f"{seq:012d}.json"
+        self._write_new_file(f"{self.log_path}/{name}", "\n".join(lines) + "\n")
+        log.extend(made)
+        return made
+
+    def _write_new_file(self, path: str, text: str) -> None:
+        fs, target = self._filesystem(path)
+        tmp = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+            target.getParent(), "." + target.getName() + ".tmp"
         )
-        log.append(entry)
-        return entry
+        out = fs.create(tmp, True)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+        if not fs.rename(tmp, target):
+            raise RuntimeError(f"could not commit {path}: another writer committed first")
 
     def _state(self, table: str) -> tuple[str | None, list[Commit]]:
         """Schema and live commits of a table (after its latest create or replace)."""
@@ -104,8 +128,16 @@ class TableStore:
     def create(self, table: str, schema: T.StructType, run_id: str | None = None,
                step: str | None = None) -> None:
         """(Re)create a table as empty."""
-        self._commit(action="create", table_name=table, path=None, schema_ddl=_ddl(schema),
-                     rows=0, max_id=None, run_id=run_id, step=step)
+        self.create_many({table: schema}, run_id=run_id, step=step)
+
+    def create_many(self, schemas: dict[str, T.StructType], run_id: str | None = None,
+                    step: str | None = None) -> None:
+        """(Re)create several tables as empty, in one commit."""
+        self._commit_many([
+            dict(action="create", table_name=t, path=None, schema_ddl=_ddl(schema), rows=0,
+                 max_id=None, run_id=run_id, step=f"{step}:{t}" if step else None)
+            for t, schema in schemas.items()
+        ])
 
     def new_path(self, table: str) -> str:
         return f"{self.root}/data/{table}/{uuid.uuid4().hex}"
