@@ -28,13 +28,15 @@ QUARTILE_LABELS = {
 
 
 # --------------------------------------------------------------- quartiles
-def income_quartiles(fact: DataFrame, buckets: int = 4) -> DataFrame:
+def income_quartiles(fact: DataFrame, buckets: int = 4, rows_per_range: int = 2_000_000) -> DataFrame:
     """Every fact row with its income bucket 1..buckets, as SQL ``ntile`` over income
     ascending (NULLs last), ties by application_id; equal incomes may straddle
-    buckets. Built on the distributed row number, not a one-partition window."""
+    buckets. Built on the distributed row number: rows are numbered within key
+    ranges of at most about ``rows_per_range`` rows, never in one whole-table task."""
     base = fact.select("application_id", "borrower_id", "income")
     n = base.count()
-    numbered = number_rows(base, ["income", "application_id"], "__i", total_rows=n)
+    numbered = number_rows(base, ["income", "application_id"], "__i", total_rows=n,
+                           rows_per_range=rows_per_range)
     return numbered.select(
         "application_id", "borrower_id", "income",
         ntile_from_number(F.col("__i"), n, buckets).alias("income_quartile"),
