@@ -29,15 +29,8 @@ from loanbook.plans.cleaning import (
     clean_previous as _clean_previous,
     dedup_feed,
 )
-from loanbook.plans.loading import (
-    GATE_SCHEMA,
-    REPORT_SCHEMA,
-    WINNER_ORDER,
-    LoadOutcome,
-    create_base_tables,
-    load_delivery,
-)
-from loanbook.schemas import BASE_TABLE_ORDER, BUREAU, FEEDS, INSTALLMENTS
+from loanbook.plans.loading import GATE_SCHEMA, REPORT_SCHEMA, WINNER_ORDER, LoadOutcome
+from loanbook.schemas import BUREAU, INSTALLMENTS
 from loanbook.session import new_run_folder
 from loanbook.sources.feeds import Feeds, read_feeds
 from loanbook.sources.store import TableStore
@@ -376,6 +369,11 @@ def previous_loans_by_status(spark, feed_dir):
     return reports.previous_loans_by_status(warehouse_for(spark, feed_dir).base("previous_loans"))
 
 
+def late_payment_trend(spark, feed_dir):
+    wh = warehouse_for(spark, feed_dir)
+    return reports.late_payment_trend(wh.feeds.installments, wh.base("previous_loans"))
+
+
 # -------------------------------------------------------------------- quality
 def feed_quality_profile(spark, feed_dir):
     return quality.feed_quality_profile(_feeds(spark, feed_dir))
@@ -432,6 +430,3 @@ def default_probability_model(spark, feed_dir):
     wh = warehouse_for(spark, feed_dir)
     return model.default_probability(wh, model_path=f"{wh.store.root}/models/default_probability")
 
-
-__all__ = [name for name in dir() if not name.startswith("_")]
-_UNUSED = (FEEDS, BASE_TABLE_ORDER, create_base_tables, load_delivery)

@@ -467,3 +467,34 @@ def previous_loans_by_status(previous_loans: DataFrame) -> DataFrame:
         "contract_status", "loan_type", F.col("loans").cast("bigint"), F.col("borrowers").cast("bigint"),
         "total_amount", exact_mean(F.col("total_amount"), F.col("loans")).alias("avg_amount"),
     )
+
+
+def late_payment_trend(installment_feed: DataFrame, previous_loans: DataFrame) -> DataFrame:
+    """Payment lateness over time: per extract month and loan type of the stored
+    previous loan, payments, payments made after their due day, that share, and the
+    mean days paid after the due day (payments without a readable paid day are
+    counted but not timed). Reads the raw payment feed, since the due day is not
+    kept in the installments table."""
+    from loanbook.functions.parsing import is_number_text
+
+    def day(c: str):
+        return F.when(is_number_text(F.col(c)), F.col(c).try_cast("double"))
+
+    paid, due = day("DAYS_ENTRY_PAYMENT"), day("DAYS_INSTALMENT")
+    rows = installment_feed.filter(F.col("SK_ID_PREV").isNotNull()).select(
+        F.col("SK_ID_PREV").alias("previous_loan_id"),
+        F.date_trunc("month", "extracted_at").cast("date").alias("extract_month"),
+        (paid - due).alias("days_after_due"),
+    ).join(previous_loans.select("previous_loan_id", "loan_type"), "previous_loan_id")
+    agg = rows.groupBy("extract_month", "loan_type").agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.count(F.when(F.col("days_after_due") > 0, 1)).alias("late_payments"),
+        F.sum("days_after_due").alias("_days"),
+        F.count("days_after_due").alias("_timed"),
+    )
+    return agg.select(
+        "extract_month", "loan_type", F.col("payments").cast("bigint"),
+        F.col("late_payments").cast("bigint"),
+        exact_mean(F.col("late_payments"), F.col("_timed")).alias("late_share"),
+        exact_mean(F.col("_days"), F.col("_timed")).alias("avg_days_after_due"),
+    ).orderBy("extract_month", "loan_type")
