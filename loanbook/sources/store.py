@@ -171,10 +171,26 @@ class TableStore:
         return self._commit(action="append", table_name=table, path=path, schema_ddl=None,
                             rows=rows, max_id=max_id, run_id=run_id, step=step)
 
+    def schema(self, table: str) -> T.StructType:
+        schema_ddl, _ = self._state(table)
+        if schema_ddl is None:
+            raise ValueError(f"table {table} does not exist in {self.root}")
+        return T.StructType.fromDDL(schema_ddl)
+
+    def align(self, table: str, df: DataFrame) -> DataFrame:
+        """``df`` in the table's column order and types, matched by name; columns the
+        table has and ``df`` lacks become NULL, extra columns are dropped."""
+        present = set(df.columns)
+        return df.select(*[
+            (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in self.schema(table).fields
+        ])
+
     def append(self, table: str, df: DataFrame, id_col: str | None = None,
                run_id: str | None = None, step: str | None = None) -> Commit:
+        """Append rows by column name (see :meth:`align`) and commit them."""
         path = self.new_path(table)
-        rows, max_id = self.write_files(df, path, id_col=id_col)
+        rows, max_id = self.write_files(self.align(table, df), path, id_col=id_col)
         return self.commit_files(table, path, rows, max_id, run_id=run_id, step=step)
 
     def replace(self, table: str, df: DataFrame, partition_by: list[str] | None = None,

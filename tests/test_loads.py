@@ -123,3 +123,23 @@ def test_clustered_layout_keeps_contents(spark, feeds, reference_load):
         assert sorted(tuple(r) for r in store.read(table).collect()) == rows
     plan = store.read("fact_loan_applications").filter("target = 1")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(target" in plan
+
+
+def test_append_matches_columns_by_name(spark):
+    store = _store(spark, "append")
+    store.create("t", spark.range(0).selectExpr("id", "'x' AS label", "1.5D AS score").schema)
+    store.append("t", spark.createDataFrame([("a", 7)], "label string, id bigint"))
+    assert [tuple(r) for r in store.read("t").collect()] == [(7, "a", None)]
+
+
+def test_csv_delivery_loads_like_parquet(spark, feeds, reference_load):
+    ref_store, _ = reference_load
+    folder = new_run_folder(spark, "csv-feeds")
+    for name, df in feeds.by_name().items():
+        # CSV carries everything as text; the timestamp column travels as ISO text
+        df.withColumn("extracted_at", F.date_format("extracted_at", "yyyy-MM-dd HH:mm:ss.SSSSSS")) \
+            .select(*reversed(df.columns)).write.option("header", True).csv(f"{folder}/{name}.csv")
+    csv_feeds = read_feeds(spark, folder, fmt="csv")
+    store = _store(spark, "csv-load")
+    deliveries.full_load(spark, csv_feeds, store)
+    assert _tables(store) == _tables(ref_store)
