@@ -396,9 +396,22 @@ def accepted_value_violations(spark, feed_dir):
 
 
 def negative_value_violations(spark, feed_dir):
-    wh = warehouse_for(spark, feed_dir)
+    """Checked on the batches a full load would build from the application feed,
+    so a batch the load would reject is still listed."""
+    from loanbook.plans.loading import (
+        application_winners,
+        borrowers_batch,
+        employment_batch,
+        loan_applications_batch,
+    )
+    from loanbook.schemas import BASE_TABLES
+
+    clean = _clean_application(_feeds(spark, feed_dir).application)
+    winners = application_winners(clean)
+    nobody = spark.createDataFrame([], BASE_TABLES["borrowers"])
+    borrowers = borrowers_batch(winners, nobody)
     return quality.negative_value_violations(
-        wh.base("borrowers"), wh.base("employment"), wh.base("loan_applications")
+        borrowers, employment_batch(winners, borrowers), loan_applications_batch(clean)
     )
 
 

@@ -231,3 +231,29 @@ def test_extra_and_reordered_columns_change_nothing(spark, loaded):
     ), other)
     for table in ("borrowers", "installments"):
         assert sorted(store.read(table).collect()) == sorted(other.read(table).collect())
+
+
+def test_negative_values_are_listed_and_reject_the_batch(spark):
+    from loanbook.plans.cleaning import clean_application
+    from loanbook.plans.loading import (
+        application_winners,
+        borrowers_batch,
+        employment_batch,
+        loan_applications_batch,
+    )
+    from loanbook.plans.quality import negative_value_violations
+    from loanbook.schemas import BASE_TABLES
+
+    rows = APPLICATION + [("7", "F", "-1", "0", "-3", "Clerk", "Higher", "Single")]
+    feeds = make_feeds(spark, application=rows)
+    clean = clean_application(feeds.application)
+    winners = application_winners(clean)
+    borrowers = borrowers_batch(winners, spark.createDataFrame([], BASE_TABLES["borrowers"]))
+    listed = negative_value_violations(borrowers, employment_batch(winners, borrowers),
+                                       loan_applications_batch(clean)).collect()
+    assert sorted((r.table_name, r.column_name, r.borrower_id, float(r.value)) for r in listed) == [
+        ("borrowers", "income", 7, -1.0), ("loan_applications", "loan_amount", 7, -1.0)
+    ]
+    outcome = deliveries.full_load(spark, feeds, fresh_store(spark))
+    assert outcome.tables["borrowers"].status == "rejected"
+    assert dict(outcome.tables["borrowers"].violations)["non_negative"] == 1
