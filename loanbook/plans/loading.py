@@ -195,9 +195,13 @@ def rule_violations(table: str, batch: DataFrame, store: TableStore) -> list[tup
         elif rule == "foreign_key":
             parent_table, parent_col = detail
             parent = store.read(parent_table).select(F.col(parent_col).alias(col))
-            orphans = batch.filter(c.isNotNull()).join(parent, col, "left_anti")
+            # Reduce the batch to (key, rows) first: the anti join then moves one row
+            # per key, and a key holding a large share of the batch is one partial row
+            # per map task.
+            keyed = batch.filter(c.isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
+            orphans = keyed.join(parent, col, "left_anti")
             parts.append(
-                orphans.agg(F.count(F.lit(1)).cast("bigint").alias("violations")).select(
+                orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("violations")).select(
                     F.lit(rule).alias("rule"), "violations"
                 )
             )
