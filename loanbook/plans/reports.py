@@ -129,12 +129,7 @@ def late_payment_by_income_quartile(
     """
     q = quartiles if quartiles is not None else income_quartiles(fact)
     apps = _with_quartile(fact.select("application_id", "target"), q)
-    per_borrower = (
-        installments.join(previous_loans.select("previous_loan_id", "borrower_id"), "previous_loan_id")
-        .groupBy("borrower_id")
-        .agg(F.count(F.lit(1)).alias("_rows"), F.sum("days_late").alias("_days"),
-             F.count("days_late").alias("_n_days"))
-    )
+    per_borrower = _payment_days_per_borrower(installments, previous_loans)
     paired = apps.join(q.select("application_id", "borrower_id"), "application_id") \
         .join(per_borrower, "borrower_id", "left")
     agg = paired.groupBy("income_quartile").agg(
@@ -192,29 +187,54 @@ def risky_borrowers_by_outcome(fact: DataFrame, outcome: int = 1, top: int = 10)
 
 
 # ------------------------------------------------------------ payment behaviour
-def _joined_installments(installments: DataFrame, previous_loans: DataFrame) -> DataFrame:
-    return installments.join(
-        previous_loans.select("previous_loan_id", "borrower_id"), "previous_loan_id"
+def _latest_first():
+    """Largest payment day first (a missing day ranks first), ties by installment id."""
+    return F.col("days_late").desc_nulls_first(), F.col("installment_id").asc_nulls_last()
+
+
+def _top_installments_per_borrower(installments: DataFrame, previous_loans: DataFrame,
+                                   n: int) -> DataFrame:
+    """Each borrower's ``n`` installments with the largest payment day, numbered
+    ``lateness_rank`` 1..n.
+
+    A borrower's top ``n`` lie among the top ``n`` of each of their loans, so the
+    installments are cut to ``n`` per loan before they meet the loans table: the
+    join moves at most ``n`` rows per loan instead of every installment. Both cuts
+    are rank filters on a window, planned as partial ``WindowGroupLimit``s before
+    their shuffles, so a loan or borrower holding a tenth of all rows never lands
+    whole in one task."""
+    per_loan = installments.withColumn(
+        "__r", F.row_number().over(Window.partitionBy("previous_loan_id").orderBy(*_latest_first()))
+    ).filter(F.col("__r") <= n).drop("__r")
+    rows = per_loan.join(previous_loans.select("previous_loan_id", "borrower_id"), "previous_loan_id")
+    return rows.withColumn(
+        "lateness_rank", F.row_number().over(Window.partitionBy("borrower_id").orderBy(*_latest_first()))
+    ).filter(F.col("lateness_rank") <= n)
+
+
+def _payment_days_per_borrower(installments: DataFrame, previous_loans: DataFrame) -> DataFrame:
+    """Per borrower: installment rows and the sum and count of non-null payment days.
+    Summed per loan first (map-side combined), so only one row per loan is joined."""
+    per_loan = installments.groupBy("previous_loan_id").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("days_late").alias("_days"),
+        F.count("days_late").alias("_n_days"),
     )
+    return per_loan.join(previous_loans.select("previous_loan_id", "borrower_id"), "previous_loan_id") \
+        .groupBy("borrower_id").agg(
+            F.sum("_rows").alias("_rows"), F.sum("_days").alias("_days"), F.sum("_n_days").alias("_n_days")
+        )
 
 
 def payment_behavior(installments: DataFrame, previous_loans: DataFrame, top: int = 5) -> DataFrame:
     """Each borrower's ``top`` installments with the largest payment day (NULL first,
     ties by installment_id), with the borrower's mean over all installments.
 
-    The mean is a grouped aggregate and the top rows a window whose rank filter Spark
-    turns into a partial ``WindowGroupLimit``; neither needs all of a borrower's rows
-    in one task, which matters because one borrower can hold a tenth of all rows.
-    """
-    joined = _joined_installments(installments, previous_loans)
-    w = Window.partitionBy("borrower_id").orderBy(
-        F.col("days_late").desc_nulls_first(), F.col("installment_id").asc_nulls_last()
-    )
-    top_rows = joined.withColumn("lateness_rank", F.row_number().over(w)).filter(
-        F.col("lateness_rank") <= top
-    )
-    means = joined.groupBy("borrower_id").agg(
-        exact_mean(F.sum("days_late"), F.count("days_late")).alias("avg_days_late_per_borrower")
+    Neither part joins or shuffles the installments in full: the top rows are cut
+    per loan and then per borrower, the mean is summed per loan and then per
+    borrower. One borrower can hold a tenth of all rows."""
+    top_rows = _top_installments_per_borrower(installments, previous_loans, top)
+    means = _payment_days_per_borrower(installments, previous_loans).select(
+        "borrower_id", exact_mean(F.col("_days"), F.col("_n_days")).alias("avg_days_late_per_borrower")
     )
     return top_rows.join(means, "borrower_id").select(
         "borrower_id", "previous_loan_id", "installment_amount", "payment_amount", "days_late",
@@ -245,23 +265,24 @@ def payment_behavior_filtered(
     per_borrower: int = 3,
     limit: int | None = 500,
 ) -> DataFrame:
-    """The filtered late-payment table: installments of borrowers passing the filters
-    (each repeated once per matching application), per borrower the ``per_borrower``
-    largest payment days with the rounded mean, then the ``limit`` largest overall."""
-    joined = _joined_installments(installments, previous_loans)
+    """The filtered late-payment table: installments of borrowers passing the filters,
+    each repeated once per matching application; per borrower the ``per_borrower``
+    largest payment days with the rounded mean, then the ``limit`` largest overall.
+
+    Repeating every installment k times leaves the mean unchanged and puts only the
+    borrower's top ``per_borrower`` distinct installments into the top rows, so the
+    repetition is applied to those few candidates, not to the installments table."""
     apps = fact.filter(F.col("income").between(F.lit(income_min), F.lit(income_max))).select("borrower_id")
-    rows = joined.join(apps, "borrower_id")
     keep = _filtered_borrowers(dim_borrowers, gender, education)
     if keep is not None:
-        rows = rows.join(keep, "borrower_id", "left_semi")
-    w = Window.partitionBy("borrower_id").orderBy(
-        F.col("days_late").desc_nulls_first(), F.col("installment_id").asc_nulls_last()
-    )
-    top_rows = rows.withColumn("lateness_rank", F.row_number().over(w)).filter(
-        F.col("lateness_rank") <= per_borrower
-    )
-    means = rows.groupBy("borrower_id").agg(
-        rounded_mean(F.sum("days_late"), F.count("days_late")).alias("avg_days_late")
+        apps = apps.join(keep, "borrower_id", "left_semi")
+    candidates = _top_installments_per_borrower(installments, previous_loans, per_borrower).drop("lateness_rank")
+    repeated = candidates.join(apps, "borrower_id")
+    top_rows = repeated.withColumn(
+        "lateness_rank", F.row_number().over(Window.partitionBy("borrower_id").orderBy(*_latest_first()))
+    ).filter(F.col("lateness_rank") <= per_borrower)
+    means = _payment_days_per_borrower(installments, previous_loans).select(
+        "borrower_id", rounded_mean(F.col("_days"), F.col("_n_days")).alias("avg_days_late")
     )
     out = top_rows.join(means, "borrower_id").select(
         "borrower_id", "previous_loan_id",
@@ -385,8 +406,8 @@ def borrower_payment_summary(installments: DataFrame, previous_loans: DataFrame)
     """Per borrower with installments: distinct previous loans, installment rows,
     exact totals due and paid, and the mean, minimum and maximum payment day.
 
-    Aggregated per loan first (map-side combined), then per borrower, so the
-    distinct-loan count needs no separate distinct aggregate over raw rows."""
+    Aggregated per loan first (map-side combined), then per borrower: only one row
+    per loan is joined, and the loan count is a plain row count."""
     per_loan = installments.groupBy("previous_loan_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum("installment_amount").alias("due"),
@@ -397,8 +418,10 @@ def borrower_payment_summary(installments: DataFrame, previous_loans: DataFrame)
         F.max("days_late").alias("max_days"),
     )
     joined = per_loan.join(previous_loans.select("previous_loan_id", "borrower_id"), "previous_loan_id")
+    # one row per loan here (loan ids are the loans table's key), so counting rows
+    # counts distinct loans without a distinct aggregate
     agg = joined.groupBy("borrower_id").agg(
-        F.countDistinct("previous_loan_id").alias("previous_loans"),
+        F.count(F.lit(1)).alias("previous_loans"),
         F.sum("rows").alias("installment_rows"),
         F.sum("due").alias("total_installment_amount"),
         F.sum("paid").alias("total_payment_amount"),
