@@ -28,30 +28,44 @@ QUARTILE_LABELS = {
 
 
 # --------------------------------------------------------------- quartiles
-def income_quartiles(fact: DataFrame, buckets: int = 4, rows_per_range: int = 2_000_000) -> DataFrame:
+def income_quartiles(fact: DataFrame, buckets: int = 4, rows_per_range: int = 2_000_000,
+                     carry: tuple[str, ...] = ()) -> DataFrame:
     """Every fact row with its income bucket 1..buckets, as SQL ``ntile`` over income
     ascending (NULLs last), ties by application_id; equal incomes may straddle
     buckets. Built on the distributed row number: rows are numbered within key
-    ranges of at most about ``rows_per_range`` rows, never in one whole-table task."""
-    base = fact.select("application_id", "borrower_id", "income")
+    ranges of at most about ``rows_per_range`` rows, never in one whole-table task.
+
+    ``carry`` names further fact columns to keep on each row, so that reports
+    aggregate the numbered rows directly instead of joining the quartiles back to
+    the fact."""
+    extra = [c for c in carry if c not in ("application_id", "borrower_id", "income")]
+    base = fact.select("application_id", "borrower_id", "income", *extra)
     n = base.count()
     numbered = number_rows(base, ["income", "application_id"], "__i", total_rows=n,
                            rows_per_range=rows_per_range)
     return numbered.select(
-        "application_id", "borrower_id", "income",
+        "application_id", "borrower_id", "income", *extra,
         ntile_from_number(F.col("__i"), n, buckets).alias("income_quartile"),
     )
 
 
-def _with_quartile(fact: DataFrame, quartiles: DataFrame) -> DataFrame:
-    return fact.join(quartiles.select("application_id", "income_quartile"), "application_id")
+def _with_quartile(fact: DataFrame, quartiles: DataFrame | None, columns: tuple[str, ...]) -> DataFrame:
+    """Fact rows with their quartile and ``columns``: numbered directly from the fact,
+    or joined to quartiles computed elsewhere."""
+    if quartiles is None:
+        return income_quartiles(fact, carry=columns)
+    return fact.select("application_id", *[c for c in columns if c != "application_id"]).join(
+        quartiles.select("application_id", "income_quartile"), "application_id"
+    )
+
+
+_SEGMENT_COLUMNS = ("target", "total_credit_amount", "total_overdue_amount", "previous_loan_count")
 
 
 def risk_segmentation(fact: DataFrame, quartiles: DataFrame | None = None) -> DataFrame:
     """Per income quartile: applications, default rate (fraction) and exact mean
     credit exposure, overdue amount and previous loan count."""
-    q = quartiles if quartiles is not None else income_quartiles(fact)
-    agg = _with_quartile(fact, q).groupBy("income_quartile").agg(
+    agg = _with_quartile(fact, quartiles, _SEGMENT_COLUMNS).groupBy("income_quartile").agg(
         F.count(F.lit(1)).alias("total_applications"),
         F.sum("target").alias("_defaults"),
         F.count("target").alias("_targets"),
@@ -75,8 +89,7 @@ def risk_segmentation(fact: DataFrame, quartiles: DataFrame | None = None) -> Da
 def risk_segmentation_labeled(fact: DataFrame, quartiles: DataFrame | None = None) -> DataFrame:
     """The quartile segmentation for display: labelled quartiles, default rate in
     percent and the three averages, all rounded to cents from exact values."""
-    q = quartiles if quartiles is not None else income_quartiles(fact)
-    agg = _with_quartile(fact, q).groupBy("income_quartile").agg(
+    agg = _with_quartile(fact, quartiles, _SEGMENT_COLUMNS).groupBy("income_quartile").agg(
         F.count(F.lit(1)).alias("total_applications"),
         F.sum("target").alias("_defaults"),
         F.count("target").alias("_targets"),
@@ -103,9 +116,8 @@ def risk_segmentation_labeled(fact: DataFrame, quartiles: DataFrame | None = Non
 
 def default_rate_by_education_and_quartile(fact: DataFrame, quartiles: DataFrame | None = None) -> DataFrame:
     """Default rate percent for every (education, income quartile) pair with rows."""
-    q = quartiles if quartiles is not None else income_quartiles(fact)
     agg = (
-        _with_quartile(fact, q).filter(F.col("education").isNotNull())
+        _with_quartile(fact, quartiles, ("education", "target")).filter(F.col("education").isNotNull())
         .groupBy("education", "income_quartile")
         .agg(F.count(F.lit(1)).alias("applications"), F.sum("target").alias("_d"),
              F.count("target").alias("_n"))
@@ -127,11 +139,9 @@ def late_payment_by_income_quartile(
     Installments are first reduced to per-borrower sums, so the pairing with
     applications joins one row per borrower instead of every installment.
     """
-    q = quartiles if quartiles is not None else income_quartiles(fact)
-    apps = _with_quartile(fact.select("application_id", "target"), q)
+    apps = _with_quartile(fact, quartiles, ("borrower_id", "target"))
     per_borrower = _payment_days_per_borrower(installments, previous_loans)
-    paired = apps.join(q.select("application_id", "borrower_id"), "application_id") \
-        .join(per_borrower, "borrower_id", "left")
+    paired = apps.join(per_borrower, "borrower_id", "left")
     agg = paired.groupBy("income_quartile").agg(
         F.count(F.lit(1)).alias("applications"),
         F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("installment_rows"),
