@@ -17,6 +17,7 @@ behaviour demands, so loading the same delivery twice duplicates them.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -312,41 +313,79 @@ def load_delivery(
     }
 
     outcome = LoadOutcome(run_id, {t: TableOutcome(t) for t in BASE_TABLE_ORDER})
-    commits_this_attempt = 0
-    for table in BASE_TABLE_ORDER:
-        step = f"load:{table}"
-        if step in done:
-            c = done[step]
-            outcome.tables[table] = TableOutcome(
-                table, c.rows, "written", [(r, 0) for r, _, _ in RULES[table]]
-            )
-            continue
+
+    def prepare(table: str) -> _Prepared:
+        """Stage, validate and (for tables with surrogate ids) number one batch,
+        writing files but committing nothing."""
         batch = builders[table]()
-        if stop_after_writes is not None and commits_this_attempt >= stop_after_writes:
-            if stop_inside_write:
-                # Leave uncommitted files behind, as a crash during the write would.
-                store.write_files(batch, store.new_path(table) + "-partial")
-            raise LoadInterrupted(f"stopped before committing {table}")
         staged_path = store.new_path(table) + "-staged"
         rows, _ = store.write_files(batch, staged_path)
         staged = spark.read.schema(batch.schema).parquet(staged_path)
         violations = rule_violations(table, staged, store)
-        outcome.tables[table].violations = violations
-        if any(v for _, v in violations):
-            outcome.tables[table].status = "rejected"
-            break
+        prepared = _Prepared(table, staged_path, rows, None, violations)
         id_col = SURROGATE_IDS.get(table)
-        if id_col:
+        if id_col and not any(v for _, v in violations):
             numbered = number_rows(
                 staged, ID_ORDER[table], id_col, start=store.max_id(table) + 1, total_rows=rows
             ).select(*BASE_TABLES[table].fieldNames())
             final_path = store.new_path(table)
-            rows, max_id = store.write_files(numbered, final_path, id_col=id_col)
-            store.commit_files(table, final_path, rows, max_id, run_id=run_id, step=step)
-            store.remove_own_folder(staged_path)
+            prepared.rows, prepared.max_id = store.write_files(numbered, final_path, id_col=id_col)
+            prepared.path, prepared.staged_path = final_path, staged_path
+        return prepared
+
+    commits_this_attempt = 0
+    for group in LOAD_GROUPS:
+        pending = [t for t in group if f"load:{t}" not in done]
+        if stop_after_writes is not None:
+            # only the tables this attempt will still commit are worth preparing
+            pending = pending[:max(0, stop_after_writes - commits_this_attempt)]
+        # Tables of one group depend only on tables committed before it, so their
+        # batches are prepared concurrently; commits still happen one by one, in order.
+        if len(pending) > 1:
+            with ThreadPoolExecutor(max_workers=len(pending)) as pool:
+                prepared = dict(zip(pending, pool.map(prepare, pending)))
         else:
-            store.commit_files(table, staged_path, rows, run_id=run_id, step=step)
-        outcome.tables[table].rows_written = rows
-        outcome.tables[table].status = "written"
-        commits_this_attempt += 1
+            prepared = {t: prepare(t) for t in pending}
+        for table in group:
+            step = f"load:{table}"
+            if step in done:
+                c = done[step]
+                outcome.tables[table] = TableOutcome(
+                    table, c.rows, "written", [(r, 0) for r, _, _ in RULES[table]]
+                )
+                continue
+            if stop_after_writes is not None and commits_this_attempt >= stop_after_writes:
+                if stop_inside_write and table not in prepared:
+                    # Leave uncommitted files behind, as a crash during the write would.
+                    store.write_files(builders[table](), store.new_path(table) + "-partial")
+                raise LoadInterrupted(f"stopped before committing {table}")
+            p = prepared[table]
+            outcome.tables[table].violations = p.violations
+            if any(v for _, v in p.violations):
+                outcome.tables[table].status = "rejected"
+                return outcome
+            store.commit_files(table, p.path, p.rows, p.max_id, run_id=run_id, step=step)
+            if p.staged_path:
+                store.remove_own_folder(p.staged_path)
+            outcome.tables[table].rows_written = p.rows
+            outcome.tables[table].status = "written"
+            commits_this_attempt += 1
     return outcome
+
+
+@dataclass
+class _Prepared:
+    table: str
+    path: str
+    rows: int
+    max_id: int | None
+    violations: list[tuple[str, int]]
+    staged_path: str | None = None
+
+
+# Tables whose batches depend only on tables of earlier groups.
+LOAD_GROUPS = (
+    ("borrowers",),
+    ("employment", "loan_applications", "bureau_records", "previous_loans"),
+    ("installments",),
+)
