@@ -514,9 +514,12 @@ def late_payment_trend(installment_feed: DataFrame, previous_loans: DataFrame) -
         return F.when(is_number_text(F.col(c)), F.col(c).try_cast("double"))
 
     paid, due = day("DAYS_ENTRY_PAYMENT"), day("DAYS_INSTALMENT")
+    # months of the UTC extract time, whatever the session's time zone
+    session_tz = installment_feed.sparkSession.conf.get("spark.sql.session.timeZone")
+    utc_wall_clock = F.to_utc_timestamp("extracted_at", session_tz)
     rows = installment_feed.filter(F.col("SK_ID_PREV").isNotNull()).select(
         F.col("SK_ID_PREV").alias("previous_loan_id"),
-        F.date_trunc("month", "extracted_at").cast("date").alias("extract_month"),
+        F.date_trunc("month", utc_wall_clock).cast("date").alias("extract_month"),
         (paid - due).alias("days_after_due"),
     ).join(previous_loans.select("previous_loan_id", "loan_type"), "previous_loan_id")
     agg = rows.groupBy("extract_month", "loan_type").agg(
