@@ -26,48 +26,36 @@ def feed_quality_profile(feeds: Feeds) -> DataFrame:
     """Per (feed, column): rows, NULLs, NA-token text, unparseable numeric text and
     exact distinct non-null values.
 
-    Distinct counts are exact: each feed is exploded to (column, value) pairs and
-    deduplicated by a grouped aggregate, so a column with billions of values is
-    spread over the cluster instead of one ``count(distinct)`` per column.
-    """
+    One pass per feed: every row is turned into (column, value) pairs and counted
+    per pair with map-side combining, so repeated values collapse before the
+    shuffle; the per-column figures are sums over those pairs, and the distinct
+    count is the number of non-null pairs. No ``count(distinct)`` per column and
+    no second scan."""
     frames = []
     for feed_name, df in feeds.by_name().items():
-        measures = [F.count(F.lit(1)).alias("__rows")]
-        for c in df.columns:
-            col = F.col(c)
-            is_text = df.schema[c].dataType.simpleString() == "string"
-            measures.append(F.count(F.when(col.isNull(), 1)).alias(f"null__{c}"))
-            na = F.count(F.when(is_na_token(col), 1)) if is_text else F.lit(0).cast("bigint")
-            measures.append(na.alias(f"na__{c}"))
-            if is_text and c in NUMERIC_TEXT_COLUMNS:
-                bad = F.count(F.when(col.isNotNull() & ~is_na_token(col) & ~col.rlike(NUMBER_PATTERN), 1))
-            else:
-                bad = F.lit(0).cast("bigint")
-            measures.append(bad.alias(f"bad__{c}"))
-        counts = df.agg(*measures)
-        counts_long = counts.select(
-            F.col("__rows").alias("total_rows"),
-            F.explode(F.array(*[
-                F.struct(F.lit(c).alias("column_name"), F.col(f"null__{c}").alias("null_rows"),
-                         F.col(f"na__{c}").alias("na_token_rows"), F.col(f"bad__{c}").alias("unparseable_rows"))
-                for c in df.columns
-            ])).alias("m"),
-        ).select("total_rows", "m.*")
         pairs = df.select(F.explode(F.array(*[
             F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
             for c in df.columns
-        ])).alias("p")).select("p.*").filter(F.col("value").isNotNull())
-        distinct = pairs.distinct().groupBy("column_name").agg(
-            F.count(F.lit(1)).alias("distinct_values")
-        )
-        frames.append(
-            counts_long.join(distinct, "column_name", "left").select(
-                F.lit(feed_name).alias("feed"), "column_name",
-                F.col("total_rows").cast("bigint"), F.col("null_rows").cast("bigint"),
-                F.col("na_token_rows").cast("bigint"), F.col("unparseable_rows").cast("bigint"),
-                F.coalesce(F.col("distinct_values"), F.lit(0)).cast("bigint").alias("distinct_values"),
-            )
-        )
+        ])).alias("p")).select("p.*")
+        per_value = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+        text_cols = [c for c in df.columns if df.schema[c].dataType.simpleString() == "string"]
+        numeric_text = [c for c in text_cols if c in NUMERIC_TEXT_COLUMNS]
+        value = F.col("value")
+        is_text = F.col("column_name").isin(text_cols) if text_cols else F.lit(False)
+        na = is_text & is_na_token(value)
+        bad = (F.col("column_name").isin(numeric_text) if numeric_text else F.lit(False)) \
+            & value.isNotNull() & ~is_na_token(value) & ~value.rlike(NUMBER_PATTERN)
+        frames.append(per_value.groupBy("column_name").agg(
+            F.sum("n").alias("total_rows"),
+            F.sum(F.when(value.isNull(), F.col("n")).otherwise(0)).alias("null_rows"),
+            F.sum(F.when(na, F.col("n")).otherwise(0)).alias("na_token_rows"),
+            F.sum(F.when(bad, F.col("n")).otherwise(0)).alias("unparseable_rows"),
+            F.count(value).alias("distinct_values"),
+        ).select(
+            F.lit(feed_name).alias("feed"), "column_name",
+            *[F.col(c).cast("bigint").alias(c) for c in
+              ("total_rows", "null_rows", "na_token_rows", "unparseable_rows", "distinct_values")],
+        ))
     return _union(frames)
 
 
