@@ -1,28 +1,30 @@
 """Dense row numbers in a global order, without pulling the table into one task.
 
 ``Window.orderBy`` without ``partitionBy`` moves the whole table into a single
-partition. Instead rows are cut into key ranges: boundaries come from a bounded
-sample of the sort key, each row's range is found by a binary search written as
-nested ``CASE`` expressions, ranges are counted, and the counts become offsets.
-Rows are then numbered inside their own range only, one range per task.
-
-Rows equal in every ordering column are interchangeable here (callers either
-order by a unique key or by all the columns they output), so a random salt is
-appended to the key to spread a very large group of equal rows over several
-ranges. The salt comes from ``rand(seed)``, which is reproducible as long as
-the input is a stored table read in the same splits; callers pass stored data.
+partition. Instead the rows are range-partitioned on the ordering (Spark samples
+the boundaries and finds each row's range by binary search), sorted within each
+range, and numbered there: a row's position in its range comes from
+``monotonically_increasing_id``, whose low bits count rows within a partition.
+These positions are materialized once (the caller's staged write, or a reliable
+checkpoint in ``spark.checkpoint.dir``); the per-range row counts then become
+offsets, at most one small row per range, joined back by broadcast.
+
+Rows equal in every ordering column are interchangeable here (callers order
+either by a unique key or by all the columns they keep), so a random salt is
+added as the last ordering column: a very large group of equal rows is spread
+over several ranges instead of landing in one task.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+RANGE = "__range"
+POSITION = "__position"
 _SALT = "__order_salt"
-_RANGE = "__order_range"
 
 
 @dataclass(frozen=True)
@@ -33,7 +35,7 @@ class OrderKey:
     descending: bool = False
     nulls_last: bool = True
 
-    def window_order(self) -> Column:
+    def sort_order(self) -> Column:
         c = F.col(self.name)
         if self.descending:
             return c.desc_nulls_last() if self.nulls_last else c.desc_nulls_first()
@@ -44,99 +46,66 @@ def _as_keys(order: list[str | OrderKey]) -> list[OrderKey]:
     return [o if isinstance(o, OrderKey) else OrderKey(o) for o in order]
 
 
-def _sortable(keys: list[OrderKey], salt: bool) -> Column:
-    """A struct whose natural ascending order is the requested order."""
-    fields = []
-    for i, k in enumerate(keys):
-        c = F.col(k.name)
-        null_flag = c.isNull() if k.nulls_last else c.isNotNull()
-        fields.append(null_flag.alias(f"n{i}"))
-        if k.descending:
-            # Numbers negate; other types keep their order and are reversed below.
-            fields.append((-c).alias(f"v{i}"))
-        else:
-            fields.append(c.alias(f"v{i}"))
-    if salt:
-        fields.append(F.col(_SALT).alias("salt"))
-    return F.struct(*fields)
-
-
-def _range_of(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
-    """Index of the first bound >= key among bounds[lo:hi], as a balanced CASE tree."""
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(key <= bounds[mid], _range_of(key, bounds, lo, mid)).otherwise(
-        _range_of(key, bounds, mid + 1, hi)
-    )
-
+def default_ranges(df: DataFrame) -> int:
+    """Number of key ranges: the session's shuffle partition count."""
+    value = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    try:
+        return max(1, int(value))
+    except (TypeError, ValueError):
+        return max(1, df.sparkSession.sparkContext.defaultParallelism)
 
-def _bound_literal(values: tuple, key_type) -> Column:
-    lits = [F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(values, key_type.fields)]
-    return F.struct(*lits)
 
-
-def number_rows(
-    df: DataFrame,
-    order: list[str | OrderKey],
-    id_col: str,
-    start: int = 1,
-    rows_per_range: int = 2_000_000,
-    max_ranges: int = 4096,
-    samples_per_range: int = 40,
-    seed: int = 17,
-    total_rows: int | None = None,
-) -> DataFrame:
-    """Add ``id_col`` numbering rows ``start, start+1, ...`` in the given order.
-
-    ``total_rows`` may be passed when already known (for example observed while
-    the input was written) to save one scan. The numbering does not depend on the
-    number or layout of input partitions, except among rows equal in all ordering
-    columns, which are interchangeable.
-    """
+def positions_in_ranges(df: DataFrame, order: list[str | OrderKey], ranges: int | None = None,
+                        seed: int = 17) -> DataFrame:
+    """Add ``__range`` (0-based, in global order) and ``__position`` (0-based within
+    the range) for the given order. One range shuffle and a sort within ranges;
+    materialize the result before :func:`assign_numbers` reads it."""
     keys = _as_keys(order)
-    for k in keys:
-        if k.descending and not _is_numeric(df, k.name):
-            raise ValueError(f"descending order on non-numeric column {k.name} is not supported")
-    n = df.count() if total_rows is None else total_rows
-    ranges = max(1, min(max_ranges, math.ceil(n / rows_per_range))) if n else 1
-    salted = df.withColumn(_SALT, F.rand(seed))
-    key = _sortable(keys, salt=True)
-
-    if ranges == 1:
-        ranged = salted.withColumn(_RANGE, F.lit(0))
-        offsets = [0]
-    else:
-        fraction = min(1.0, ranges * samples_per_range / n)
-        sample = (
-            salted.select(key.alias("k")).sample(False, fraction, seed).orderBy("k").collect()
-        )
-        key_type = salted.select(key.alias("k")).schema["k"].dataType
-        picks = []
-        for j in range(1, ranges):
-            idx = min(len(sample) - 1, (j * len(sample)) // ranges)
-            if sample and (not picks or tuple(sample[idx].k) != picks[-1]):
-                picks.append(tuple(sample[idx].k))
-        bounds = [_bound_literal(p, key_type) for p in picks]
-        ranged = salted.withColumn(_RANGE, _range_of(key, bounds, 0, len(bounds)))
-        counts = dict(ranged.groupBy(_RANGE).count().collect())
-        offsets, acc = [], 0
-        for r in range(len(bounds) + 1):
-            offsets.append(acc)
-            acc += counts.get(r, 0)
-
-    window = Window.partitionBy(_RANGE).orderBy(*[k.window_order() for k in keys], F.col(_SALT))
-    offset_col = F.element_at(F.array(*[F.lit(o) for o in offsets]), F.col(_RANGE) + 1)
-    numbered = ranged.withColumn(
-        id_col, (offset_col + F.row_number().over(window) + F.lit(start - 1)).cast("bigint")
+    n_ranges = ranges or default_ranges(df)
+    orders = [k.sort_order() for k in keys] + [F.col(_SALT).asc()]
+    ranged = (
+        df.withColumn(_SALT, F.rand(seed))
+        .repartitionByRange(n_ranges, *orders)
+        .sortWithinPartitions(*orders)
+    )
+    row_id = F.monotonically_increasing_id()
+    part = F.spark_partition_id()
+    return ranged.withColumn(RANGE, part).withColumn(
+        POSITION, row_id - F.shiftleft(part.cast("bigint"), 33)
+    ).drop(_SALT)
+
+
+def assign_numbers(positioned: DataFrame, id_col: str, start: int = 1) -> DataFrame:
+    """Turn materialized range positions into dense numbers ``start, start+1, ...``.
+
+    The per-range counts are at most one row per range, so they are collected,
+    turned into offsets and broadcast back: the size is bounded by the number of
+    ranges, not by the data."""
+    spark = positioned.sparkSession
+    counts = sorted((r[0], r[1]) for r in positioned.groupBy(RANGE).count().collect())
+    offsets, acc = [], 0
+    for rng, n in counts:
+        offsets.append((rng, acc))
+        acc += n
+    if not offsets:
+        return positioned.withColumn(id_col, F.lit(None).cast("bigint")).drop(RANGE, POSITION)
+    table = spark.createDataFrame(offsets, f"{RANGE} int, __offset bigint")
+    numbered = positioned.join(F.broadcast(table), RANGE).withColumn(
+        id_col, (F.col("__offset") + F.col(POSITION) + F.lit(start)).cast("bigint")
     )
-    return numbered.drop(_SALT, _RANGE)
+    return numbered.drop(RANGE, POSITION, "__offset")
 
 
-def _is_numeric(df: DataFrame, name: str) -> bool:
-    from pyspark.sql.types import NumericType
+def number_rows(df: DataFrame, order: list[str | OrderKey], id_col: str, start: int = 1,
+                ranges: int | None = None, seed: int = 17) -> DataFrame:
+    """Add ``id_col`` numbering rows ``start, start+1, ...`` in the given order.
 
-    return isinstance(df.schema[name].dataType, NumericType)
+    The range positions are written once to the session's checkpoint folder (which
+    also cuts the lineage), so the counts and the numbers read the same rows. The
+    numbering does not depend on the number or layout of input partitions, except
+    among rows equal in all ordering columns, which are interchangeable."""
+    positioned = positions_in_ranges(df, order, ranges, seed).checkpoint(eager=True)
+    return assign_numbers(positioned, id_col, start)
 
 
 def ntile_from_number(row_number: Column, n: int, buckets: int) -> Column:

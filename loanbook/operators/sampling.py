@@ -31,7 +31,7 @@ def sample_exact(df: DataFrame, fraction: float, seed: int = 42, salt: str = "")
     hashed = df.withColumn(
         _HASH, F.xxhash64(F.lit(seed), F.lit(salt), *[F.col(c) for c in cols])
     )
-    numbered = number_rows(hashed, [_HASH, *cols], _RN, total_rows=n)
+    numbered = number_rows(hashed, [_HASH, *cols], _RN)
     return numbered.filter(F.col(_RN) <= k).select(*cols)
 
 

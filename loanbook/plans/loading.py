@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from loanbook.functions.parsing import floor_at_zero
 from loanbook.operators.dedup import first_per_key
-from loanbook.operators.numbering import number_rows
+from loanbook.operators.numbering import assign_numbers, positions_in_ranges
 from loanbook.operators.sampling import sample_exact
 from loanbook.plans.cleaning import (
     clean_application,
@@ -318,16 +318,20 @@ def load_delivery(
         """Stage, validate and (for tables with surrogate ids) number one batch,
         writing files but committing nothing."""
         batch = builders[table]()
+        id_col = SURROGATE_IDS.get(table)
+        if id_col:
+            # stage the batch already cut into key ranges and sorted, with each row's
+            # position in its range: numbering later needs only per-range offsets
+            batch = positions_in_ranges(batch, ID_ORDER[table])
         staged_path = store.new_path(table) + "-staged"
         rows, _ = store.write_files(batch, staged_path)
         staged = spark.read.schema(batch.schema).parquet(staged_path)
         violations = rule_violations(table, staged, store)
         prepared = _Prepared(table, staged_path, rows, None, violations)
-        id_col = SURROGATE_IDS.get(table)
         if id_col and not any(v for _, v in violations):
-            numbered = number_rows(
-                staged, ID_ORDER[table], id_col, start=store.max_id(table) + 1, total_rows=rows
-            ).select(*BASE_TABLES[table].fieldNames())
+            numbered = assign_numbers(staged, id_col, start=store.max_id(table) + 1).select(
+                *BASE_TABLES[table].fieldNames()
+            )
             final_path = store.new_path(table)
             prepared.rows, prepared.max_id = store.write_files(numbered, final_path, id_col=id_col)
             prepared.path, prepared.staged_path = final_path, staged_path

@@ -28,12 +28,13 @@ QUARTILE_LABELS = {
 
 
 # --------------------------------------------------------------- quartiles
-def income_quartiles(fact: DataFrame, buckets: int = 4, rows_per_range: int = 2_000_000,
+def income_quartiles(fact: DataFrame, buckets: int = 4, ranges: int | None = None,
                      carry: tuple[str, ...] = ()) -> DataFrame:
     """Every fact row with its income bucket 1..buckets, as SQL ``ntile`` over income
     ascending (NULLs last), ties by application_id; equal incomes may straddle
-    buckets. Built on the distributed row number: rows are numbered within key
-    ranges of at most about ``rows_per_range`` rows, never in one whole-table task.
+    buckets. Built on the distributed row number: rows are numbered within
+    ``ranges`` key ranges (the shuffle partition count by default), never in one
+    whole-table task.
 
     ``carry`` names further fact columns to keep on each row, so that reports
     aggregate the numbered rows directly instead of joining the quartiles back to
@@ -41,8 +42,7 @@ def income_quartiles(fact: DataFrame, buckets: int = 4, rows_per_range: int = 2_
     extra = [c for c in carry if c not in ("application_id", "borrower_id", "income")]
     base = fact.select("application_id", "borrower_id", "income", *extra)
     n = base.count()
-    numbered = number_rows(base, ["income", "application_id"], "__i", total_rows=n,
-                           rows_per_range=rows_per_range)
+    numbered = number_rows(base, ["income", "application_id"], "__i", ranges=ranges)
     return numbered.select(
         "application_id", "borrower_id", "income", *extra,
         ntile_from_number(F.col("__i"), n, buckets).alias("income_quartile"),

@@ -78,22 +78,22 @@ def test_number_rows_matches_global_row_number(spark, partitions):
     order = ["x", "s", "u"]
     expected = df.withColumn("rn", F.row_number().over(
         Window.orderBy(*[F.col(c).asc_nulls_last() for c in order]))).select("u", "rn")
-    # small ranges force many key ranges and a sampled boundary search
-    got = number_rows(df, order, "rn", start=11, rows_per_range=37)
+    # many key ranges for few rows: boundaries come from Spark's range sampling
+    got = number_rows(df, order, "rn", start=11, ranges=9)
     assert sorted((r.u, r.rn - 10) for r in got.collect()) == sorted((r.u, r.rn) for r in expected.collect())
 
 
 def test_number_rows_spreads_a_hot_group_of_equal_rows(spark):
     rows = [(1, "same")] * 400 + [(i, "other") for i in range(2, 102)]
     df = spark.createDataFrame(rows, "k int, s string").repartition(4)
-    got = number_rows(df, ["k", "s"], "rn", rows_per_range=50).collect()
+    got = number_rows(df, ["k", "s"], "rn", ranges=10).collect()
     assert sorted(r.rn for r in got) == list(range(1, 501))
     assert all(r.rn <= 400 for r in got if r.k == 1)
 
 
 def test_number_rows_descending_key(spark):
     df = spark.createDataFrame([(3,), (None,), (1,), (2,)], "x int")
-    got = number_rows(df, [OrderKey("x", descending=True, nulls_last=False)], "rn", rows_per_range=1)
+    got = number_rows(df, [OrderKey("x", descending=True, nulls_last=False)], "rn", ranges=3)
     assert [r.x for r in got.orderBy("rn").collect()] == [None, 3, 2, 1]
 
 

@@ -24,7 +24,7 @@ def test_quartiles_do_not_move_the_table_into_one_partition(spark, sf001):
     from loanbook.plans.reports import income_quartiles
 
     fact = jobs.fact_loan_applications(spark, sf001)
-    df = income_quartiles(fact, rows_per_range=100)  # about ten key ranges at this scale
+    df = income_quartiles(fact, ranges=10)
     got = sorted(tuple(r) for r in df.collect())
     assert "SinglePartition" not in _plan(df)
     expected = fact.select("application_id", "borrower_id", "income", F.ntile(4).over(
