@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from loanbook.functions.parsing import floor_at_zero
 from loanbook.operators.dedup import first_per_key
-from loanbook.operators.numbering import assign_numbers, positions_in_ranges
+from loanbook.operators.numbering import assign_numbers, positions_in_ranges, ranges_for
 from loanbook.operators.sampling import sample_exact
 from loanbook.plans.cleaning import (
     clean_application,
@@ -313,23 +313,40 @@ def load_delivery(
     }
 
     outcome = LoadOutcome(run_id, {t: TableOutcome(t) for t in BASE_TABLE_ORDER})
+    feed_rows: dict[str, int] = {}
+
+    def rows_of(feed) -> int:
+        if id(feed) not in feed_rows:
+            feed_rows[id(feed)] = feed.count()
+        return feed_rows[id(feed)]
+
+    class _SourceRows(dict):
+        def __missing__(self, table):
+            source = {"employment": feeds.application, "loan_applications": feeds.application,
+                      "bureau_records": feeds.bureau, "installments": feeds.installments}[table]
+            return rows_of(source)
+
+    source_rows = _SourceRows()
 
     def prepare(table: str) -> _Prepared:
         """Stage, validate and (for tables with surrogate ids) number one batch,
         writing files but committing nothing."""
         batch = builders[table]()
         id_col = SURROGATE_IDS.get(table)
+        ranges = ranges_for(source_rows[table]) if id_col else None
         if id_col:
             # stage the batch already cut into key ranges and sorted, with each row's
-            # position in its range: numbering later needs only per-range offsets
-            batch = positions_in_ranges(batch, ID_ORDER[table])
+            # position in its range: numbering later needs only per-range offsets.
+            # The range count comes from the source feed's size, an upper bound of
+            # the batch's.
+            batch = positions_in_ranges(batch, ID_ORDER[table], ranges)
         staged_path = store.new_path(table) + "-staged"
         rows, _ = store.write_files(batch, staged_path)
         staged = spark.read.schema(batch.schema).parquet(staged_path)
         violations = rule_violations(table, staged, store)
         prepared = _Prepared(table, staged_path, rows, None, violations)
         if id_col and not any(v for _, v in violations):
-            numbered = assign_numbers(staged, id_col, start=store.max_id(table) + 1).select(
+            numbered = assign_numbers(staged, id_col, start=store.max_id(table) + 1, ranges=ranges).select(
                 *BASE_TABLES[table].fieldNames()
             )
             final_path = store.new_path(table)

@@ -42,7 +42,7 @@ def income_quartiles(fact: DataFrame, buckets: int = 4, ranges: int | None = Non
     extra = [c for c in carry if c not in ("application_id", "borrower_id", "income")]
     base = fact.select("application_id", "borrower_id", "income", *extra)
     n = base.count()
-    numbered = number_rows(base, ["income", "application_id"], "__i", ranges=ranges)
+    numbered = number_rows(base, ["income", "application_id"], "__i", ranges=ranges, total_rows=n)
     return numbered.select(
         "application_id", "borrower_id", "income", *extra,
         ntile_from_number(F.col("__i"), n, buckets).alias("income_quartile"),

@@ -70,8 +70,8 @@ def test_exact_rounding_from_exact_sums(spark):
     assert [r.m for r in means.collect()] == [3.5, None]
 
 
-@pytest.mark.parametrize("partitions", [1, 3, 7])
-def test_number_rows_matches_global_row_number(spark, partitions):
+@pytest.mark.parametrize("partitions,ranges", [(1, 9), (3, None), (7, 1), (4, 40)])
+def test_number_rows_matches_global_row_number(spark, partitions, ranges):
     rng = random.Random(partitions)
     rows = [(rng.choice([None, 1, 2, 3]), rng.choice(["a", "b", None, "B", "é"]), i) for i in range(500)]
     df = spark.createDataFrame(rows, "x int, s string, u bigint").repartition(partitions)
@@ -79,7 +79,7 @@ def test_number_rows_matches_global_row_number(spark, partitions):
     expected = df.withColumn("rn", F.row_number().over(
         Window.orderBy(*[F.col(c).asc_nulls_last() for c in order]))).select("u", "rn")
     # many key ranges for few rows: boundaries come from Spark's range sampling
-    got = number_rows(df, order, "rn", start=11, ranges=9)
+    got = number_rows(df, order, "rn", start=11, ranges=ranges)
     assert sorted((r.u, r.rn - 10) for r in got.collect()) == sorted((r.u, r.rn) for r in expected.collect())
 
 
