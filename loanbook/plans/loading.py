@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from loanbook.functions.parsing import floor_at_zero
 from loanbook.operators.dedup import first_per_key
-from loanbook.operators.numbering import assign_numbers, positions_in_ranges, ranges_for
+from loanbook.operators.numbering import ROWS_PER_RANGE, assign_numbers, positions_in_ranges, ranges_for
 from loanbook.operators.sampling import sample_exact
 from loanbook.plans.cleaning import (
     clean_application,
@@ -282,6 +282,7 @@ def load_delivery(
     seed: int = 42,
     stop_after_writes: int | None = None,
     stop_inside_write: bool = False,
+    rows_per_range: int = ROWS_PER_RANGE,
 ) -> LoadOutcome:
     """Load one delivery of the four feeds onto the stored base tables.
 
@@ -289,6 +290,8 @@ def load_delivery(
     skipped, so a stopped load restarts where it stopped. ``stop_after_writes``
     (with ``stop_inside_write``, leaving half-written files of the next table)
     stops the run on purpose after that many commits of this attempt.
+    ``rows_per_range`` sets how many rows one task numbers when new rows get
+    surrogate ids.
     """
     run_id = run_id or uuid.uuid4().hex
     done = store.committed_steps(run_id)
@@ -333,7 +336,7 @@ def load_delivery(
         writing files but committing nothing."""
         batch = builders[table]()
         id_col = SURROGATE_IDS.get(table)
-        ranges = ranges_for(source_rows[table]) if id_col else None
+        ranges = ranges_for(source_rows[table], rows_per_range) if id_col else None
         if id_col:
             # stage the batch already cut into key ranges and sorted, with each row's
             # position in its range: numbering later needs only per-range offsets.
