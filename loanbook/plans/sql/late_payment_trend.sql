@@ -1,5 +1,5 @@
 -- late_payment_trend: appended to warehouse_from_feeds.sql
-SELECT CAST(date_trunc('month', f.extracted_at) AS DATE) AS extract_month, p.loan_type,
+SELECT CAST(date_trunc('month', timezone('UTC', f.extracted_at)) AS DATE) AS extract_month, p.loan_type,
        COUNT(*) AS payments,
        COUNT(*) FILTER (WHERE d > 0) AS late_payments,
        CAST(COUNT(*) FILTER (WHERE d > 0) AS DOUBLE) / NULLIF(COUNT(d), 0) AS late_share,
