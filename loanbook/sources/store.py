@@ -104,7 +104,8 @@ class TableStore:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
-        if not fs.rename(tmp, target):
+        # Some file systems let rename replace an existing file; never replace a commit.
+        if fs.exists(target) or not fs.rename(tmp, target):
             raise RuntimeError(f"could not commit {path}: another writer committed first")
 
     def _state(self, table: str) -> tuple[str | None, list[Commit]]:

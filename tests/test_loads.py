@@ -150,3 +150,14 @@ def test_ids_do_not_depend_on_how_many_key_ranges_number_them(spark, feeds, refe
     store = _store(spark, "ranges")
     deliveries.full_load(spark, feeds, store, rows_per_range=97)  # dozens of key ranges
     assert _tables(store) == _tables(ref_store)
+
+
+def test_a_second_writer_cannot_replace_a_commit(spark):
+    store = _store(spark, "writers")
+    store.create("t", spark.range(0).schema)
+    stale = TableStore(spark, store.root)
+    stale.commits()
+    store.append("t", spark.range(2))
+    with pytest.raises(RuntimeError):
+        stale.append("t", spark.range(3))
+    assert TableStore(spark, store.root).read("t").count() == 2
