@@ -80,51 +80,64 @@ def _rows(spark: SparkSession, rows, schema: str) -> DataFrame:
 
 # ------------------------------------------------------------------ cleaning
 def clean_application(spark, feed_dir):
+    """The application feed cleaned: repeats dropped, defaults filled, numbers parsed."""
     return _clean_application(_feeds(spark, feed_dir).application)
 
 
 def clean_bureau(spark, feed_dir):
+    """The bureau feed cleaned: repeats dropped, unknown labels filled, amounts parsed."""
     return _clean_bureau(_feeds(spark, feed_dir).bureau)
 
 
 def clean_previous(spark, feed_dir):
+    """The previous-application feed cleaned: repeats dropped, labels filled, credit parsed."""
     return _clean_previous(_feeds(spark, feed_dir).previous)
 
 
 def clean_installments(spark, feed_dir):
+    """The payment feed cleaned: repeats dropped, amounts and the payment day parsed."""
     return _clean_installments(_feeds(spark, feed_dir).installments)
 
 
 def dedup_feed_rows(spark, feed_dir, feed: str = BUREAU):
+    """Distinct rows of one raw feed over the columns the load reads, with row counts."""
     return dedup_feed(_feeds(spark, feed_dir).get(feed), feed, count_col="row_count")
 
 
 def sample_feed(spark, feed_dir, feed: str = INSTALLMENTS, fraction: float = 0.5, seed: int = 42):
+    """An exact-size seeded sample of one raw feed, as the load's sampling step draws it."""
     return sample_exact(_feeds(spark, feed_dir).get(feed), fraction, seed, salt=feed)
 
 
 def first_row_per_key(spark, feed_dir):
+    """The cleaned application row that wins for each borrower id, the same on every run."""
     return first_per_key(_clean_application(_feeds(spark, feed_dir).application), "sk_id_curr", WINNER_ORDER)
 
 
 # ----------------------------------------------------------------------- load
 def load_borrowers(spark, feed_dir):
+    """The borrowers one full load writes: one row per borrower id."""
     return warehouse_for(spark, feed_dir).base("borrowers")
 
 
 def load_employment(spark, feed_dir):
+    """The employment rows one full load writes: occupation filled, days floored at 0."""
     return warehouse_for(spark, feed_dir).base("employment")
 
 
 def load_loan_applications(spark, feed_dir):
+    """The loan applications one full load writes, loan amount taken from income."""
     return warehouse_for(spark, feed_dir).base("loan_applications")
 
 
 def load_bureau_records(spark, feed_dir):
+    """The bureau records one full load writes: cleaned rows of stored borrowers."""
     return warehouse_for(spark, feed_dir).base("bureau_records")
 
 
 def load_previous_loans(spark, feed_dir):
+    """The previous loans one full load writes; fails when conflicting rows for one
+    loan id made the load reject the batch."""
     wh = warehouse_for(spark, feed_dir)
     if wh.load.tables["previous_loans"].status == "rejected":
         raise RuntimeError("previous_loans batch rejected: a loan id carries conflicting rows")
@@ -132,6 +145,7 @@ def load_previous_loans(spark, feed_dir):
 
 
 def load_installments(spark, feed_dir):
+    """The installments one full load writes: cleaned payments of stored previous loans."""
     return warehouse_for(spark, feed_dir).base("installments")
 
 
@@ -145,16 +159,19 @@ def assign_surrogate_ids(spark, feed_dir, largest_stored_id: int = 0):
 
 
 def full_load(spark, feed_dir):
+    """Load all four feeds into fresh base tables, parent first; rows written per table."""
     store = TableStore(spark, new_run_folder(spark, "full-load"))
     outcome = deliveries.full_load(spark, _feeds(spark, feed_dir), store)
     return _rows(spark, outcome.report_rows(), REPORT_SCHEMA)
 
 
 def constraint_gate(spark, feed_dir):
+    """Violations of each base table's rules found before its batch was written."""
     return _rows(spark, warehouse_for(spark, feed_dir).load.gate_rows(), GATE_SCHEMA)
 
 
 def incremental_load(spark, feed_dir, cutoff: dt.datetime = deliveries.DEFAULT_CUTOFF):
+    """Two deliveries split by extract time loaded onto stored tables; rows after each."""
     store = TableStore(spark, new_run_folder(spark, "incremental"))
     rows = deliveries.incremental_load(spark, _feeds(spark, feed_dir), store, cutoff)
     return _rows(spark, rows, "table_name string, rows_after_first bigint, rows_after_second bigint, "
@@ -171,6 +188,7 @@ def resumable_load(spark, feed_dir, stops=((2, True), (1, False), (2, True))):
 
 
 def cluster_tables_by_key(spark, feed_dir):
+    """Base tables and the fact rewritten clustered by their join and filter keys."""
     store = TableStore(spark, new_run_folder(spark, "clustered"))
     feeds = _feeds(spark, feed_dir)
     deliveries.full_load(spark, feeds, store)
@@ -203,6 +221,7 @@ def borrower_upsert(spark, feed_dir, cutoffs=(dt.datetime(2026, 3, 1, tzinfo=dt.
 
 
 def full_refresh(spark, feed_dir):
+    """Recreate, load, build and test, run twice to show nothing grows; the mart tests."""
     store = TableStore(spark, new_run_folder(spark, "refresh"))
     feeds = _feeds(spark, feed_dir)
     deliveries.full_refresh(spark, feeds, store)
@@ -211,6 +230,7 @@ def full_refresh(spark, feed_dir):
 
 # ------------------------------------------------------------------ warehouse
 def staging_views(spark, feed_dir):
+    """The six staging views published over the base tables, with their row counts."""
     views = warehouse.staging_views(warehouse_for(spark, feed_dir).store)
     frames = [
         df.agg(F.count(F.lit(1)).alias("rows")).select(
@@ -225,26 +245,32 @@ def staging_views(spark, feed_dir):
 
 
 def dim_borrowers(spark, feed_dir):
+    """The borrower dimension."""
     return warehouse_for(spark, feed_dir).mart("dim_borrowers")
 
 
 def dim_employment(spark, feed_dir):
+    """The employment dimension (no dedup)."""
     return warehouse_for(spark, feed_dir).mart("dim_employment")
 
 
 def dim_credit_profile(spark, feed_dir):
+    """Bureau credit profile per borrower."""
     return warehouse_for(spark, feed_dir).mart("dim_credit_profile")
 
 
 def dim_previous_loan_summary(spark, feed_dir):
+    """Previous-loan summary per borrower."""
     return warehouse_for(spark, feed_dir).mart("dim_previous_loan_summary")
 
 
 def fact_loan_applications(spark, feed_dir):
+    """The application fact with borrower, employment, bureau and previous-loan measures."""
     return _fact(spark, feed_dir)
 
 
 def warehouse_build(spark, feed_dir):
+    """Staging views, dimensions and fact rebuilt (twice, replacing); rows per mart."""
     store = TableStore(spark, new_run_folder(spark, "build"))
     deliveries.full_load(spark, _feeds(spark, feed_dir), store)
     warehouse.warehouse_build(store)
@@ -253,27 +279,33 @@ def warehouse_build(spark, feed_dir):
 
 
 def mart_tests(spark, feed_dir):
+    """The twelve data tests on the marts, with failure counts."""
     return warehouse.mart_tests(spark, warehouse.read_marts(warehouse_for(spark, feed_dir).store))
 
 
 # -------------------------------------------------------------------- reports
 def income_quartiles(spark, feed_dir):
+    """Each application's income quartile (SQL ntile over income, ties by id)."""
     return reports.income_quartiles(_fact(spark, feed_dir))
 
 
 def risk_segmentation(spark, feed_dir):
+    """Default rate and mean exposure, overdue and previous loans per income quartile."""
     return reports.risk_segmentation(_fact(spark, feed_dir))
 
 
 def risk_segmentation_labeled(spark, feed_dir):
+    """The quartile segmentation for display: labels, percent and rounded means."""
     return reports.risk_segmentation_labeled(_fact(spark, feed_dir))
 
 
 def default_rate_by_education_and_quartile(spark, feed_dir):
+    """Default rate percent per education level and income quartile."""
     return reports.default_rate_by_education_and_quartile(_fact(spark, feed_dir))
 
 
 def late_payment_by_income_quartile(spark, feed_dir):
+    """Installments of each income quartile's borrowers and their mean payment day."""
     wh = warehouse_for(spark, feed_dir)
     return reports.late_payment_by_income_quartile(
         wh.mart("fact_loan_applications"), wh.base("installments"), wh.base("previous_loans")
@@ -281,18 +313,22 @@ def late_payment_by_income_quartile(spark, feed_dir):
 
 
 def default_ranking(spark, feed_dir):
+    """Per outcome, applications ranked by overdue then credit total, top ten with ties."""
     return reports.default_ranking(_fact(spark, feed_dir))
 
 
 def top_risky_borrowers(spark, feed_dir):
+    """The default ranking with money rounded to cents for display."""
     return reports.top_risky_borrowers(_fact(spark, feed_dir))
 
 
 def risky_borrowers_by_outcome(spark, feed_dir, outcome: int = 1):
+    """The rows of one outcome of the top risky borrowers, without the target."""
     return reports.risky_borrowers_by_outcome(_fact(spark, feed_dir), outcome)
 
 
 def payment_behavior(spark, feed_dir):
+    """Each borrower's five largest payment days with the borrower's mean payment day."""
     wh = warehouse_for(spark, feed_dir)
     return reports.payment_behavior(wh.base("installments"), wh.base("previous_loans"))
 
@@ -306,92 +342,113 @@ def _filtered(spark, feed_dir, **filters):
 
 
 def payment_behavior_filtered(spark, feed_dir, **filters):
+    """The filtered late-payment table: top three per borrower, then the 500 largest."""
     return _filtered(spark, feed_dir, **filters)
 
 
 def days_late_histogram(spark, feed_dir, nbins: int = 50):
+    """Payment days of the filtered late-payment table in equal-width bins."""
     return reports.days_late_histogram(_filtered(spark, feed_dir), nbins)
 
 
 def payment_scatter_sample(spark, feed_dir, size: int = 300, seed: int = 42):
+    """A stable sample of the filtered late-payment table for a scatter chart."""
     return reports.payment_scatter_sample(_filtered(spark, feed_dir), size, seed)
 
 
 def top_late_borrowers(spark, feed_dir, k: int = 20):
+    """The borrowers of the filtered table with the highest mean payment day."""
     return reports.top_late_borrowers(_filtered(spark, feed_dir), k)
 
 
 def portfolio_kpis(spark, feed_dir):
+    """One-row portfolio summary."""
     return reports.portfolio_kpis(_fact(spark, feed_dir))
 
 
 def risk_by_education(spark, feed_dir):
+    """Applications, default rate percent and mean loan per education level."""
     return reports.risk_by_education(_fact(spark, feed_dir))
 
 
 def occupation_defaults(spark, feed_dir, min_applications: int = 100, top: int = 15):
+    """Default rate percent of the riskiest occupations with enough applications."""
     return reports.occupation_defaults(_fact(spark, feed_dir), min_applications, top)
 
 
 def education_options(spark, feed_dir):
+    """Distinct education values offered as filter choices."""
     return reports.education_options(warehouse_for(spark, feed_dir).mart("dim_borrowers"))
 
 
 def loan_distribution(spark, feed_dir, **filters):
+    """Filtered loan-level rows for distribution charts, first by application id."""
     wh = warehouse_for(spark, feed_dir)
     return reports.loan_distribution(wh.mart("fact_loan_applications"), wh.mart("dim_borrowers"), **filters)
 
 
 def loan_amount_histogram(spark, feed_dir, nbins: int = 60, cap: int | None = 5000):
+    """Loan amounts of the distribution rows in equal-width bins per outcome."""
     return reports.loan_amount_histogram(loan_distribution(spark, feed_dir, cap=cap), nbins)
 
 
 def equal_width_histogram(spark, feed_dir, column: str = "loan_amount", nbins: int = 60,
                           series: str = "target"):
+    """A fact column in equal-width bins shared by all series, over every row."""
     from loanbook.operators.histogram import equal_width_histogram as hist
     return hist(_fact(spark, feed_dir), column, nbins, series=series)
 
 
 def borrower_payment_summary(spark, feed_dir):
+    """Per borrower, totals and extremes of their stored payments."""
     wh = warehouse_for(spark, feed_dir)
     return reports.borrower_payment_summary(wh.base("installments"), wh.base("previous_loans"))
 
 
 def installment_shortfall_by_loan(spark, feed_dir):
+    """Per previous loan, amount due against paid and short payments."""
     return reports.installment_shortfall_by_loan(warehouse_for(spark, feed_dir).base("installments"))
 
 
 def overdue_by_credit_type(spark, feed_dir):
+    """Bureau exposure and overdue share per credit type."""
     return reports.overdue_by_credit_type(warehouse_for(spark, feed_dir).base("bureau_records"))
 
 
 def previous_loans_by_status(spark, feed_dir):
+    """Previous loans per contract status and type."""
     return reports.previous_loans_by_status(warehouse_for(spark, feed_dir).base("previous_loans"))
 
 
 def late_payment_trend(spark, feed_dir):
+    """Payment lateness per extract month and loan type."""
     wh = warehouse_for(spark, feed_dir)
     return reports.late_payment_trend(wh.feeds.installments, wh.base("previous_loans"))
 
 
 # -------------------------------------------------------------------- quality
 def feed_quality_profile(spark, feed_dir):
+    """Missing, NA-like, unparseable and distinct values of every raw feed column."""
     return quality.feed_quality_profile(_feeds(spark, feed_dir))
 
 
 def unique_key_violations(spark, feed_dir):
+    """Repeated key values in the raw feeds, exact repeats told from conflicts."""
     return quality.unique_key_violations(_feeds(spark, feed_dir))
 
 
 def null_key_violations(spark, feed_dir):
+    """Missing required keys in each raw feed."""
     return quality.null_key_violations(_feeds(spark, feed_dir))
 
 
 def orphan_key_violations(spark, feed_dir):
+    """Raw child rows whose parent key appears nowhere in the parent feed."""
     return quality.orphan_key_violations(_feeds(spark, feed_dir))
 
 
 def accepted_value_violations(spark, feed_dir):
+    """Raw gender and default-flag values outside their accepted sets."""
     return quality.accepted_value_violations(_feeds(spark, feed_dir).application)
 
 
@@ -427,19 +484,23 @@ def orphan_feed_rows(spark, feed_dir):
 
 # --------------------------------------------------------------------- approx
 def risk_segmentation_approx(spark, feed_dir):
+    """Income quartiles from approximate cut points, measures exact per quartile."""
     return approx.risk_segmentation_approx(_fact(spark, feed_dir))
 
 
 def days_late_quantiles_approx(spark, feed_dir):
+    """Approximate quantiles of stored payment days."""
     return approx.days_late_quantiles(warehouse_for(spark, feed_dir).base("installments"))
 
 
 def distinct_borrowers_approx(spark, feed_dir):
+    """Approximate distinct borrower ids per raw feed."""
     return approx.distinct_borrowers(_feeds(spark, feed_dir))
 
 
 # ---------------------------------------------------------------------- model
 def default_probability_model(spark, feed_dir):
+    """Default probability of every application from a model trained on non-held-out borrowers."""
     wh = warehouse_for(spark, feed_dir)
     return model.default_probability(wh, model_path=f"{wh.store.root}/models/default_probability")
 

@@ -96,12 +96,6 @@ def full_refresh(spark: SparkSession, feeds: Feeds, store: TableStore, **options
 
 
 # ---------------------------------------------------------------- upsert
-UPSERT_SCHEMA = (
-    "borrower_id bigint, gender string, income decimal(15,2), education string, "
-    "family_status string, updated_at timestamp"
-)
-
-
 def latest_borrowers(application: DataFrame) -> DataFrame:
     """One row per borrower from the cleaned application rows of the latest extract;
     rows tied on that time are decided by the load's winner rule."""
