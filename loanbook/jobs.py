@@ -420,6 +420,12 @@ def previous_loans_by_status(spark, feed_dir):
     return reports.previous_loans_by_status(warehouse_for(spark, feed_dir).base("previous_loans"))
 
 
+def credit_type_default_rates(spark, feed_dir):
+    """Default rate percent of applicants by the bureau credit types they hold."""
+    wh = warehouse_for(spark, feed_dir)
+    return reports.credit_type_default_rates(wh.mart("fact_loan_applications"), wh.base("bureau_records"))
+
+
 def late_payment_trend(spark, feed_dir):
     """Payment lateness per extract month and loan type."""
     wh = warehouse_for(spark, feed_dir)

@@ -534,3 +534,24 @@ def late_payment_trend(installment_feed: DataFrame, previous_loans: DataFrame) -
         exact_mean(F.col("late_payments"), F.col("_timed")).alias("late_share"),
         exact_mean(F.col("_days"), F.col("_timed")).alias("avg_days_after_due"),
     ).orderBy("extract_month", "loan_type")
+
+
+def credit_type_default_rates(fact: DataFrame, bureau_records: DataFrame) -> DataFrame:
+    """Outcomes of applicants by the credit types they hold at the bureau: per
+    credit type, the applications of borrowers holding at least one such credit,
+    those borrowers, and the rounded default rate percent of the applications.
+    A borrower counts once per type however many credits of it they hold.
+
+    Bureau rows are reduced to distinct (borrower, type) pairs before the join, so
+    each application meets at most one row per credit type."""
+    holders = bureau_records.select("borrower_id", "credit_type").distinct()
+    joined = fact.select("application_id", "borrower_id", "target").join(holders, "borrower_id")
+    agg = joined.groupBy("credit_type").agg(
+        F.count(F.lit(1)).alias("applications"),
+        F.countDistinct("borrower_id").alias("borrowers"),
+        F.sum("target").alias("_d"), F.count("target").alias("_n"),
+    )
+    return agg.select(
+        "credit_type", F.col("applications").cast("bigint"), F.col("borrowers").cast("bigint"),
+        rounded_percent(F.col("_d"), F.col("_n")).alias("default_rate_pct"),
+    ).orderBy(F.col("default_rate_pct").desc_nulls_last(), "credit_type")
