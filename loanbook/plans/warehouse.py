@@ -9,6 +9,8 @@ application side once and reuse that partitioning for every join.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,25 +119,36 @@ def fact_loan_applications(
 def build_marts(views: dict[str, DataFrame], store: TableStore | None = None) -> dict[str, DataFrame]:
     """The five marts as DataFrames, in dependency order.
 
-    With a ``store`` each mart is written (replacing the previous build) before
-    the next one is defined, and the fact reads the stored dimensions.
-    """
-    marts: dict[str, DataFrame] = {}
-
-    def publish(name: str, df: DataFrame) -> DataFrame:
-        if store is None:
-            marts[name] = df
-        else:
-            store.replace(name, df, step=f"build:{name}")
-            marts[name] = store.read(name)
-        return marts[name]
-
-    b = publish("dim_borrowers", dim_borrowers(views["stg_borrowers"]))
-    e = publish("dim_employment", dim_employment(views["stg_employment"]))
-    c = publish("dim_credit_profile", dim_credit_profile(views["stg_bureau_records"]))
-    p = publish("dim_previous_loan_summary", dim_previous_loan_summary(views["stg_previous_loans"]))
-    publish("fact_loan_applications",
-            fact_loan_applications(views["stg_loan_applications"], b, e, c, p))
+    With a ``store`` the four dimensions, which depend only on staging views, are
+    written concurrently and then committed (each replacing the previous build);
+    the fact is built from the stored dimensions and written last."""
+    dims = {
+        "dim_borrowers": dim_borrowers(views["stg_borrowers"]),
+        "dim_employment": dim_employment(views["stg_employment"]),
+        "dim_credit_profile": dim_credit_profile(views["stg_bureau_records"]),
+        "dim_previous_loan_summary": dim_previous_loan_summary(views["stg_previous_loans"]),
+    }
+    if store is None:
+        marts = dict(dims)
+        marts["fact_loan_applications"] = fact_loan_applications(
+            views["stg_loan_applications"], *[dims[n] for n in MART_ORDER[:4]]
+        )
+        return marts
+
+    def write(item):
+        name, df = item
+        path = store.new_path(name)
+        rows, _ = store.write_files(df, path)
+        return name, path, rows, df.schema
+
+    with ThreadPoolExecutor(max_workers=len(dims)) as pool:
+        written = list(pool.map(write, dims.items()))
+    for name, path, rows, schema in written:
+        store.commit_files(name, path, rows, schema=schema, replace=True, step=f"build:{name}")
+    marts = {name: store.read(name) for name in dims}
+    fact = fact_loan_applications(views["stg_loan_applications"], *[marts[n] for n in MART_ORDER[:4]])
+    store.replace("fact_loan_applications", fact, step="build:fact_loan_applications")
+    marts["fact_loan_applications"] = store.read("fact_loan_applications")
     return marts
 
 
