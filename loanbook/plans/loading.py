@@ -10,8 +10,8 @@ surrogate ids and is committed. A rejected batch stops the load; tables
 written earlier stay written.
 
 Borrowers and previous loans are insert-only (stored ids are skipped); the
-other four tables are appended for every qualifying row, as the reference
-behaviour demands, so loading the same delivery twice duplicates them.
+other four tables are appended for every qualifying row, which keeps the
+established load's behaviour: loading the same delivery twice duplicates them.
 """
 
 from __future__ import annotations
@@ -118,7 +118,7 @@ def employment_batch(winners: DataFrame, stored_borrowers: DataFrame) -> DataFra
 
 def loan_applications_batch(clean_app: DataFrame, amount_column: str = "amt_income_total") -> DataFrame:
     """Every cleaned application row (no dedup by borrower), the loan amount taken from
-    ``amount_column`` (income by default, as the reference loads it)."""
+    ``amount_column`` (income by default, as the established load fills it)."""
     return clean_app.select(
         F.col("sk_id_curr").alias("borrower_id"),
         F.col(amount_column).cast("decimal(15,2)").alias("loan_amount"),
