@@ -161,3 +161,19 @@ def test_a_second_writer_cannot_replace_a_commit(spark):
     with pytest.raises(RuntimeError):
         stale.append("t", spark.range(3))
     assert TableStore(spark, store.root).read("t").count() == 2
+
+
+def test_sampled_load_keeps_about_the_fraction_and_every_parent(spark, feeds, reference_load):
+    ref_store, _ = reference_load
+    store = _store(spark, "sampled")
+    outcome = deliveries.full_load(spark, feeds, store, sample_fraction=0.5, seed=42)
+    assert all(o.status == "written" for o in outcome.tables.values())
+    full, half = ref_store.row_count("borrowers"), store.row_count("borrowers")
+    assert 0.4 * full <= half <= 0.6 * full
+    # each feed is sampled on its own, so children of unsampled parents drop
+    assert store.row_count("installments") < 0.5 * ref_store.row_count("installments")
+    orphans = store.read("installments").join(store.read("previous_loans"), "previous_loan_id", "left_anti")
+    assert orphans.count() == 0
+    again = _store(spark, "sampled-again")
+    deliveries.full_load(spark, feeds, again, sample_fraction=0.5, seed=42)
+    assert _tables(again) == _tables(store)
