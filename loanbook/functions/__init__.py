@@ -1,0 +1 @@
+"""Column expressions: missing-value tokens, number parsing and exact rounding."""

@@ -1,0 +1 @@
+"""Reusable DataFrame operators: dedup, global numbering, sampling, histograms."""

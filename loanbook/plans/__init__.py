@@ -1,0 +1 @@
+"""The pipeline: cleaning, loading, star schema, reports, checks, sketches and the model."""

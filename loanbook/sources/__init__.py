@@ -1,0 +1 @@
+"""Feed readers and the committed table store."""
