@@ -35,15 +35,23 @@ MEAN_STATE = "payment_mean_state"
 TOP_N = 5
 
 
-def dedup_stream(raw: DataFrame) -> DataFrame:
+def dedup_stream(raw: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
     """Installment rows distinct across the whole stream over the columns the load
-    reads (numbers by value, NA tokens equal NULL); rows without a loan id dropped."""
+    reads (numbers by value, NA tokens equal NULL); rows without a loan id dropped.
+
+    Without ``redelivery_horizon`` every key ever seen is kept in state, which is
+    exact. With it (for example ``"45 days"``), a key is forgotten once the extract
+    time watermark has passed it by that much, which bounds the state but lets a
+    repeat arriving later than the horizon through."""
     cols = list(READ_COLUMNS[INSTALLMENTS])
     keyed = raw.filter(F.col("SK_ID_PREV").isNotNull()).select(
-        *comparison_key(raw, cols, NUMERIC_TEXT_COLUMNS), *cols
+        *comparison_key(raw, cols, NUMERIC_TEXT_COLUMNS), *cols, "extracted_at"
     )
     key_names = [f"__k_{c}" for c in cols]
-    return keyed.dropDuplicates(key_names).select(*cols)
+    if redelivery_horizon is None:
+        return keyed.dropDuplicates(key_names).select(*cols)
+    return keyed.withWatermark("extracted_at", redelivery_horizon) \
+        .dropDuplicatesWithinWatermark(key_names).select(*cols)
 
 
 def _run_id(checkpoint: str) -> str:
@@ -72,11 +80,13 @@ def _append_batch(store: TableStore, batch: DataFrame, batch_id: int, run_id: st
 
 
 def stream_installments(raw_stream: DataFrame, store: TableStore, checkpoint: str,
-                        keep_payment_table: bool = False, available_now: bool = True) -> StreamingQuery:
+                        keep_payment_table: bool = False, available_now: bool = True,
+                        redelivery_horizon: str | None = None) -> StreamingQuery:
     """Start the stream load of raw installment rows into ``store``'s installments.
 
     ``previous_loans`` must already be stored. With ``keep_payment_table`` every
     committed micro-batch also updates the per-borrower top-payment state.
+    ``redelivery_horizon`` bounds the dedup state (see :func:`dedup_stream`).
     """
     run_id = _run_id(checkpoint)
 
@@ -85,7 +95,7 @@ def stream_installments(raw_stream: DataFrame, store: TableStore, checkpoint: st
         if keep_payment_table and path is not None:
             update_payment_state(store, batch_id, path, run_id)
 
-    writer = dedup_stream(raw_stream).writeStream.foreachBatch(on_batch) \
+    writer = dedup_stream(raw_stream, redelivery_horizon).writeStream.foreachBatch(on_batch) \
         .option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

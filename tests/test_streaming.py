@@ -46,3 +46,20 @@ def test_stream_matches_batch_load(spark, tiny):
 
     expected = reports.payment_behavior(store.read("installments"), store.read("previous_loans"))
     assert sorted(tuple(r) for r in payment_table(store).collect()) == sorted(tuple(r) for r in expected.collect())
+
+
+def test_bounded_dedup_state_with_a_wide_horizon_matches_batch(spark, tiny):
+    feeds = read_feeds(spark, tiny)
+    batch = TableStore(spark, new_run_folder(spark, "batch"))
+    deliveries.full_load(spark, feeds, batch)
+    root = new_run_folder(spark, "stream-horizon")
+    store = TableStore(spark, root)
+    create_base_tables(store)
+    load_delivery(spark, feeds.map(lambda n, df: df.limit(0) if n == INSTALLMENTS else df), store)
+    inbox = f"{root}/inbox"
+    months = feeds.installments.withColumn("m", F.date_format("extracted_at", "yyyy-MM"))
+    for m in sorted(r.m for r in months.select("m").distinct().collect()):
+        months.filter(F.col("m") == m).drop("m").coalesce(1).write.mode("append").parquet(inbox)
+    raw = spark.readStream.schema(FEED_SCHEMAS[INSTALLMENTS]).option("maxFilesPerTrigger", 2).parquet(inbox)
+    stream_installments(raw, store, f"{root}/checkpoint", redelivery_horizon="3650 days").awaitTermination()
+    assert _content(store.read("installments")) == _content(batch.read("installments"))
