@@ -32,7 +32,7 @@ def days_late_quantiles(installments: DataFrame, probabilities=QUANTILES, accura
     )
 
 
-def distinct_borrowers(feeds: Feeds, relative_sd: float = 0.01) -> DataFrame:
+def distinct_borrowers(feeds: Feeds, relative_sd: float = 0.005) -> DataFrame:
     """Approximate distinct non-null SK_ID_CURR per raw feed (HyperLogLog++ with the
     given relative standard deviation)."""
     frames = [
