@@ -16,6 +16,7 @@ established load's behaviour: loading the same delivery twice duplicates them.
 
 from __future__ import annotations
 
+import threading
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -316,27 +317,25 @@ def load_delivery(
     }
 
     outcome = LoadOutcome(run_id, {t: TableOutcome(t) for t in BASE_TABLE_ORDER})
-    feed_rows: dict[str, int] = {}
-
-    def rows_of(feed) -> int:
-        if id(feed) not in feed_rows:
-            feed_rows[id(feed)] = feed.count()
-        return feed_rows[id(feed)]
-
-    class _SourceRows(dict):
-        def __missing__(self, table):
-            source = {"employment": feeds.application, "loan_applications": feeds.application,
-                      "bureau_records": feeds.bureau, "installments": feeds.installments}[table]
-            return rows_of(source)
-
-    source_rows = _SourceRows()
+    # The feed each numbered table comes from; its row count bounds the batch's.
+    source_feed = {"employment": feeds.application, "loan_applications": feeds.application,
+                   "bureau_records": feeds.bureau, "installments": feeds.installments}
+    feed_rows: dict[int, int] = {}
+    rows_lock = threading.Lock()
+
+    def source_rows(table: str) -> int:
+        feed = source_feed[table]
+        with rows_lock:
+            if id(feed) not in feed_rows:
+                feed_rows[id(feed)] = feed.count()
+            return feed_rows[id(feed)]
 
     def prepare(table: str) -> _Prepared:
         """Stage, validate and (for tables with surrogate ids) number one batch,
         writing files but committing nothing."""
         batch = builders[table]()
         id_col = SURROGATE_IDS.get(table)
-        ranges = ranges_for(source_rows[table], rows_per_range) if id_col else None
+        ranges = ranges_for(source_rows(table), rows_per_range) if id_col else None
         if id_col:
             # stage the batch already cut into key ranges and sorted, with each row's
             # position in its range: numbering later needs only per-range offsets.
