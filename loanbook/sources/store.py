@@ -203,6 +203,9 @@ class TableStore:
                                  run_id=run_id, step=step)
 
     def read(self, table: str) -> DataFrame:
+        """The committed rows of ``table`` in its schema's column order. A table written
+        with ``partition_by`` is read from its one replaced folder (partition columns
+        recovered from the folder names); appends are never partitioned."""
         schema_ddl, live = self._state(table)
         if schema_ddl is None:
             raise ValueError(f"table {table} does not exist in {self.root}")
