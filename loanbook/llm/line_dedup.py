@@ -43,7 +43,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     lines = lines.checkpoint()
     repeated = lines.groupBy("h1", "h2").agg(
         F.min("id").alias("keeper"), F.countDistinct("id").alias("documents")
-    ).where(F.col("documents") >= min_documents).drop("documents")
+    ).where(F.col("documents") >= min_documents).drop("documents").checkpoint()  # lets the join split a common line
     dropped = lines.join(repeated, ["h1", "h2"]).where("id > keeper").groupBy("id", "version").agg(
         F.collect_set("place").alias("__dropped"))
 

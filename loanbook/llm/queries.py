@@ -4,11 +4,16 @@ be compared between runs without moving the texts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanbook.llm.bpe import encode_texts
 from loanbook.llm.decontamination import remove_benchmark_passages
+from loanbook.llm.language_id import identify_languages, train_languages
 from loanbook.llm.line_dedup import drop_repeated_lines
+from loanbook.llm.toxicity import fit_toxicity, sample_labels, score_toxicity
 from loanbook.llm.warc import read_records, write_archives
 from loanbook.session import new_run_folder
 
@@ -17,6 +22,43 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def _fold(id_col: str, folds: int) -> Column:
+    """A fixed fold per document, to hold some out of training."""
+    return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds
+
+
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> dict:
+    """The example index learned from the labelled documents that are not held out.
+    The sampled labels are at most 20,000 small rows, so they are broadcast."""
+    sample = sample_labels(labels.where(_fold("doc_id", 5) != 0))
+    return fit_toxicity(documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its toxicity score, and the label predicted from it."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    scored = score_toxicity(documents, toxicity_model(documents, _table(spark, folder, "labels")))
+    return scored.select("doc_id", (_fold("doc_id", 5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the language predicted by models of two thirds of the documents."""
+    documents = _table(spark, folder, "documents")
+    model = train_languages(documents.where(_fold("doc_id", 3) != 1))
+    return identify_languages(documents.select("doc_id", "text"), model).select(
+        "doc_id", (_fold("doc_id", 3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def word_tokens(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Per document: its tokens, and digests of their ids and of the text they decode to.
+    ``vocabulary`` defaults to the lower-case word vocabulary in the folder TOKENIZER_DIR."""
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoded = encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), path, decode=True)
+    return encoded.select("doc_id", "n_tokens", F.sha2("tokens", 256).alias("ids_sha256"),
+                          F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
 def line_deduplication(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its lines, how many it lost as repeated, and the SHA-256 of the rest."""
     kept = drop_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))

@@ -32,7 +32,9 @@ def base32_sha1(payload: Column) -> Column:
 def _chunks(payload: Column, size: int) -> Column:
     count = F.greatest(F.ceil(F.length(payload) / size), F.lit(1)).cast("int")
     cut = F.transform(F.sequence(F.lit(0), count - 1), lambda i: F.substr(payload, i * size + 1, F.lit(size)))
-    return F.flatten(F.transform(cut, lambda part: F.split(part, _FALSE_START, -1)))
+    split = F.flatten(F.transform(cut, lambda part: F.split(part, _FALSE_START, -1)))
+    short = F.length(payload) <= size
+    return F.when(payload.contains(VERSION), split).when(short, F.array(payload)).otherwise(cut)
 
 
 def _header(name: str, value: Column) -> Column:
@@ -49,13 +51,16 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     payload = F.coalesce(F.col(html_col), F.lit(""))
     page = pages.select(F.col(id_col).alias("page"), F.regexp_replace(url_col, r"[\r\n]+", " ").alias("url"),
                         payload.alias("payload"), base32_sha1(payload).alias("digest"))
-    shared = page.groupBy("digest").agg(F.min("page").alias("first"), F.count("*").alias("copies")) \
-        .where("copies > 1").drop("copies")
+    # stored, so that Spark knows its size and can split a very common payload
+    page.groupBy("digest").agg(F.min("page").alias("first"), F.count("*").alias("copies")) \
+        .where("copies > 1").drop("copies").write.parquet(f"{folder}-shared")
+    shared = pages.sparkSession.read.parquet(f"{folder}-shared")
     revisit = F.coalesce(F.col("page") != F.col("first"), F.col("first").isNotNull())
     typed = page.join(shared, "digest", "left").select(
         "*", revisit.alias("revisit"), F.octet_length("payload").alias("bytes"))
     blocks = F.when(F.col("revisit"), F.array(F.lit(""))).otherwise(_chunks(F.col("payload"), chunk_chars))
-    rows = typed.withColumn("parts", F.size(blocks)).select("*", F.posexplode(blocks).alias("chunk", "block"))
+    rows = typed.select("page", "url", "digest", "first", "revisit", "bytes", blocks.alias("blocks")) \
+        .select("*", F.size("blocks").alias("parts"), F.posexplode("blocks").alias("chunk", "block"))
     name = F.concat(F.lit("<urn:page:"), F.coalesce(F.col("page").cast("string"), F.lit("")), F.lit(">"))
     first, many = F.col("chunk") == 0, F.col("parts") > 1
     kind = F.when(F.col("revisit"), "revisit").when(first, "response").otherwise("continuation")
@@ -78,7 +83,8 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
 def read_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the archives in ``folder``, one row per chunk: page, url, record_type,
     refers_to, chunk (0 for the first), segmented, digest and payload_bytes as declared, data."""
-    value = F.regexp_replace("value", "^" + VERSION.replace(".", r"\."), "")
+    first = F.startswith("value", F.lit(VERSION))  # the others lost theirs to the separator
+    value = F.when(first, F.substr("value", F.lit(len(VERSION) + 1))).otherwise(F.col("value"))
     raw = spark.read.option("lineSep", _END + VERSION).text(folder).select(value.alias("value"))
     at = F.instr("value", _END)
     parts = raw.select(F.substr("value", F.lit(1), at + 1).alias("head"), F.substr("value", at + 4).alias("body"))
