@@ -165,9 +165,10 @@ def train_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     order = np.argsort(keys)
     model = {"languages": languages, "grams": [(keys[own], n[own]) for own in (order[lang[order] == x] for x in languages)],
              "sharpness": 1.0, "limit": float("inf")}
-    sample = rows.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")) \
-        .select(F.substring("text", 1, 100_000).alias("text"), "lang", F.xxhash64("text").alias("h")) \
-        .orderBy("h").limit(calibration_rows).collect() if languages else []
+    # first the hashes, so that only the texts of the sample are gathered
+    text = rows.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("h"))
+    last = text.select("h").distinct().orderBy("h").limit(calibration_rows).agg(F.max("h")).first()[0]
+    sample = text.where(F.col("h") <= F.lit(last)).dropDuplicates(["h"]).select("text", "lang").collect() if languages else []
     sample = [r for r in sample if r["lang"] in languages]
     if sample:
         texts, starts, letters = GramReader().read([r["text"] for r in sample])

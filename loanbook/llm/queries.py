@@ -5,14 +5,19 @@ be compared between runs without moving the texts."""
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.llm.bpe import encode_texts
 from loanbook.llm.decontamination import remove_benchmark_passages
+from loanbook.llm.html_text import extract_main_text, fit_main_text
 from loanbook.llm.language_id import identify_languages, train_languages
 from loanbook.llm.line_dedup import drop_repeated_lines
+from loanbook.llm.pseudonyms import replace_personal_data
+from loanbook.llm.similar_texts import group_similar_texts
+from loanbook.llm.similar_vectors import link_similar_vectors
 from loanbook.llm.toxicity import fit_toxicity, sample_labels, score_toxicity
 from loanbook.llm.warc import read_records, write_archives
 from loanbook.session import new_run_folder
@@ -83,3 +88,30 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     return read_records(spark, archives).select(
         F.col("page").alias("page_id"), "payload_bytes", F.col("digest").alias("payload_digest"),
         "record_type", "refers_to")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page: its main text and how many characters that has."""
+    pages = _table(spark, folder, "pages")
+    texts = extract_main_text(pages.select("page_id", "url", "html"), fit_main_text(pages))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def personal_data_pseudonyms(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its personal data replaced, and what was replaced.
+
+    The session setting ``loanbook.pseudonyms.key`` names the key; without it each call
+    draws one, and pseudonyms are linked only within its result."""
+    key = spark.conf.get("loanbook.pseudonyms.key", None) or secrets.token_hex(32)
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return replace_personal_data(documents, key).select("doc_id", "text", F.size("found").alias("n_found"), "found")
+
+
+def vector_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector: how many others of its label are nearly equal, and its group's smallest id."""
+    return link_similar_vectors(_table(spark, folder, "embeddings"))
+
+
+def text_similarity_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its group when texts with 0.9 of their 3-word runs in common are linked."""
+    return group_similar_texts(_table(spark, folder, "documents"), shingle=3, threshold=0.9)
