@@ -2,8 +2,9 @@
 
 Each distinct set of n-grams is indexed under its rarest ones. The list of an n-gram is
 kept per range of set sizes and holds only entries early enough in their sets to belong
-to a link; the rest is skipped. The sets that meet in a list are compared with one of
-them first; that answer settles most other pairs without another comparison.
+to a link; the rest is skipped. Small bit patterns show which sets of a list cannot link.
+The others are compared with one of them first; that answer settles most other pairs
+without another comparison.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from loanbook.llm.links import connected_components, in_pair_blocks, smallest_li
 from loanbook.llm.words import SPACE_SEPARATED, mix, pieces, read_words, shingle_hashes
 
 _BUCKETS = 1 << 16
+_MARKS = 1 << 20
 
 
 def _distinct(hashes: np.ndarray) -> np.ndarray:
@@ -35,6 +37,13 @@ def _sets(texts: pa.Array, shingle: int) -> list[np.ndarray]:
     return [_distinct(shingle_hashes(words.of(i), shingle)) for i in range(len(texts))]
 
 
+def _name(own: np.ndarray) -> int | None:
+    """A 64-bit name for a set; the empty one has none."""
+    if not len(own):
+        return None
+    return int((mix(own).sum(dtype=np.uint64) ^ mix(np.array([len(own)], np.uint64))[0]).astype(np.int64))
+
+
 def _bucket(hashes: np.ndarray) -> np.ndarray:
     return (hashes % np.uint64(_BUCKETS)).astype(np.int64)
 
@@ -59,6 +68,34 @@ def _bucket_counts(docs: DataFrame, shingle: int) -> np.ndarray:
     return counts
 
 
+def _parities(own: np.ndarray) -> bytes:
+    """One bit per remainder: whether an odd number of elements has it. At least two bits per element."""
+    size = 1 << max(6, len(own).bit_length() + 1)
+    return np.packbits(np.bincount((own % np.uint64(size)).astype(np.int64), minlength=size).astype(np.uint8) & 1).tobytes()
+
+
+def _screen(threshold: Fraction) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    top, bottom = threshold.numerator, threshold.denominator
+
+    def screen(group: pd.DataFrame) -> pd.DataFrame:
+        """The sets of a list that may link with another. Every differing bit stands for an
+        element that only one of two sets has, which bounds what they share."""
+        width = min(map(len, group["bits"]))
+        # remainders of a larger power of two fold onto those of a smaller one
+        bits = np.stack([np.bitwise_xor.reduce(np.frombuffer(b, np.uint8).reshape(-1, width)) for b in group["bits"]])
+        equal = np.zeros((len(bits), len(bits)), np.float32)
+        for start in range(0, width, 512):
+            signs = 1 - 2 * np.unpackbits(bits[:, start:start + 512], axis=1).astype(np.float32)
+            equal += signs @ signs.T
+        both = group["n"].to_numpy()[:, None] + group["n"].to_numpy()[None, :]
+        most = (both - (8 * width - equal) / 2) / 2
+        open_pairs = (bottom + top) * most >= top * both
+        np.fill_diagonal(open_pairs, False)
+        return group.loc[open_pairs.any(axis=1), ["first", "range", "set"]]
+
+    return screen
+
+
 def _compare(threshold: Fraction) -> Callable[[pd.DataFrame], pd.DataFrame]:
     top, bottom = threshold.numerator, threshold.denominator
 
@@ -115,19 +152,20 @@ def group_similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     def index() -> Reader:
         def read(batch: pa.RecordBatch) -> list:
-            names, sizes, early = [], [], []
+            names, sizes, early, bits = [], [], [], []
             for own in _sets(batch.column("text"), shingle):
                 n = len(own)
-                name = mix(own).sum(dtype=np.uint64) ^ mix(np.array([n], np.uint64))[0]
-                names.append(int(name.astype(np.int64)) if n else None)
+                names.append(_name(own))
                 sizes.append(n)
+                bits.append(_parities(own))
                 order = np.lexsort((own, counts.value[_bucket(own)]))
                 early.append(own[order[:n - -(-share.numerator * n // share.denominator) + 1]].view(np.int64) if n else [])
-            return [pa.array(names, pa.int64()), pa.array(sizes, pa.int64()), pa.array(early, pa.list_(pa.int64()))]
+            return [pa.array(names, pa.int64()), pa.array(sizes, pa.int64()), pa.array(early, pa.list_(pa.int64())),
+                    pa.array(bits, pa.binary())]
 
         return read
 
-    sets = with_text_columns(rows, "text", "set long, n long, early array<long>", index).drop("text").checkpoint()
+    sets = with_text_columns(rows, "text", "set long, n long, early array<long>, bits binary", index).drop("text").checkpoint()
     entries = sets.where("n > 0").select("set", "n", F.posexplode("early").alias("place", "gram"))
 
     def shared(lists: DataFrame, keys: list[str]) -> DataFrame:
@@ -143,16 +181,31 @@ def group_similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     partner = F.greatest(F.floor(F.exp(F.col("range") * step) - 1e-6), F.col("n") * float(share))
     needed = (F.col("n") + partner) * float(share / (1 + share)) - 1e-6
     useful = ranged.where(F.col("n") - F.col("place") >= needed).select("set", "gram", "range").checkpoint()
-    pairs = useful.join(shared(useful, ["gram", "range"]), ["gram", "range"]).select("first", "set").distinct().checkpoint()
+    met_in = useful.join(shared(useful, ["gram", "range"]), ["gram", "range"]).select("first", "range", "set").distinct()
+    lists = ["first", "range"]
+    known = sets.where("n > 0").select("set", "n", "bits").dropDuplicates(["set"])
+    pairs = in_pair_blocks(met_in.checkpoint(), lists, "set", block_rows).join(known, "set").groupBy(*lists, "low", "high") \
+        .applyInPandas(_screen(share), "first long, range int, set long").distinct().checkpoint()
 
-    wanted = sets.join(pairs.select("set").distinct(), "set", "left_semi").groupBy("set").agg(F.min("id").alias("id"))
+    # only sets that met another one are built again; the marks of a fixed size sort out most others
+    marks = np.zeros(_MARKS, bool)
+    marks[pairs.select(F.pmod("set", F.lit(_MARKS)).alias("mark")).distinct().toArrow()["mark"].to_numpy()] = True
+    marked = docs.sparkSession.sparkContext.broadcast(marks)
 
     def elements() -> Reader:
-        return lambda batch: [pa.array([s.view(np.int64) for s in _sets(batch.column("text"), shingle)], pa.list_(pa.int64()))]
+        def read(batch: pa.RecordBatch) -> list:
+            sets = _sets(batch.column("text"), shingle)
+            names = [_name(own) for own in sets]
+            kept = [None if name is None or not marked.value[name % _MARKS] else own.view(np.int64)
+                    for name, own in zip(names, sets)]
+            return [pa.array(names, pa.int64()), pa.array(kept, pa.list_(pa.int64()))]
+
+        return read
 
-    full = with_text_columns(rows.join(wanted, "id").dropDuplicates(["set"]), "text", "elements array<long>", elements)
-    compared = in_pair_blocks(pairs.join(full.select("set", "elements"), "set"), ["first"], "set", block_rows) \
-        .groupBy("first", "low", "high").applyInPandas(_compare(share), "a long, b long")
+    full = with_text_columns(rows.select("text"), "text", "set long, elements array<long>", elements) \
+        .where("elements is not null").select("set", "elements").dropDuplicates(["set"])
+    compared = in_pair_blocks(pairs, lists, "set", block_rows).join(full, "set") \
+        .groupBy(*lists, "low", "high").applyInPandas(_compare(share), "a long, b long")
     components = connected_components(compared)
     named = sets.select("id", "n", "set").join(components.withColumnRenamed("id", "set"), "set", "left").select(
         "id", "n", F.coalesce("component", "set").alias("group")).checkpoint()
