@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +23,37 @@ def in_pair_blocks(rows: DataFrame, keys: list[str], id_col: str, size: int) ->
         *rows.columns, "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
 
 
+def map_groups(rows: DataFrame, keys: list[str], change: Callable[[dict[str, np.ndarray]], dict], schema: str) -> DataFrame:
+    """Apply ``change`` to the columns of each group of integer keys.
+
+    Spark's grouped maps spend more on starting a call than small groups take. Here the
+    rows of a task arrive sorted by key and are cut where a key changes; a task holds one
+    group at a time."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, rest = [], None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = table if rest is None else pa.concat_tables([rest, table]).combine_chunks()
+            names = table.column_names
+            key = np.stack([table.column(k).to_numpy() for k in keys])
+            cuts = np.flatnonzero((key[:, 1:] != key[:, :-1]).any(axis=0)) + 1
+            if len(cuts):
+                yield from results(table.slice(0, cuts[-1]), cuts[:-1])
+                table = table.slice(cuts[-1])
+            rest = table
+        if names and rest.num_rows:
+            yield from results(rest, np.empty(0, np.int64))
+
+    def results(table: pa.Table, cuts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        columns = {c: table.column(c).to_numpy() for c in table.column_names}
+        edges = [0, *cuts.tolist(), table.num_rows]
+        found = [change({c: v[a:b] for c, v in columns.items()}) for a, b in zip(edges, edges[1:])]
+        yield pa.RecordBatch.from_pydict({c: np.concatenate([f[c] for f in found]) for c in found[0]})
+
+    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
+
+
 def smallest_linked(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """For each row of a symmetric link matrix, the smallest id it reaches."""
     ids = ids.copy()

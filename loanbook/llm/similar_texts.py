@@ -14,13 +14,12 @@ from fractions import Fraction
 from math import log
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.llm.columns import Reader, with_text_columns
-from loanbook.llm.links import connected_components, in_pair_blocks, smallest_linked
+from loanbook.llm.links import connected_components, in_pair_blocks, map_groups, smallest_linked
 from loanbook.llm.words import SPACE_SEPARATED, mix, pieces, read_words, shingle_hashes
 
 _BUCKETS = 1 << 16
@@ -55,10 +54,8 @@ def _bucket_counts(docs: DataFrame, shingle: int) -> np.ndarray:
         total = np.zeros(_BUCKETS, np.int64)
         for batch in batches:
             for part in pieces(batch.column("text")):
-                for own in _sets(batch.column("text")[part.start:part.stop], shingle):
-                    total += np.bincount(_bucket(own), minlength=_BUCKETS) if len(own) > 4096 else 0
-                    if len(own) <= 4096:
-                        np.add.at(total, _bucket(own), 1)
+                sets = _sets(batch.column("text")[part.start:part.stop], shingle)
+                total += np.bincount(_bucket(np.concatenate(sets)), minlength=_BUCKETS)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["bucket", "n"])
 
@@ -69,15 +66,15 @@ def _bucket_counts(docs: DataFrame, shingle: int) -> np.ndarray:
 
 
 def _parities(own: np.ndarray) -> bytes:
-    """One bit per remainder: whether an odd number of elements has it. At least two bits per element."""
-    size = 1 << max(6, len(own).bit_length() + 1)
+    """One bit per remainder: whether an odd number of elements has it. At least one bit per element."""
+    size = 1 << max(6, len(own).bit_length())
     return np.packbits(np.bincount((own % np.uint64(size)).astype(np.int64), minlength=size).astype(np.uint8) & 1).tobytes()
 
 
-def _screen(threshold: Fraction) -> Callable[[pd.DataFrame], pd.DataFrame]:
+def _screen(threshold: Fraction) -> Callable[[dict], dict]:
     top, bottom = threshold.numerator, threshold.denominator
 
-    def screen(group: pd.DataFrame) -> pd.DataFrame:
+    def screen(group: dict) -> dict:
         """The sets of a list that may link with another. Every differing bit stands for an
         element that only one of two sets has, which bounds what they share."""
         width = min(map(len, group["bits"]))
@@ -87,16 +84,17 @@ def _screen(threshold: Fraction) -> Callable[[pd.DataFrame], pd.DataFrame]:
         for start in range(0, width, 512):
             signs = 1 - 2 * np.unpackbits(bits[:, start:start + 512], axis=1).astype(np.float32)
             equal += signs @ signs.T
-        both = group["n"].to_numpy()[:, None] + group["n"].to_numpy()[None, :]
+        both = group["n"][:, None] + group["n"][None, :]
         most = (both - (8 * width - equal) / 2) / 2
         open_pairs = (bottom + top) * most >= top * both
         np.fill_diagonal(open_pairs, False)
-        return group.loc[open_pairs.any(axis=1), ["first", "range", "set"]]
+        kept = open_pairs.any(axis=1)
+        return {c: group[c][kept] for c in ("first", "range", "set")}
 
     return screen
 
 
-def _compare(threshold: Fraction) -> Callable[[pd.DataFrame], pd.DataFrame]:
+def _compare(threshold: Fraction) -> Callable[[dict], dict]:
     top, bottom = threshold.numerator, threshold.denominator
 
     def overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -114,9 +112,9 @@ def _compare(threshold: Fraction) -> Callable[[pd.DataFrame], pd.DataFrame]:
             total += held @ held.T
         return total.astype(np.int64)
 
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
+    def compare(group: dict) -> dict:
         """For each set its smallest partner, directly or through others of the group."""
-        ids, sets = group["set"].to_numpy(), [np.asarray(s) for s in group["elements"]]
+        ids, sets = group["set"], group["elements"]
         size = np.array([len(s) for s in sets])
         base = int(size.argmax())
         with_base = np.array([np.isin(s, sets[base], assume_unique=True).sum() for s in sets])
@@ -131,7 +129,7 @@ def _compare(threshold: Fraction) -> Callable[[pd.DataFrame], pd.DataFrame]:
         if len(rest):
             exact = (bottom + top) * overlaps([sets[i] for i in rest]) >= top * both[np.ix_(rest, rest)]
             linked[np.ix_(rest, rest)] |= exact
-        return pd.DataFrame({"a": ids, "b": smallest_linked(linked, ids)})
+        return {"a": ids, "b": smallest_linked(linked, ids)}
 
     return compare
 
@@ -184,8 +182,9 @@ def group_similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     met_in = useful.join(shared(useful, ["gram", "range"]), ["gram", "range"]).select("first", "range", "set").distinct()
     lists = ["first", "range"]
     known = sets.where("n > 0").select("set", "n", "bits").dropDuplicates(["set"])
-    pairs = in_pair_blocks(met_in.checkpoint(), lists, "set", block_rows).join(known, "set").groupBy(*lists, "low", "high") \
-        .applyInPandas(_screen(share), "first long, range int, set long").distinct().checkpoint()
+    blocks = [*lists, "low", "high"]
+    pairs = map_groups(in_pair_blocks(met_in.checkpoint(), lists, "set", block_rows).join(known, "set"), blocks,
+                       _screen(share), "first long, range int, set long").distinct().checkpoint()
 
     # only sets that met another one are built again; the marks of a fixed size sort out most others
     marks = np.zeros(_MARKS, bool)
@@ -204,8 +203,8 @@ def group_similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     full = with_text_columns(rows.select("text"), "text", "set long, elements array<long>", elements) \
         .where("elements is not null").select("set", "elements").dropDuplicates(["set"])
-    compared = in_pair_blocks(pairs, lists, "set", block_rows).join(full, "set") \
-        .groupBy(*lists, "low", "high").applyInPandas(_compare(share), "a long, b long")
+    compared = map_groups(in_pair_blocks(pairs, lists, "set", block_rows).join(full, "set"), blocks,
+                          _compare(share), "a long, b long")
     components = connected_components(compared)
     named = sets.select("id", "n", "set").join(components.withColumnRenamed("id", "set"), "set", "left").select(
         "id", "n", F.coalesce("component", "set").alias("group")).checkpoint()
