@@ -46,6 +46,10 @@ class Warehouse:
         return self.store.read(table)
 
     def mart(self, name: str) -> DataFrame:
+        """A table of the star schema; raises when the load left out a batch it rests on."""
+        rejected = sorted({table for table, _, _, accepted in self.load.gate_rows() if not accepted})
+        if rejected:
+            raise ValueError(f"the load rejected {', '.join(rejected)}; see the constraint gate for the rules")
         return self.store.read(name)
 
 

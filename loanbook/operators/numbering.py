@@ -5,16 +5,15 @@ partition. Instead the rows are range-partitioned on the ordering (Spark samples
 the boundaries and finds each row's range by binary search), sorted within each
 range, and numbered there: a row's position in its range comes from
 ``monotonically_increasing_id``, whose low bits count rows within a partition.
-With several ranges these positions are materialized once (the caller's staged
-write, or a reliable checkpoint in ``spark.checkpoint.dir``), because range
-boundaries are sampled anew on every execution; the per-range row counts then
-become offsets, at most one small row per range, joined back by broadcast. A
-batch small enough for one range (``rows_per_range``) is numbered in one task.
+These positions are materialized once (the caller's staged write, or a reliable
+checkpoint in ``spark.checkpoint.dir``), because range boundaries are sampled anew
+on every execution; the per-range row counts then become offsets, at most one small
+row per range, joined back by broadcast.
 
 Rows equal in every ordering column are interchangeable here (callers order
-either by a unique key or by all the columns they keep), so a random salt is
-added as the last ordering column: a very large group of equal rows is spread
-over several ranges instead of landing in one task.
+either by a unique key or by all the columns they keep). A hash of the whole row is
+the next ordering column, so a task that runs again deals different rows to the same
+ranges; a random last one spreads a very large group of identical rows.
 """
 
 from __future__ import annotations
@@ -27,6 +26,7 @@ from pyspark.sql import functions as F
 RANGE = "__range"
 POSITION = "__position"
 _SALT = "__order_salt"
+_ROW_HASH = "__row_hash"
 
 
 @dataclass(frozen=True)
@@ -48,25 +48,21 @@ def _as_keys(order: list[str | OrderKey]) -> list[OrderKey]:
     return [o if isinstance(o, OrderKey) else OrderKey(o) for o in order]
 
 
-ROWS_PER_RANGE = 2_000_000
+def default_ranges(df: DataFrame) -> int:
+    """Key ranges when a caller names none: the session's shuffle partition count."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def ranges_for(rows: int, rows_per_range: int = ROWS_PER_RANGE) -> int:
-    """Key ranges for about ``rows`` rows: each range is numbered by one task."""
-    return max(1, -(-rows // rows_per_range))
-
-
-def positions_in_ranges(df: DataFrame, order: list[str | OrderKey], ranges: int,
+def positions_in_ranges(df: DataFrame, order: list[str | OrderKey], ranges: int | None = None,
                         seed: int = 17) -> DataFrame:
     """Add ``__range`` (0-based, in global order) and ``__position`` (0-based within
     the range) for the given order. One range shuffle and a sort within ranges.
-    With several ranges, materialize the result before :func:`assign_numbers`
-    reads it: range boundaries are sampled anew on every execution."""
+    Materialize the result before :func:`assign_numbers` reads it: range boundaries are sampled anew on every execution."""
     keys = _as_keys(order)
-    n_ranges = max(1, ranges)
-    orders = [k.sort_order() for k in keys] + [F.col(_SALT).asc()]
+    n_ranges = max(1, ranges or default_ranges(df))
+    orders = [k.sort_order() for k in keys] + [F.col(_ROW_HASH).asc(), F.col(_SALT).asc()]
     ranged = (
-        df.withColumn(_SALT, F.rand(seed))
+        df.withColumns({_ROW_HASH: F.xxhash64(*[F.col(c) for c in df.columns]), _SALT: F.rand(seed)})
         .repartitionByRange(n_ranges, *orders)
         .sortWithinPartitions(*orders)
     )
@@ -74,18 +70,14 @@ def positions_in_ranges(df: DataFrame, order: list[str | OrderKey], ranges: int,
     part = F.spark_partition_id()
     return ranged.withColumn(RANGE, part).withColumn(
         POSITION, row_id - F.shiftleft(part.cast("bigint"), 33)
-    ).drop(_SALT)
+    ).drop(_ROW_HASH, _SALT)
 
 
-def assign_numbers(positioned: DataFrame, id_col: str, start: int = 1, ranges: int | None = None) -> DataFrame:
+def assign_numbers(positioned: DataFrame, id_col: str, start: int = 1) -> DataFrame:
     """Turn range positions into dense numbers ``start, start+1, ...``.
 
-    With a single range the position is the number. Otherwise the per-range counts
-    (one row per range) are collected, turned into offsets and broadcast back: the
-    size is bounded by the number of ranges, not by the data."""
-    if ranges == 1:
-        return positioned.withColumn(id_col, (F.col(POSITION) + F.lit(start)).cast("bigint")) \
-            .drop(RANGE, POSITION)
+    The per-range counts (one row per range) are collected, turned into offsets and
+    broadcast back: the size is bounded by the number of ranges, not by the data."""
     spark = positioned.sparkSession
     counts = sorted((r[0], r[1]) for r in positioned.groupBy(RANGE).count().collect())
     offsets, acc = [], 0
@@ -102,22 +94,15 @@ def assign_numbers(positioned: DataFrame, id_col: str, start: int = 1, ranges: i
 
 
 def number_rows(df: DataFrame, order: list[str | OrderKey], id_col: str, start: int = 1,
-                ranges: int | None = None, seed: int = 17, total_rows: int | None = None,
-                rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+                ranges: int | None = None, seed: int = 17) -> DataFrame:
     """Add ``id_col`` numbering rows ``start, start+1, ...`` in the given order.
 
-    ``ranges`` defaults to one range per ``rows_per_range`` rows (``total_rows``
-    saves the count when known). With several ranges the positions are written
-    once to the session's checkpoint folder, which also cuts the lineage, so the
-    counts and the numbers read the same rows. The numbering does not depend on
-    the number or layout of input partitions, except among rows equal in all
-    ordering columns, which are interchangeable."""
-    if ranges is None:
-        ranges = ranges_for(df.count() if total_rows is None else total_rows, rows_per_range)
-    positioned = positions_in_ranges(df, order, ranges, seed)
-    if ranges > 1:
-        positioned = positioned.checkpoint(eager=True)
-    return assign_numbers(positioned, id_col, start, ranges)
+    ``ranges`` defaults to the shuffle partition count. The positions are written once
+    to the session's checkpoint folder, which also cuts the lineage, so the counts and
+    the numbers read the same rows. The numbering does not depend on the number or
+    layout of input partitions, except among rows equal in all ordering columns, which
+    are interchangeable."""
+    return assign_numbers(positions_in_ranges(df, order, ranges, seed).checkpoint(eager=True), id_col, start)
 
 
 def ntile_from_number(row_number: Column, n: int, buckets: int) -> Column:

@@ -16,7 +16,6 @@ established load's behaviour: loading the same delivery twice duplicates them.
 
 from __future__ import annotations
 
-import threading
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -26,7 +25,7 @@ from pyspark.sql import functions as F
 
 from loanbook.functions.parsing import floor_at_zero
 from loanbook.operators.dedup import first_per_key
-from loanbook.operators.numbering import ROWS_PER_RANGE, assign_numbers, positions_in_ranges, ranges_for
+from loanbook.operators.numbering import assign_numbers, positions_in_ranges
 from loanbook.operators.sampling import sample_exact
 from loanbook.plans.cleaning import (
     clean_application,
@@ -283,7 +282,7 @@ def load_delivery(
     seed: int = 42,
     stop_after_writes: int | None = None,
     stop_inside_write: bool = False,
-    rows_per_range: int = ROWS_PER_RANGE,
+    ranges: int | None = None,
 ) -> LoadOutcome:
     """Load one delivery of the four feeds onto the stored base tables.
 
@@ -291,8 +290,8 @@ def load_delivery(
     skipped, so a stopped load restarts where it stopped. ``stop_after_writes``
     (with ``stop_inside_write``, leaving half-written files of the next table)
     stops the run on purpose after that many commits of this attempt.
-    ``rows_per_range`` sets how many rows one task numbers when new rows get
-    surrogate ids.
+    ``ranges`` sets over how many tasks new rows are numbered (the shuffle partition
+    count by default).
     """
     run_id = run_id or uuid.uuid4().hex
     done = store.committed_steps(run_id)
@@ -317,30 +316,14 @@ def load_delivery(
     }
 
     outcome = LoadOutcome(run_id, {t: TableOutcome(t) for t in BASE_TABLE_ORDER})
-    # The feed each numbered table comes from; its row count bounds the batch's.
-    source_feed = {"employment": feeds.application, "loan_applications": feeds.application,
-                   "bureau_records": feeds.bureau, "installments": feeds.installments}
-    feed_rows: dict[int, int] = {}
-    rows_lock = threading.Lock()
-
-    def source_rows(table: str) -> int:
-        feed = source_feed[table]
-        with rows_lock:
-            if id(feed) not in feed_rows:
-                feed_rows[id(feed)] = feed.count()
-            return feed_rows[id(feed)]
-
     def prepare(table: str) -> _Prepared:
         """Stage, validate and (for tables with surrogate ids) number one batch,
         writing files but committing nothing."""
         batch = builders[table]()
         id_col = SURROGATE_IDS.get(table)
-        ranges = ranges_for(source_rows(table), rows_per_range) if id_col else None
         if id_col:
             # stage the batch already cut into key ranges and sorted, with each row's
             # position in its range: numbering later needs only per-range offsets.
-            # The range count comes from the source feed's size, an upper bound of
-            # the batch's.
             batch = positions_in_ranges(batch, ID_ORDER[table], ranges)
         staged_path = store.new_path(table) + "-staged"
         rows, _ = store.write_files(batch, staged_path)
@@ -348,7 +331,7 @@ def load_delivery(
         violations = rule_violations(table, staged, store)
         prepared = _Prepared(table, staged_path, rows, None, violations)
         if id_col and not any(v for _, v in violations):
-            numbered = assign_numbers(staged, id_col, start=store.max_id(table) + 1, ranges=ranges).select(
+            numbered = assign_numbers(staged, id_col, start=store.max_id(table) + 1).select(
                 *BASE_TABLES[table].fieldNames()
             )
             final_path = store.new_path(table)

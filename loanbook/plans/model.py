@@ -45,7 +45,7 @@ def payment_features(installment_feed: DataFrame) -> DataFrame:
         F.avg(paid_day - due_day).alias("mean_days_after_due"),
         F.avg(F.when(paid_day > due_day, 1.0).when(paid_day.isNotNull(), 0.0)).alias("late_share"),
         F.avg(F.when(F.coalesce(paid, F.lit(0.0)) < due, 1.0).otherwise(0.0)).alias("underpaid_share"),
-        (F.sum(F.coalesce(paid, F.lit(0.0))) / F.sum(due)).alias("paid_ratio"),
+        F.try_divide(F.sum(F.coalesce(paid, F.lit(0.0))), F.sum(due)).alias("paid_ratio"),
     )
 
 

@@ -42,7 +42,7 @@ def income_quartiles(fact: DataFrame, buckets: int = 4, ranges: int | None = Non
     extra = [c for c in carry if c not in ("application_id", "borrower_id", "income")]
     base = fact.select("application_id", "borrower_id", "income", *extra)
     n = base.count()
-    numbered = number_rows(base, ["income", "application_id"], "__i", ranges=ranges, total_rows=n)
+    numbered = number_rows(base, ["income", "application_id"], "__i", ranges=ranges)
     return numbered.select(
         "application_id", "borrower_id", "income", *extra,
         ntile_from_number(F.col("__i"), n, buckets).alias("income_quartile"),
@@ -517,7 +517,8 @@ def late_payment_trend(installment_feed: DataFrame, previous_loans: DataFrame) -
     # months of the UTC extract time, whatever the session's time zone
     session_tz = installment_feed.sparkSession.conf.get("spark.sql.session.timeZone")
     utc_wall_clock = F.to_utc_timestamp("extracted_at", session_tz)
-    rows = installment_feed.filter(F.col("SK_ID_PREV").isNotNull()).select(
+    # a row delivered twice is one payment
+    rows = installment_feed.filter(F.col("SK_ID_PREV").isNotNull()).distinct().select(
         F.col("SK_ID_PREV").alias("previous_loan_id"),
         F.date_trunc("month", utc_wall_clock).cast("date").alias("extract_month"),
         (paid - due).alias("days_after_due"),

@@ -148,7 +148,7 @@ def test_csv_delivery_loads_like_parquet(spark, feeds, reference_load):
 def test_ids_do_not_depend_on_how_many_key_ranges_number_them(spark, feeds, reference_load):
     ref_store, _ = reference_load
     store = _store(spark, "ranges")
-    deliveries.full_load(spark, feeds, store, rows_per_range=97)  # dozens of key ranges
+    deliveries.full_load(spark, feeds, store, ranges=37)  # dozens of key ranges
     assert _tables(store) == _tables(ref_store)
 
 
