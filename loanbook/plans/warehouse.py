@@ -2,8 +2,7 @@
 
 Staging views are plain projections of the base tables. The four dimensions
 and the fact are rebuilt in full on every build (replaced, never appended).
-All five join on borrower_id: each dimension leaves its aggregation already
-hash-partitioned by borrower_id, so the fact's four left joins shuffle the
+All five join on borrower_id, so the fact's four left joins shuffle the
 application side once and reuse that partitioning for every join.
 """
 
@@ -219,29 +218,25 @@ def cluster_tables_by_key(store: TableStore, partitions: int | None = None) -> l
     borrower_id: range-partitioned and sorted on the key, so each file covers a
     narrow key range and Parquet min/max statistics let filtered scans skip files
     and row groups. The fact is split into folders by target and sorted by income
-    within files. Contents are unchanged; returns rows per rewritten table.
+    within files. Each table's own id is the last range key, so the rows of a very
+    common loan, borrower or income spread over several files. Contents are unchanged;
+    returns rows per rewritten table.
     """
     spark = store.spark
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     layouts = {
-        "installments": ("previous_loan_id", None),
-        "previous_loans": ("borrower_id", None),
-        "bureau_records": ("borrower_id", None),
-        "fact_loan_applications": ("income", "target"),
+        "installments": ["previous_loan_id", "installment_id"],
+        "previous_loans": ["borrower_id", "previous_loan_id"],
+        "bureau_records": ["borrower_id", "bureau_id"],
+        "fact_loan_applications": ["target", "income", "application_id"],
     }
+    folders = {"fact_loan_applications": ["target"]}
     out = []
-    for table, (key, split) in layouts.items():
+    for table, keys in layouts.items():
         if not store.exists(table):
             continue
-        df = store.read(table)
-        if split:
-            # Range on (split, key), not hash on split alone: two target values must
-            # not mean two tasks.
-            laid = df.repartitionByRange(n, F.col(split), F.col(key).asc_nulls_last()) \
-                .sortWithinPartitions(split, key)
-            store.replace(table, laid, partition_by=[split], step=f"cluster:{table}")
-        else:
-            laid = df.repartitionByRange(n, F.col(key).asc_nulls_last()).sortWithinPartitions(key)
-            store.replace(table, laid, step=f"cluster:{table}")
+        laid = store.read(table).repartitionByRange(n, *[F.col(k).asc_nulls_last() for k in keys]) \
+            .sortWithinPartitions(*keys)
+        store.replace(table, laid, partition_by=folders.get(table), step=f"cluster:{table}")
         out.append((table, store.row_count(table)))
     return out
