@@ -52,17 +52,22 @@ def parse_int_truncated(c: str | Column) -> Column:
     return F.when(is_number_text(col), col.try_cast("decimal(38,10)").try_cast("int"))
 
 
+def parse_id(c: str | Column) -> Column:
+    """A 64-bit id from text: NULL when missing, '100002.0' is 100002; other text is an error."""
+    text = missing_as_null(c)
+    return F.regexp_replace(text, r"^(-?[0-9]+)\.0*$", "$1").cast("bigint")
+
+
 def number_key(c: str | Column) -> Column:
     """A text key under which numbers compare by value and NA tokens equal NULL.
 
-    '100' and '100.0' share a key; unparseable text keeps its exact characters, and
-    can never collide with a number's key because it does not look like a number.
+    '100', '0100' and '100.0' share the key '100'. The key is made from the text alone,
+    so it is exact at any length and the same in every session. Unparseable text does
+    not match the pattern and keeps its exact characters.
     """
-    col = _col(c)
-    canonical = col.try_cast("decimal(38,12)").cast("string")
-    return F.when(is_na_token(col), F.lit(None).cast("string")).when(
-        is_number_text(col), F.coalesce(canonical, col)
-    ).otherwise(col)
+    # the sign of a zero, leading zeros and zeros that end the fraction say nothing
+    spelled = r"^(?:-(?=[0.]+$))?(-?)0*([0-9]+?)(?:\.0+|(\.[0-9]*[1-9])0*)?$"
+    return F.regexp_replace(missing_as_null(c), spelled, "$1$2$3")
 
 
 def floor_at_zero(c: str | Column) -> Column:

@@ -12,7 +12,9 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from loanbook.functions.parsing import parse_id
 from loanbook.schemas import APPLICATION, BUREAU, FEED_SCHEMAS, FEEDS, INSTALLMENTS, PREVIOUS
 
 
@@ -51,23 +53,29 @@ def conform(df: DataFrame, feed_name: str) -> DataFrame:
     """Select a feed's known columns by name, cast to the feed's types.
 
     Missing optional columns are added as NULL so that a delivery that omits a
-    column the load does not read still loads.
+    column the load does not read still loads. Whole numbers that arrive as text may
+    be missing or written as decimals.
     """
     schema = FEED_SCHEMAS[feed_name]
-    present = set(df.columns)
+    present = dict(df.dtypes)
     cols = []
     for field in schema.fields:
         if field.name in present:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+            as_text = present[field.name] == "string" and isinstance(field.dataType, IntegralType)
+            value = parse_id(field.name) if as_text else F.col(field.name)
+            cols.append(value.cast(field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return df.select(*cols)
 
 
 def read_feed(spark: SparkSession, path: str, feed_name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one feed file or folder (``parquet`` or headered ``csv``)."""
+    """Read one feed file or folder (``parquet`` or headered ``csv``).
+
+    Quoted CSV text may hold line breaks, so a CSV file is read by one task: deliver a
+    large feed as a folder of many files."""
     if fmt == "csv":
-        raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+        raw = spark.read.csv(path, header=True, inferSchema=False, multiLine=True, quote='"', escape='"')
     else:
         raw = spark.read.format(fmt).load(path)
     return conform(raw, feed_name)

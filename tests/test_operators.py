@@ -44,6 +44,18 @@ def test_parsing_of_feed_text(spark):
     assert got["NA"].key is None and got["?"].key == "?"
 
 
+def test_numbers_compare_by_value_in_every_session(spark):
+    spellings = {"0": "0", "-0.00": "0", "000": "0", "007.50": "7.5", "-1.0": "-1", "0.0000001": "0.0000001", "10": "10",
+                 "100.010": "100.01", "99999999999999999999999999999999999999999": "99999999999999999999999999999999999999999"}
+    df = spark.createDataFrame([(v,) for v in spellings], "v string")
+    for ansi in ("true", "false"):
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+        try:
+            assert {r.v: r.key for r in df.select("v", number_key("v").alias("key")).collect()} == spellings
+        finally:
+            spark.conf.unset("spark.sql.ansi.enabled")
+
+
 def _brute_round(total: Decimal, n: int) -> float | None:
     if n == 0:
         return None
