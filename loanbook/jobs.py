@@ -350,19 +350,19 @@ def payment_behavior_filtered(spark, feed_dir, **filters):
     return _filtered(spark, feed_dir, **filters)
 
 
-def days_late_histogram(spark, feed_dir, nbins: int = 50):
+def days_late_histogram(spark, feed_dir, nbins: int = 50, **filters):
     """Payment days of the filtered late-payment table in equal-width bins."""
-    return reports.days_late_histogram(_filtered(spark, feed_dir), nbins)
+    return reports.days_late_histogram(_filtered(spark, feed_dir, **filters), nbins)
 
 
-def payment_scatter_sample(spark, feed_dir, size: int = 300, seed: int = 42):
+def payment_scatter_sample(spark, feed_dir, size: int = 300, seed: int = 42, **filters):
     """A stable sample of the filtered late-payment table for a scatter chart."""
-    return reports.payment_scatter_sample(_filtered(spark, feed_dir), size, seed)
+    return reports.payment_scatter_sample(_filtered(spark, feed_dir, **filters), size, seed)
 
 
-def top_late_borrowers(spark, feed_dir, k: int = 20):
+def top_late_borrowers(spark, feed_dir, k: int = 20, **filters):
     """The borrowers of the filtered table with the highest mean payment day."""
-    return reports.top_late_borrowers(_filtered(spark, feed_dir), k)
+    return reports.top_late_borrowers(_filtered(spark, feed_dir, **filters), k)
 
 
 def portfolio_kpis(spark, feed_dir):
@@ -391,9 +391,9 @@ def loan_distribution(spark, feed_dir, **filters):
     return reports.loan_distribution(wh.mart("fact_loan_applications"), wh.mart("dim_borrowers"), **filters)
 
 
-def loan_amount_histogram(spark, feed_dir, nbins: int = 60, cap: int | None = 5000):
+def loan_amount_histogram(spark, feed_dir, nbins: int = 60, cap: int | None = 5000, **filters):
     """Loan amounts of the distribution rows in equal-width bins per outcome."""
-    return reports.loan_amount_histogram(loan_distribution(spark, feed_dir, cap=cap), nbins)
+    return reports.loan_amount_histogram(loan_distribution(spark, feed_dir, cap=cap, **filters), nbins)
 
 
 def equal_width_histogram(spark, feed_dir, column: str = "loan_amount", nbins: int = 60,
@@ -436,6 +436,26 @@ def late_payment_trend(spark, feed_dir):
     return reports.late_payment_trend(wh.feeds.installments, wh.base("previous_loans"))
 
 
+def income_band_exposure(spark, feed_dir, edges: tuple[int, ...] = reports.INCOME_EDGES):
+    """Borrowers and their bureau credit and overdue totals per fixed income band."""
+    wh = warehouse_for(spark, feed_dir)
+    return reports.income_band_exposure(wh.base("borrowers"), wh.base("bureau_records"), edges)
+
+
+def dashboard_filter_cube(spark, feed_dir, edges: tuple[int, ...] = reports.INCOME_EDGES):
+    """The dashboard's figures for every choice of its filters, stored as one table."""
+    wh = warehouse_for(spark, feed_dir)
+    cube = reports.dashboard_filter_cube(wh.mart("fact_loan_applications"), wh.mart("dim_borrowers"),
+                                         wh.base("installments"), wh.base("previous_loans"), edges)
+    wh.store.replace("dashboard_filter_cube", cube, step="dashboard_filter_cube")
+    return wh.store.read("dashboard_filter_cube")
+
+
+def delinquency_roll_rates(spark, feed_dir):
+    """Transitions between stages of lateness from one instalment to the next."""
+    return reports.delinquency_roll_rates(_feeds(spark, feed_dir).installments)
+
+
 # -------------------------------------------------------------------- quality
 def feed_quality_profile(spark, feed_dir):
     """Missing, NA-like, unparseable and distinct values of every raw feed column."""

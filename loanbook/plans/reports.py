@@ -8,16 +8,21 @@ open get fixed tie-breakers so results are reproducible.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanbook.functions.parsing import parse_int_truncated
 from loanbook.functions.rounding import exact_mean, rounded_mean, rounded_percent
 from loanbook.operators.histogram import equal_width_histogram
 from loanbook.operators.numbering import ntile_from_number, number_rows
 from loanbook.operators.sampling import choose_rows
+from loanbook.schemas import MONEY, MONEY_SUM
 
 ALL = "All"
 
+# Incomes at which the next income band starts.
+INCOME_EDGES = tuple(range(50_000, 500_001, 50_000))
+
 # Display labels of the four income quartiles (with an em dash).
 QUARTILE_LABELS = {
     1: "Q1 — Low Income",
@@ -286,6 +291,8 @@ def payment_behavior_filtered(
     keep = _filtered_borrowers(dim_borrowers, gender, education)
     if keep is not None:
         apps = apps.join(keep, "borrower_id", "left_semi")
+    # only the chosen borrowers' loans take part in the ranking and the means
+    previous_loans = previous_loans.join(apps, "borrower_id", "left_semi")
     candidates = _top_installments_per_borrower(installments, previous_loans, per_borrower).drop("lateness_rank")
     repeated = candidates.join(apps, "borrower_id")
     top_rows = repeated.withColumn(
@@ -522,13 +529,17 @@ def late_payment_trend(installment_feed: DataFrame, previous_loans: DataFrame) -
         F.col("SK_ID_PREV").alias("previous_loan_id"),
         F.date_trunc("month", utc_wall_clock).cast("date").alias("extract_month"),
         (paid - due).alias("days_after_due"),
-    ).join(previous_loans.select("previous_loan_id", "loan_type"), "previous_loan_id")
-    agg = rows.groupBy("extract_month", "loan_type").agg(
+    )
+    # one row per loan and month meets the loans, however many payments a loan has
+    per_loan = rows.groupBy("previous_loan_id", "extract_month").agg(
         F.count(F.lit(1)).alias("payments"),
         F.count(F.when(F.col("days_after_due") > 0, 1)).alias("late_payments"),
         F.sum("days_after_due").alias("_days"),
         F.count("days_after_due").alias("_timed"),
     )
+    agg = per_loan.join(previous_loans.select("previous_loan_id", "loan_type"), "previous_loan_id") \
+        .groupBy("extract_month", "loan_type") \
+        .agg(*[F.sum(c).alias(c) for c in ("payments", "late_payments", "_days", "_timed")])
     return agg.select(
         "extract_month", "loan_type", F.col("payments").cast("bigint"),
         F.col("late_payments").cast("bigint"),
@@ -537,6 +548,88 @@ def late_payment_trend(installment_feed: DataFrame, previous_loans: DataFrame) -
     ).orderBy("extract_month", "loan_type")
 
 
+def _income_band(edges: tuple[int, ...]) -> Column:
+    """1 below the first edge, one more from each edge on; NULL without income."""
+    return sum((F.col("income") >= edge).cast("int") for edge in edges) + 1
+
+
+def income_band_exposure(borrowers: DataFrame, bureau_records: DataFrame,
+                         edges: tuple[int, ...] = INCOME_EDGES) -> DataFrame:
+    """Per income band, empty ones included: its borrowers and their exact bureau
+    credit and overdue totals. Equal incomes share a band, unlike in quartiles.
+    Bureau records are summed per borrower before the join."""
+    per_borrower = bureau_records.groupBy("borrower_id").agg(
+        F.sum("credit_amount").alias("credit"), F.sum("overdue_amount").alias("overdue"))
+    found = borrowers.select("borrower_id", _income_band(edges).alias("income_band")) \
+        .join(per_borrower, "borrower_id", "left").groupBy("income_band").agg(
+            F.count(F.lit(1)).alias("borrowers"), F.sum("credit").alias("credit"), F.sum("overdue").alias("overdue"))
+    bands = borrowers.sparkSession.createDataFrame(
+        [(i + 1, low, high) for i, (low, high) in enumerate(zip((None, *edges), (*edges, None)))],
+        "income_band int, band_low bigint, band_high bigint")
+    return bands.join(found, "income_band", "left").select(
+        "income_band", F.col("band_low").cast(MONEY).alias("band_low"), F.col("band_high").cast(MONEY).alias("band_high"),
+        F.coalesce("borrowers", F.lit(0)).cast("bigint").alias("borrowers"),
+        F.coalesce("credit", F.lit(0)).cast(MONEY_SUM).alias("total_credit_amount"),
+        F.coalesce("overdue", F.lit(0)).cast(MONEY_SUM).alias("total_overdue_amount"),
+    ).orderBy("income_band")
+
+
+def dashboard_filter_cube(fact: DataFrame, dim_borrowers: DataFrame, installments: DataFrame,
+                          previous_loans: DataFrame, edges: tuple[int, ...] = INCOME_EDGES) -> DataFrame:
+    """The dashboard's figures for every choice of gender, education and income band;
+    NULL in a choice means no condition. An application without education counts
+    only where education is not chosen. Each application is paired with every
+    installment of its borrower.
+
+    Applications are summed per combination of values first, so the choices are
+    combined from a few hundred rows."""
+    paid = _payment_days_per_borrower(installments, previous_loans)
+    rows = fact.select("borrower_id", "target", "loan_amount", "education", _income_band(edges).alias("income_band")) \
+        .join(dim_borrowers.select("borrower_id", "gender"), "borrower_id", "left").join(paid, "borrower_id", "left")
+    choice = ["gender", "education", "income_band"]
+    cells = rows.groupBy(*choice).agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("target") == 1, 1)).alias("defaults"),
+        F.count("target").alias("targets"), F.sum("loan_amount").alias("loan"), F.count("loan_amount").alias("loans"),
+        F.sum("_rows").alias("installments"), F.sum("_days").alias("days"), F.sum("_n_days").alias("timed"))
+    sums = [F.sum(c).alias(c) for c in cells.columns if c not in choice]
+    free = [F.grouping(c).alias(f"any_{c}") for c in choice]
+    combined = cells.cube(*choice).agg(*sums, *free)
+    for c in choice:
+        combined = combined.where((F.col(f"any_{c}") == 1) | F.col(c).isNotNull())
+    return combined.select(
+        *choice, F.col("n").alias("total_applications"), F.col("defaults").alias("total_defaults"),
+        rounded_percent(F.col("defaults"), F.col("targets")).alias("default_rate_pct"),
+        rounded_mean(F.col("loan"), F.col("loans")).alias("avg_loan_amount"),
+        F.coalesce("installments", F.lit(0)).cast("bigint").alias("installment_rows"),
+        rounded_mean(F.col("days"), F.col("timed")).alias("avg_days_late"))
+
+
+def delinquency_roll_rates(installment_feed: DataFrame, period_days: int = 30) -> DataFrame:
+    """How loans move between stages of lateness from one instalment to the next.
+
+    An instalment is a loan's rows with the same number and due day, late by its last
+    payment day; rows without loan or readable due day are left out. Instalments follow
+    each other by due day, then number. Successors are found within periods of
+    ``period_days`` and then between the periods of a loan, so the instalments of one
+    loan never need to be in one task."""
+    instalments = installment_feed.select(
+        F.col("SK_ID_PREV").alias("loan"), F.col("NUM_INSTALMENT_NUMBER").alias("number"),
+        parse_int_truncated("DAYS_INSTALMENT").alias("due"), parse_int_truncated("DAYS_ENTRY_PAYMENT").alias("paid"),
+    ).where("loan is not null and due is not null").groupBy("loan", "due", "number").agg(F.max("paid").alias("paid"))
+    late = F.col("paid") - F.col("due")
+    stage = F.when(late.isNull(), "unpaid").when(late <= 0, "on time").when(late <= 30, "1-30") \
+        .when(late <= 60, "31-60").when(late <= 90, "61-90").otherwise("over 90")
+    staged = instalments.select("loan", F.floor(F.col("due") / period_days).alias("period"), "due", "number", stage.alias("stage"))
+    within = staged.select(F.col("stage").alias("from_stage"), F.lead("stage").over(
+        Window.partitionBy("loan", "period").orderBy("due", "number")).alias("to_stage"))
+    place = F.struct("due", "number")
+    between = staged.groupBy("loan", "period").agg(F.min_by("stage", place).alias("first"), F.max_by("stage", place).alias("last")) \
+        .select(F.col("last").alias("from_stage"), F.lead("first").over(Window.partitionBy("loan").orderBy("period")).alias("to_stage"))
+    counted = within.unionByName(between).where("to_stage is not null").groupBy("from_stage", "to_stage") \
+        .agg(F.count(F.lit(1)).alias("transitions"))
+    return counted.withColumn("share", F.col("transitions") / F.sum("transitions").over(Window.partitionBy("from_stage")))
+
+
 def credit_type_default_rates(fact: DataFrame, bureau_records: DataFrame) -> DataFrame:
     """Outcomes of applicants by the credit types they hold at the bureau: per
     credit type, the applications of borrowers holding at least one such credit,

@@ -7,11 +7,12 @@ junk values, an unknown borrower and an unknown loan."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from loanbook.plans import deliveries, reports, warehouse
 from loanbook.plans.loading import load_delivery
 from loanbook.session import new_run_folder
-from loanbook.sources.feeds import Feeds, conform
+from loanbook.sources.feeds import Feeds, conform, read_feed
 from loanbook.sources.store import TableStore
 
 APPLICATION = [
@@ -143,6 +144,66 @@ def test_reports(spark, loaded):
     ]
 
 
+def test_charts_follow_the_chosen_borrowers(loaded):
+    store, _ = loaded
+    fact, people = store.read("fact_loan_applications"), store.read("dim_borrowers")
+
+    def late(**chosen):
+        rows = reports.payment_behavior_filtered(store.read("installments"), store.read("previous_loans"), people, fact, **chosen)
+        return [(r.borrower_id, r.days_late) for r in rows.collect()]
+
+    assert late(gender="F", education="Higher", income_max=400000) == [(4, 2)]
+    assert late(income_min=100001, income_max=350000) == [(4, 2)]
+    assert late(gender="M", income_max=99999) == []
+    assert [r.application_id for r in reports.loan_distribution(fact, people, gender="M", income_min=70000).collect()] == [1]
+    assert [r.application_id for r in reports.loan_distribution(fact, people, education="Higher").collect()] == [3]
+
+
+def test_exposure_per_income_band(loaded):
+    store, _ = loaded
+    bands = reports.income_band_exposure(store.read("borrowers"), store.read("bureau_records")).collect()
+    assert len(bands) == 11 and bands[0].band_low is None and bands[10].band_high is None
+    assert {r.income_band: (r.borrowers, float(r.total_credit_amount), float(r.total_overdue_amount))
+            for r in bands if r.borrowers} == {1: (1, 0, 0), 2: (1, 0, 0), 3: (2, 4000.5, 200), 8: (1, 0, 0)}
+
+
+def test_filter_cube_has_every_choice(loaded):
+    store, _ = loaded
+    cube = reports.dashboard_filter_cube(*[store.read(t) for t in (
+        "fact_loan_applications", "dim_borrowers", "installments", "previous_loans")])
+    found = {(r.gender, r.education, r.income_band): tuple(r)[3:] for r in cube.collect()}
+    assert found[None, None, None] == (5, 2, 40.0, 122000.0, 5, -5.2)
+    assert found["M", None, None] == (2, 2, 100.0, 80000.0, 4, -7.0)
+    assert found["XNA", None, None] == (1, 0, 0.0, 0.0, 0, None)
+    assert found["F", "Higher", 8] == (1, 0, 0.0, 350000.0, 1, 2.0)
+
+
+def test_loans_move_between_stages_of_lateness(spark):
+    rows = [(1, 1, "-100", "-100.0"), (1, 2, "-70", "-60"), (1, 2, "-70", "-60"), (1, 2, "-70", "-65"), (1, 3, "-40", None),
+            (2, 1, "-10", "-12"), (2, 2, "-9", "90"), (2, 3, "soon", "1"), (None, 1, "-5", "-5")]
+    feed = conform(spark.createDataFrame(rows, "SK_ID_PREV long, NUM_INSTALMENT_NUMBER int, DAYS_INSTALMENT string, "
+                                               "DAYS_ENTRY_PAYMENT string"), "installment_payment_feed")
+    assert sorted(map(tuple, reports.delinquency_roll_rates(feed).collect())) == [
+        ("1-30", "unpaid", 1, 1.0), ("on time", "1-30", 1, 0.5), ("on time", "over 90", 1, 0.5)]
+
+
+def test_clustered_files_split_a_very_common_loan(spark):
+    payments = [("10", str(i), str(i), "-1") for i in range(1, 401)] + [("11", "5", "5", "-1")]
+    store = fresh_store(spark)
+    deliveries.full_load(spark, make_feeds(spark, installments=payments), store)
+    warehouse.cluster_tables_by_key(store, partitions=4)
+    per_file = store.read("installments").groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in per_file) == 401 and max(r["count"] for r in per_file) < 200
+
+
+def test_csv_ids_may_be_missing_or_decimals(spark, tmp_path):
+    (tmp_path / "feed.csv").write_text('CREDIT_TYPE,SK_ID_CURR,SK_ID_BUREAU\n"Car, ""new""\nor used",100002.0,1\n Card,NA,2\n'
+                                       'Card,,9007199254740993.0\n')
+    rows = read_feed(spark, f"file://{tmp_path}/feed.csv", "bureau_feed", "csv").collect()
+    assert {(r.SK_ID_BUREAU, r.SK_ID_CURR, r.CREDIT_TYPE) for r in rows} == {
+        (1, 100002, 'Car, "new"\nor used'), (2, None, " Card"), (9007199254740993, None, "Card")}
+
+
 def test_mart_tests_pass_then_fail_after_a_second_load(spark):
     store = fresh_store(spark)
     feeds = make_feeds(spark)
