@@ -135,7 +135,9 @@ def link_similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col:
         route, "id long, label string, copies long, vector array<double>, leaves array<long>").checkpoint()
     entries = routed.select("*", F.size("vector").alias("length"), F.explode("leaves").alias("leaf"))
     keys = ["label", "length", "leaf"]
-    compared = in_pair_blocks(entries, keys, "id", block_rows).groupBy(*keys, "low", "high").applyInPandas(
+    blocks = [*keys, "low", "high"]
+    # dealt out by block, or a leaf's blocks would stay in the task that counted the leaf
+    compared = in_pair_blocks(entries, keys, "id", block_rows).repartition(*blocks).groupBy(*blocks).applyInPandas(
         _compare(threshold), "id long, links long, root long").checkpoint()
     links = compared.groupBy("id").agg(F.sum("links").alias("links"))
     components = connected_components(compared.select(F.col("id").alias("a"), F.col("root").alias("b")))
