@@ -86,7 +86,8 @@ def _screen(threshold: Fraction) -> Callable[[dict], dict]:
             equal += signs @ signs.T
         both = group["n"][:, None] + group["n"][None, :]
         most = (both - (8 * width - equal) / 2) / 2
-        open_pairs = (bottom + top) * most >= top * both
+        own = group["size_range"] == group["range"]  # two others meet in their own range's list
+        open_pairs = ((bottom + top) * most >= top * both) & (own[:, None] | own[None, :])
         np.fill_diagonal(open_pairs, False)
         kept = open_pairs.any(axis=1)
         return {c: group[c][kept] for c in ("first", "range", "set")}
@@ -166,22 +167,22 @@ def group_similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     sets = with_text_columns(rows, "text", "set long, n long, early array<long>, bits binary", index).drop("text").checkpoint()
     entries = sets.where("n > 0").select("set", "n", F.posexplode("early").alias("place", "gram"))
 
-    def shared(lists: DataFrame, keys: list[str]) -> DataFrame:
-        """Lists that hold more than one set, with the first of them."""
-        return lists.groupBy(*keys).agg(F.min("set").alias("first"), F.max("set").alias("last")).where("first < last") \
-            .drop("last").checkpoint()
-
-    met = entries.join(shared(entries, ["gram"]).drop("first"), "gram")
-    # sizes of one range differ by less than a link allows, so linked sets are in one range or in neighbours
+    ends = [F.min("set").alias("first"), F.max("set").alias("last")]
+    met = entries.join(entries.groupBy("gram").agg(*ends).where("first < last").select("gram").checkpoint(), "gram")
+    # sizes of one range differ by less than a link allows, so linked sets are in one range or in neighbours;
+    # a list holds the sets of its range and of the next one, and is of use only if it has one of its own
     step = log(1 / float(share)) if share < 1 else 1.0
     size_range = F.floor(F.log("n") / step + 1e-9).cast("int")
     ranged = met.withColumn("range", F.explode(F.array(size_range, size_range - 1)))
     partner = F.greatest(F.floor(F.exp(F.col("range") * step) - 1e-6), F.col("n") * float(share))
     needed = (F.col("n") + partner) * float(share / (1 + share)) - 1e-6
-    useful = ranged.where(F.col("n") - F.col("place") >= needed).select("set", "gram", "range").checkpoint()
-    met_in = useful.join(shared(useful, ["gram", "range"]), ["gram", "range"]).select("first", "range", "set").distinct()
+    useful = ranged.where(F.col("n") - F.col("place") >= needed).select(
+        "set", "gram", "range", (size_range == F.col("range")).alias("own")).checkpoint()
+    places = ["gram", "range"]
+    shared = useful.groupBy(*places).agg(*ends, F.max("own").alias("own")).where("first < last and own").select(*places, "first")
+    met_in = useful.join(shared.checkpoint(), places).select("first", "range", "set").distinct()
     lists = ["first", "range"]
-    known = sets.where("n > 0").select("set", "n", "bits").dropDuplicates(["set"])
+    known = sets.where("n > 0").select("set", "n", "bits", size_range.alias("size_range")).dropDuplicates(["set"])
     blocks = [*lists, "low", "high"]
     pairs = map_groups(in_pair_blocks(met_in.checkpoint(), lists, "set", block_rows).join(known, "set"), blocks,
                        _screen(share), "first long, range int, set long").distinct().checkpoint()
