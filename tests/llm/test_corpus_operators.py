@@ -145,6 +145,29 @@ def test_toxicity_and_language_on_held_out_texts(spark):
         enumerate(["en", "de", "und", "und", "und"]))
 
 
+def test_a_small_language_beside_a_very_large_one(spark):
+    draw = np.random.default_rng(5)
+    large = ["".join(map(chr, draw.integers(0x4E00, 0x9000, 13_000))) for _ in range(40)] * 2  # random characters
+    taught = spark.createDataFrame([(t, "zh") for t in large] + [("the quick brown fox", "en"), ("der schnelle Fuchs", "de")], "text string, lang string")
+    asked = _docs(spark, ["quick fox", "schneller Fuchs", large[0][:50]])
+    assert [r["lang_pred"] for r in identify_languages(asked, train_languages(taught)).orderBy("doc_id").collect()] == ["en", "de", "zh"]
+
+
+def test_languages_in_any_number_of_blocks(spark):
+    say = {"en": "the quick brown fox with that thing", "de": "der schnelle braune Fuchs und das Ding", "fr": "le renard brun et cette chose"}
+    taught = spark.createDataFrame([(t, k) for k, t in say.items()], "text string, lang string")
+    asked = _docs(spark, [*say.values(), "that brown thing", "das braune", "une chose", None, "12", "q", "жук"])
+    found = []
+    for cells, blocks in ((4_000_000, 1), (150, 2), (10, 11)):
+        model = train_languages(taught, block_cells=cells)
+        assert len(model["blocks"]) >= blocks
+        found.append(identify_languages(asked, model).orderBy("doc_id").collect())
+    assert [r["lang_pred"] for r in found[0]][:8] == ["en", "de", "fr", "en", "de", "fr", "und", "und"]
+    for other in found[1:]:
+        assert [(r["lang_pred"], r["rejected"]) for r in other] == [(r["lang_pred"], r["rejected"]) for r in found[0]]
+        assert np.allclose([r["score"] for r in other], [r["score"] for r in found[0]], atol=1e-4)
+
+
 def test_main_text_without_menus_and_comments(spark):
     body = "".join(f"<p>Sentence {i}, of the   <b>art</b>icle &amp; more.</p>" for i in range(6))
     page = ("<html><head><title>t</title><script>var a='</p>'</script></head><body><nav><a href=x>Menu</a></nav>"
