@@ -1,9 +1,9 @@
 """Toxicity scores from the nearest labelled examples.
 
-Labelled texts become TF-IDF vectors over the words that tell the labels apart, in an
-inverted index whose blocks of examples know their highest weight per word. A text
-visits blocks from the highest possible similarity down and stops when no further block
-can hold one of its nearest examples, so the neighbours are exact.
+Labelled texts become TF-IDF vectors over the words that tell the labels apart, each
+weighted by how surely it does, so that a few examples are enough to learn from. An
+inverted index compares a text with every example that shares such a word, so the
+neighbours are exact.
 """
 
 from __future__ import annotations
@@ -18,27 +18,28 @@ from pyspark.sql import functions as F
 from loanbook.llm.columns import Reader, with_text_columns
 from loanbook.llm.words import ALPHANUMERIC, read_words
 
-_BLOCK = 64
-
 
 def _term_counts(text_col: str, terms: np.ndarray | None) -> Callable[[], Reader]:
-    """Each text's distinct words, or those among ``terms``, with how often they occur."""
+    """Each text's distinct words, or those among the sorted ``terms``, with how often they occur."""
 
     def read(rows: pa.RecordBatch) -> list:
         words = read_words(rows.column(text_col), ALPHANUMERIC)
         found = []
         for i in range(rows.num_rows):
             own = words.of(i)
-            found.append(np.unique(own if terms is None else own[np.isin(own, terms)], return_counts=True))
+            if terms is not None:
+                own = own[np.searchsorted(terms, own, "right") > np.searchsorted(terms, own)]
+            found.append(np.unique(own, return_counts=True))
         return [pa.array([w.view(np.int64) for w, _ in found], pa.list_(pa.int64())),
                 pa.array([n for _, n in found], pa.list_(pa.int64()))]
 
     return lambda: read
 
 
-def _telling_terms(examples: DataFrame, min_lift: float, min_evidence: float, max_terms: int) -> DataFrame:
-    """Words whose share of toxic texts differs from the overall one: by a factor of at
-    least ``min_lift`` and with a likelihood ratio (G) of at least ``min_evidence``."""
+def _telling_terms(examples: DataFrame, min_lift: float) -> DataFrame:
+    """Words whose share of toxic texts differs from the overall one by a factor of at least
+    ``min_lift``, with their evidence, a likelihood ratio (G). It must be more than a word
+    has that occurs in a single text, since that word may be there by chance."""
     totals = examples.agg(F.count("*"), F.sum("toxic")).first()
     rate = min(max((totals[1] or 0) / max(totals[0], 1), 1e-6), 1 - 1e-6)
     per_term = with_text_columns(examples, "text", "terms array<long>, times array<long>", _term_counts("text", None)) \
@@ -49,14 +50,14 @@ def _telling_terms(examples: DataFrame, min_lift: float, min_evidence: float, ma
     def part(n: Column, share: float) -> Column:
         return F.when(n > 0, n * F.log(n / (F.col("texts") * share))).otherwise(0.0)
 
+    single = -2 * np.log(min(rate, 1 - rate)) * (1 + 1e-9)
     lift = (bad + rate) / (F.col("texts") + 1) / rate
     return per_term.withColumn("evidence", 2 * (part(bad, rate) + part(good, 1 - rate))) \
-        .where((F.col("evidence") >= min_evidence) & (F.greatest(lift, 1 / lift) >= min_lift)) \
-        .orderBy(F.desc("evidence"), "term").limit(max_terms).select("term", "texts")
+        .where((F.col("evidence") > single) & (F.greatest(lift, 1 / lift) >= min_lift)).select("term", "texts", "evidence")
 
 
 def fit_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-                 max_terms: int = 4_096, min_lift: float = 2.0, min_evidence: float = 30.0) -> dict:
+                 min_lift: float = 2.0) -> dict:
     """An index of labelled examples, as plain values for :func:`score_toxicity`.
 
     ``labelled`` is a bounded sample (see :func:`sample_labels`) with labels 0 and 1;
@@ -65,15 +66,17 @@ def fit_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "t
     examples = labelled.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull()).select(
         F.col(id_col).cast("string").alias("example"), F.col(text_col).alias("text"),
         F.col(label_col).cast("long").alias("toxic")).checkpoint()
-    terms = _telling_terms(examples, min_lift, min_evidence, max_terms).toPandas().sort_values("term")
-    hashes = np.sort(terms["term"].to_numpy(np.int64).view(np.uint64))
+    terms = _telling_terms(examples, min_lift).toPandas()
+    hashes = terms["term"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(hashes)
+    hashes = hashes[order]
     rows = with_text_columns(examples, "text", "terms array<long>, times array<long>", _term_counts("text", hashes)) \
         .select("example", "toxic", "terms", "times").orderBy("example").toArrow().to_pylist()
-    texts = dict(zip(terms["term"].to_numpy(np.int64).view(np.uint64).tolist(), terms["texts"]))
+    idf = np.log((1 + len(rows)) / (1 + terms["texts"].to_numpy(float))) + 1
     empty = [r["toxic"] for r in rows if not r["terms"]]
     full = [r for r in rows if r["terms"]]
     return {
-        "terms": hashes, "idf": np.array([np.log((1 + len(rows)) / (1 + texts[t])) + 1 for t in hashes.tolist()]),
+        "terms": hashes, "weights": (idf * terms["evidence"].to_numpy(float))[order],
         "examples": [r["example"] for r in full], "toxic": np.array([r["toxic"] for r in full], float),
         "vectors": [(np.array(r["terms"], np.int64).view(np.uint64), np.array(r["times"], float)) for r in full],
         "prior": (sum(empty) + 0.5) / (len(empty) + 2)}
@@ -86,47 +89,33 @@ def sample_labels(labels: DataFrame, id_col: str = "doc_id", label_col: str = "t
 
 
 class ExampleIndex:
-    """Exact nearest examples by TF-IDF cosine."""
+    """Exact nearest examples by the cosine of TF-IDF times evidence."""
 
     def __init__(self, model: dict):
-        self.terms, self.idf, self.toxic = model["terms"], model["idf"], model["toxic"]
+        self.terms, self.term_weights, self.toxic = model["terms"], model["weights"], model["toxic"]
         vectors = [self.vector(*v) for v in model["vectors"]]
-        # alike examples stand together, so that the bounds of blocks are tight
-        self.order = np.array(sorted(range(len(vectors)), key=lambda i: (vectors[i][0][np.argmax(vectors[i][1])], i)), np.int64)
-        blocks = -(-len(vectors) // _BLOCK)
-        self.bounds = np.zeros((len(self.terms), blocks))
-        postings: list[list[tuple[int, float]]] = [[] for _ in self.terms]
-        for place, i in enumerate(self.order):
-            for term, weight in zip(*vectors[i]):
-                postings[term].append((place, weight))
-                self.bounds[term, place // _BLOCK] = max(self.bounds[term, place // _BLOCK], weight)
-        self.places = [np.array([p for p, _ in own], np.int64) for own in postings]
-        self.weights = [np.array([w for _, w in own]) for own in postings]
-        self.starts = [np.searchsorted(p, np.arange(blocks + 1) * _BLOCK) for p in self.places]
+        terms = np.concatenate([np.empty(0, np.int64), *(at for at, _ in vectors)])
+        order = np.argsort(terms, kind="stable")
+        self.starts = np.searchsorted(terms[order], np.arange(len(self.terms) + 1))
+        self.examples = np.repeat(np.arange(len(vectors)), np.array([len(at) for at, _ in vectors], np.int64))[order]
+        self.weights = np.concatenate([np.empty(0), *(weights for _, weights in vectors)])[order]
 
     def vector(self, terms: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         at = np.searchsorted(self.terms, terms)
-        weights = (1 + np.log(times)) * self.idf[at]
+        weights = (1 + np.log(times)) * self.term_weights[at]
         return at, weights / np.sqrt((weights ** 2).sum())
 
     def nearest(self, terms: np.ndarray, times: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` most similar examples and their cosines, the earlier one on a tie."""
         at, weights = self.vector(terms, times)
-        bounds = weights @ self.bounds[at]
-        places, cosines = np.empty(0, np.int64), np.empty(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or (len(cosines) >= k and cosines[k - 1] >= bounds[block]):
-                break
-            found = np.zeros(_BLOCK)
-            for term, weight in zip(at, weights):
-                own = slice(*self.starts[term][block:block + 2])
-                found[self.places[term][own] - block * _BLOCK] += weight * self.weights[term][own]
-            hits = np.flatnonzero(found)
-            places = np.concatenate([places, hits + block * _BLOCK])
-            cosines = np.concatenate([cosines, found[hits]])
-            best = np.lexsort((places, -cosines))[:k]
-            places, cosines = places[best], cosines[best]
-        return self.order[places], cosines
+        sizes = self.starts[at + 1] - self.starts[at]
+        entries = np.repeat(self.starts[at + 1] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+        cosines = np.bincount(self.examples[entries], self.weights[entries] * np.repeat(weights, sizes))
+        near = np.flatnonzero(cosines)
+        if len(near) > k:
+            near = near[cosines[near] >= np.partition(cosines[near], -k)[-k]]
+        near = near[np.argsort(-cosines[near], kind="stable")[:k]]
+        return near, cosines[near]
 
 
 def score_toxicity(docs: DataFrame, model: dict, text_col: str = "text", k: int = 15) -> DataFrame:

@@ -145,6 +145,16 @@ def test_toxicity_and_language_on_held_out_texts(spark):
         enumerate(["en", "de", "und", "und", "und"]))
 
 
+def test_toxicity_from_few_examples(spark):
+    insults = ["nastyword", "meanword", "rudeword"]  # made up, each in three of 70 texts
+    texts = [" ".join(_words(i, 12)) + (f" {insults[i % 3]}" if i < 9 else "") for i in range(70)]
+    model = fit_toxicity(_docs(spark, texts).withColumn("toxic", (F.col("doc_id") < 9).cast("int")))
+    asked = _docs(spark, [*(" ".join(_words(i + 500, 12)) + f" {word}" for i, word in enumerate([*insults, "kindword"])), None])
+    assert [r["score"] >= 0.5 for r in score_toxicity(asked, model).orderBy("doc_id").collect()] == [True] * 3 + [False] * 2
+    harmless = fit_toxicity(_docs(spark, texts).withColumn("toxic", F.lit(0)))
+    assert len({r["score"] for r in score_toxicity(asked, harmless).collect()}) == 1
+
+
 def test_a_small_language_beside_a_very_large_one(spark):
     draw = np.random.default_rng(5)
     large = ["".join(map(chr, draw.integers(0x4E00, 0x9000, 13_000))) for _ in range(40)] * 2  # random characters
