@@ -38,9 +38,16 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies, and one of the
+    rows that repeat an id with the same text."""
     others = group_similar_texts(docs).where("component_id != doc_id").select("doc_id").checkpoint()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    row = ["doc_id", "__text"]
+    kept = docs.join(others, "doc_id", "left_anti").withColumn(
+        "__text", F.coalesce(F.sha2(F.col("text").cast("binary"), 256), F.lit("")))
+    # few rows are repeated, so only their texts are moved
+    repeated = kept.where("doc_id is not null").groupBy(row).count().where("count > 1").select(row).checkpoint()
+    return kept.join(repeated, row, "left_anti").unionByName(
+        kept.join(repeated, row, "left_semi").dropDuplicates(row)).select(docs.columns)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

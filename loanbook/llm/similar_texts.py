@@ -144,7 +144,8 @@ def group_similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     in lower case); a shorter text is one run. Two documents link when the Jaccard
     similarity of their sets is at least ``threshold`` (0 to 1, taken as written in
     decimal). Null texts and texts without words have empty sets and link with nothing.
-    Rows without id are left out; of rows repeated with one id, one is returned."""
+    Rows without id are left out; of rows repeated with one id, one is returned, that with
+    the smallest ``component_id``."""
     share = Fraction(str(threshold))
     rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     counts = docs.sparkSession.sparkContext.broadcast(_bucket_counts(rows, shingle))
@@ -210,5 +211,6 @@ def group_similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     named = sets.select("id", "n", "set").join(components.withColumnRenamed("id", "set"), "set", "left").select(
         "id", "n", F.coalesce("component", "set").alias("group")).checkpoint()
     smallest = named.where("group is not null").groupBy("group").agg(F.min("id").alias("component_id")).checkpoint()
-    return named.join(smallest, "group", "left").select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
+    found = named.join(smallest, "group", "left").select("id", F.coalesce("component_id", "id").alias("component_id"), "n")
+    return found.groupBy("id").agg(F.min(F.struct("component_id", "n")).alias("row")).select(
+        F.col("id").alias(id_col), F.col("row.n").alias("n_shingles"), F.col("row.component_id").alias("component_id"))

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_similar
 from loanbook.llm import bpe
 from loanbook.llm.decontamination import remove_benchmark_passages
 from loanbook.llm.html_text import extract_main_text, fit_main_text
@@ -73,6 +74,15 @@ def test_similar_texts_equal_brute_force(spark, shingle, threshold):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {i: (len(sets[i]), smallest[i]) for i in sets}
 
 
+def test_repeated_rows_are_one_document(spark):
+    texts = [" ".join(_words(i)) for i in range(3)]
+    rows = [(0, texts[0]), (0, texts[0]), (1, texts[1]), (2, texts[0]), (3, None), (3, None), (None, texts[2])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(tuple(r) for r in group_similar_texts(docs).collect()) == [(0, 56, 0), (1, 56, 1), (2, 56, 0), (3, 0, 3)]
+    kept = keep_one_of_similar(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[2], rows[4], rows[6]], key=str)
+
+
 def test_similar_vectors_equal_brute_force(spark):
     draw = np.random.default_rng(3)
     centres = draw.normal(size=(20, 16))
