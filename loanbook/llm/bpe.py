@@ -165,7 +165,7 @@ class TextEncoder:
         for name, i in (vocabulary["tokens"] | self.special).items():
             self.names[i] = name
         self.remembered_words = remembered_words
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
 
     def _split(self, text: str) -> list[str]:
         """The words of a text; a special token is a word of its own."""
@@ -184,11 +184,12 @@ class TextEncoder:
         known = self.known
         if len(known) > self.remembered_words:
             known.clear()
-        fresh = list({word for words in split for word in words if word not in known})
+        fresh = list(set().union(*split).difference(known))
         ordinary = [word for word in fresh if word not in self.special]
-        known.update(zip(ordinary, self.words.encode([w.encode() for w in ordinary])))
-        known.update({word: [self.special[word]] for word in fresh if word in self.special})
-        return [np.array([t for word in words for t in known[word]], "<u4") for words in split]
+        found = self.words.encode([w.encode() for w in ordinary])
+        known.update((word, np.array(tokens, "<u4").tobytes()) for word, tokens in zip(ordinary, found))
+        known.update((word, np.array([self.special[word]], "<u4").tobytes()) for word in fresh if word in self.special)
+        return [np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4") for words in split]
 
     def decode(self, tokens: np.ndarray) -> str:
         return " ".join(self.names[tokens].tolist())

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from loanbook.llm.bpe import encode_texts
 from loanbook.llm.decontamination import remove_benchmark_passages
 from loanbook.llm.html_text import extract_main_text, fit_main_text
+from loanbook.llm.infilling import rearrange_texts, restore_texts
 from loanbook.llm.language_id import identify_languages, train_languages
 from loanbook.llm.line_dedup import drop_repeated_lines
+from loanbook.llm.packing import pack_documents
 from loanbook.llm.pseudonyms import replace_personal_data
 from loanbook.llm.similar_texts import group_similar_texts
 from loanbook.llm.similar_vectors import link_similar_vectors
@@ -115,3 +117,17 @@ def vector_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def text_similarity_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its group when texts with 0.9 of their 3-word runs in common are linked."""
     return group_similar_texts(_table(spark, folder, "documents"), shingle=3, threshold=0.9)
+
+
+def infilling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how it is rearranged for infilling, and digests of the result and of the
+    document restored from it."""
+    restored = restore_texts(rearrange_texts(_table(spark, folder, "documents").select("doc_id", "text")))
+    return restored.select("doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256")
+
+
+def packed_sequences(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Per piece of a document: its place in the sequences of 2048 tokens that hold the corpus.
+    ``vocabulary`` as for ``word_tokens``."""
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack_documents(_table(spark, folder, "documents"), path)
