@@ -254,18 +254,30 @@ def train_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     return model
 
 
-def _judge(models: Broadcast | None, languages: list[str], sharpness: float, limit: float, text_col: str) -> Callable[[], Reader]:
+def _plain(models: LanguageModels) -> dict:
+    """The models as containers and arrays, which need no package where they arrive."""
+    return vars(models) | {"block": vars(models.block)}
+
+
+def _rebuilt(values: dict) -> LanguageModels:
+    models = LanguageModels.__new__(LanguageModels)
+    vars(models).update(values | {"block": Block(**values["block"])})
+    return models
+
+
+def _judge(shared: Broadcast | None, languages: list[str], sharpness: float, limit: float, text_col: str) -> Callable[[], Reader]:
     """Adds the cross-entropies of one block, and judges by those of all blocks so far."""
 
     def start() -> Reader:
         reader, names = GramReader(), np.array([*languages, "und"], object)
+        models = _rebuilt(shared.value) if shared else None
 
         def read(rows: pa.RecordBatch) -> list:
             keys, starts, letters = reader.read(rows.column(text_col).to_pylist())
             best, score, rejected = np.full(len(letters), -1), np.zeros(len(letters)), np.ones(len(letters), bool)
             nats = np.array(rows.column("__nats").to_pylist(), float).reshape(len(letters), len(languages))
             if models:
-                nats[:, np.searchsorted(languages, models.value.languages)] += models.value.cross_entropy(keys, starts)
+                nats[:, np.searchsorted(languages, models.languages)] += models.cross_entropy(keys, starts)
                 best = np.where(letters > 0, nats.argmin(axis=1), -1)
                 gap = nats.min(axis=1, keepdims=True) - nats
                 score = np.where(letters > 0, 1 / np.exp(sharpness * gap).sum(axis=1), 0)
@@ -289,7 +301,7 @@ def identify_languages(docs: DataFrame, model: dict, text_col: str = "text") ->
     added = ["lang_pred", "score", "rejected"]
     columns = [c for c in docs.columns if c not in added]
     found = docs.select(*columns, F.array_repeat(F.lit(0.0), len(model["languages"])).alias("__nats"))
-    blocks = (docs.sparkSession.sparkContext.broadcast(models) for models in _block_models(model))
+    blocks = (docs.sparkSession.sparkContext.broadcast(_plain(models)) for models in _block_models(model))
     for i, models in enumerate(blocks if model["blocks"] else [None]):
         found = found.checkpoint() if i else found
         found = with_text_columns(found, text_col, "lang_pred string, score double, rejected boolean, __nats array<double>",

@@ -12,7 +12,7 @@ the work grows with the length of a conversation and no task holds its texts.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain, groupby
 from operator import itemgetter
@@ -36,7 +36,6 @@ _BLANK, _DUPLICATE, _CUT_OFF = 1, 2, 3
 # it is truncated, or x when it must go.
 
 
-@lru_cache(maxsize=None)
 def _edits(turn: str, wanted: str) -> tuple[tuple[str, int, int, int], ...]:
     """What can be done with a turn where ``wanted`` should stand: letter, cost, turns and
     wanted letters used. Letters come in ASCII order."""
@@ -51,6 +50,9 @@ def _edits(turn: str, wanted: str) -> tuple[tuple[str, int, int, int], ...]:
     return tuple(edits)
 
 
+_EDITS = {(turn, wanted): _edits(turn, wanted) for turn in ("", *"suaoSUAOx") for wanted in ("", *"sua")}
+
+
 def _align(turns: str, target: str, limit: int, last: bool) -> tuple[int, str] | None:
     """The cheapest edits from ``turns`` to ``target`` that cost up to ``limit``, the first in
     ASCII order of equal ones. Turns are inserted before others; at the end only if ``last``."""
@@ -61,13 +63,13 @@ def _align(turns: str, target: str, limit: int, last: bool) -> tuple[int, str] |
     cost[n][m] = 0
     for i in range(n if last else n - 1, -1, -1):
         for j in range(min(m, i + high), max(0, i + low) - 1, -1):
-            for _, price, di, dj in _edits(turns[i:i + 1], target[j:j + 1]):
+            for _, price, di, dj in _EDITS[turns[i:i + 1], target[j:j + 1]]:
                 cost[i][j] = min(cost[i][j], price + cost[i + di][j + dj])
     if cost[0][0] > limit:
         return None
     i, j, audit = 0, 0, ""
     while (i, j) != (n, m):
-        letter, _, di, dj = next(e for e in _edits(turns[i:i + 1], target[j:j + 1])
+        letter, _, di, dj = next(e for e in _EDITS[turns[i:i + 1], target[j:j + 1]]
                                  if e[1] + cost[i + e[2]][j + e[3]] == cost[i][j])
         i, j, audit = i + di, j + dj, audit + letter
     return cost[0][0], audit
@@ -85,7 +87,6 @@ def _targets(phase: int, turns: int, last: bool) -> list[tuple[str, int]]:
     return sorted((e for e in ends if not last or e[1] in (_START, _NEXT)), key=lambda e: abs(len(e[0]) - turns))
 
 
-@lru_cache(maxsize=100_000)
 def align_segment(turns: str, phase: int, last: bool) -> dict[int, tuple[int, str]]:
     """The cheapest audit of some turns, from ``phase`` to each phase that can follow."""
     best: dict[int, tuple[int, str]] = {}
@@ -102,15 +103,17 @@ def align_segment(turns: str, phase: int, last: bool) -> dict[int, tuple[int, st
 
 
 class Auditor:
-    """Audits one conversation from the letters of its turns, a segment at a time."""
+    """Audits one conversation from the letters of its turns, a segment at a time. ``align`` is
+    ``align_segment``, possibly with a memory."""
 
-    def __init__(self, segment_turns: int):
-        self.segment_turns, self.turns, self.best = segment_turns, "", {_START: (0, "")}
+    def __init__(self, segment_turns: int, align: Callable[[str, int, bool], dict]):
+        self.segment_turns, self.align = segment_turns, align
+        self.turns, self.best = "", {_START: (0, "")}
 
     def _advance(self, last: bool) -> None:
         joined: dict[int, tuple[int, str]] = {}
         for phase, (cost, audit) in self.best.items():
-            for end, (more, edits) in align_segment(self.turns, phase, last).items():
+            for end, (more, edits) in self.align(self.turns, phase, last).items():
                 joined[end] = min(joined.get(end, (_FAR, "")), (cost + more, audit + edits))
         self.best, self.turns = joined, ""
 
@@ -143,10 +146,10 @@ def _batches(rows: Iterator[tuple], schema: pa.Schema, letters: int = 1 << 20) -
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*held), schema.types)], schema=schema)
 
 
-def _audit(turns: Iterator[tuple], segment_turns: int) -> tuple:
+def _audit(turns: Iterator[tuple], segment_turns: int, align: Callable[[str, int, bool], dict] = align_segment) -> tuple:
     """The audit row of one conversation from (turn number, initial of the role, fault) in order."""
     lowest = latest = before = None
-    numbers, illegal, faults, auditor = 0, 0, [0] * 4, Auditor(segment_turns)
+    numbers, illegal, faults, auditor = 0, 0, [0] * 4, Auditor(segment_turns, align)
     for number, initial, fault in turns:
         if number is not None and number != latest:
             lowest, latest, numbers = number if lowest is None else lowest, number, numbers + 1
@@ -194,7 +197,8 @@ def audit_conversations(turns: DataFrame, conv_col: str = "conv_id", turn_col: s
             return
         schema = pa.schema([("conv", first.schema[0].type), *((c, pa.int64()) for c in counts), ("audit", pa.string())])
         groups = groupby(_rows(chain([first], batches)), key=itemgetter(0))
-        yield from _batches(((conv, *_audit((row[1:] for row in rows), segment_turns)) for conv, rows in groups), schema)
+        align = lru_cache(maxsize=100_000)(align_segment)  # most conversations look like others
+        yield from _batches(((conv, *_audit((row[1:] for row in rows), segment_turns, align)) for conv, rows in groups), schema)
 
     found = ordered.mapInArrow(run, f"conv {conv_type}, " + ", ".join(f"{c} long" for c in counts) + ", audit string")
     return found.withColumnRenamed("conv", conv_col)

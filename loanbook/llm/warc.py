@@ -18,8 +18,12 @@ from pyspark.sql import functions as F
 
 VERSION = "WARC/1.1\r\n"
 _END = "\r\n\r\n"
-#: Cuts a chunk inside any text that a reader would take for the start of a record.
-_FALSE_START = r"(?<=(?:^|\r\n\r\n)WARC)(?=/1\.1\r\n)"
+#: What readers cut at. It begins with its only line feed but the last, so a reader that has
+#: followed it in vain has not passed the beginning of another one.
+_START = "\n" + VERSION
+#: Cuts a chunk inside any text that would be taken for the start of a record, also where the
+#: line end comes from the blank lines after the chunk.
+_FALSE_START = r"(?<=WARC)(?=/1\.1(?:\r\n|\z))"
 
 
 def base32_sha1(payload: Column) -> Column:
@@ -34,7 +38,7 @@ def _chunks(payload: Column, size: int) -> Column:
     cut = F.transform(F.sequence(F.lit(0), count - 1), lambda i: F.substr(payload, i * size + 1, F.lit(size)))
     split = F.flatten(F.transform(cut, lambda part: F.split(part, _FALSE_START, -1)))
     short = F.length(payload) <= size
-    return F.when(payload.contains(VERSION), split).when(short, F.array(payload)).otherwise(cut)
+    return F.when(payload.contains("WARC/1.1"), split).when(short, F.array(payload)).otherwise(cut)
 
 
 def _header(name: str, value: Column) -> Column:
@@ -85,16 +89,15 @@ def read_chunks(spark: SparkSession, folder: str) -> DataFrame:
     refers_to, chunk (0 for the first), segmented, digest and payload_bytes as declared, data."""
     first = F.startswith("value", F.lit(VERSION))  # the others lost theirs to the separator
     value = F.when(first, F.substr("value", F.lit(len(VERSION) + 1))).otherwise(F.col("value"))
-    raw = spark.read.option("lineSep", _END + VERSION).text(folder).select(value.alias("value"))
+    raw = spark.read.option("lineSep", _START).text(folder).select(value.alias("value"))
     at = F.instr("value", _END)
     parts = raw.select(F.substr("value", F.lit(1), at + 1).alias("head"), F.substr("value", at + 4).alias("body"))
+    parts = parts.withColumn("block_bytes", F.regexp_extract("head", r"\nContent-Length: (\d+)", 1).cast("int"))
 
     def header(name: str, pattern: str = r"([^\r\n]*)") -> Column:
         found = F.regexp_extract("head", rf"(?:^|\n){name}: {pattern}", 1)
         return F.when(found != "", found)
 
-    length = header("Content-Length").cast("long")
-    whole = F.octet_length("body") == length
     owner = F.coalesce(header("WARC-Segment-Origin-ID", "<urn:page:([^:>]*)"), header("WARC-Record-ID", "<urn:page:([^:>]*)"))
     return parts.select(
         owner.cast("long").alias("page"), header("WARC-Target-URI").alias("url"), header("WARC-Type").alias("record_type"),
@@ -103,8 +106,8 @@ def read_chunks(spark: SparkSession, folder: str) -> DataFrame:
         header("WARC-Segment-Number").isNotNull().alias("segmented"),
         header("WARC-Payload-Digest", "sha1:([A-Z2-7]*)").alias("digest"),
         header("Payload-Length").cast("long").alias("payload_bytes"),
-        # the last record of a file still has the blank lines that end it
-        F.when(whole, F.col("body")).otherwise(F.expr("substring(body, 1, length(body) - 4)")).alias("data"))
+        # what follows the block is the blank lines that end it, less what the reader cut at
+        F.expr("substring(body, 1, length(body) - octet_length(body) + block_bytes)").alias("data"))
 
 
 def _digest_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,8 +3,13 @@ All texts, numbers and addresses are made up for the tests."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
+import subprocess
+import sys
+from base64 import b32encode
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -116,6 +121,23 @@ def test_archives_return_every_payload(spark, tmp_path):
     assert len({rows[i]["digest"] for i in range(7)}) == 5
 
 
+@pytest.mark.parametrize("chunk", [1, 3, 9, 1 << 20])
+def test_archives_return_payloads_made_of_their_own_syntax(spark, tmp_path, chunk):
+    rng = np.random.default_rng(chunk)
+    parts = ["\r\n", "\r", "\n", "\r\n\r\n", "WARC", "/1.1", "WARC/1.1", VERSION, "Content-Length: 3\r\n", "é", "x"]
+    html = ["".join(rng.choice(parts, rng.integers(0, 9))) for _ in range(300)]
+    # around the 64 KiB that readers take at a time
+    html += ["y" * (65_536 - k) + "\r\n" * (k % 4) + "WARC/1.1" * (k % 3) for k in range(0, 600, 25)] if chunk > 9 else []
+    pages = spark.createDataFrame([(i, f"http://u/{i} WARC/1.1", h) for i, h in enumerate(html)], "page_id long, url string, html string")
+    write_archives(pages.repartition(2), f"{tmp_path}/w", chunk_chars=chunk)
+    rows = {r["page"]: r for r in read_records(spark, f"{tmp_path}/w").collect()}
+    digests = [b32encode(hashlib.sha1(h.encode()).digest()).decode() for h in html]
+    first = {d: i for i, d in reversed(list(enumerate(digests)))}
+    assert {i: (r["payload_bytes"], r["digest"], r["record_type"], r["refers_to"]) for i, r in rows.items()} == {
+        i: (len(h.encode()), d, "response" if first[d] == i else "revisit", None if first[d] == i else first[d])
+        for i, (h, d) in enumerate(zip(html, digests))}
+
+
 def test_tokens_equal_the_library(spark):
     from tokenizers import Tokenizer
 
@@ -205,3 +227,45 @@ def test_empty_tables(spark):
     assert identify_languages(none, train_languages(none.withColumn("lang", F.lit("en")))).count() == 0
     vectors = spark.createDataFrame([], "vec_id long, embedding array<double>, label int")
     assert link_similar_vectors(vectors).count() == 0
+
+
+#: Runs where the workers cannot import the library: only this process knows its folder.
+_ELSEWHERE = """
+import sys
+sys.path.insert(0, sys.argv[1])
+from pyspark.sql import SparkSession, functions as F
+from loanbook.llm import *
+from loanbook.llm import (decontamination, html_text, infilling, language_id, line_dedup, packing, pseudonyms, similar_texts,
+                          similar_vectors, toxicity, turn_repair, warc)
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config("spark.sql.shuffle.partitions", "2") \\
+    .config("spark.checkpoint.dir", sys.argv[2]).getOrCreate()
+spark.sparkContext.setCheckpointDir(sys.argv[2])
+def imports(batches):
+    try:
+        import loanbook
+        yield from batches
+    except ModuleNotFoundError:
+        pass
+docs = spark.createDataFrame([(i, f"some words of text {i}, you fool", "en", i % 2) for i in range(8)], "doc_id long, text string, lang string, toxic int")
+assert docs.mapInPandas(imports, docs.schema).count() == 0
+pages = docs.select(F.col("doc_id").alias("page_id"), F.lit("u").alias("url"), F.concat(F.lit("<article><p>"), "text").alias("html"))
+vectors = docs.select(F.col("doc_id").alias("vec_id"), F.array(F.lit(1.0), F.col("doc_id").cast("double")).alias("embedding"), F.lit(1).alias("label"))
+warc.write_archives(pages, sys.argv[2] + "/archives")
+turns = docs.select(F.lit(1).alias("conv_id"), F.col("doc_id").alias("turn"), F.lit("user").alias("role"), "text")
+for result in (
+        html_text.extract_main_text(pages, html_text.fit_main_text(pages)), similar_vectors.link_similar_vectors(vectors),
+        toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs)), similar_texts.group_similar_texts(docs), warc.read_records(spark, sys.argv[2] + "/archives"),
+        decontamination.remove_benchmark_passages(docs, docs.select(F.col("doc_id").alias("item_id"), "text")), line_dedup.drop_repeated_lines(docs),
+        pseudonyms.replace_personal_data(docs, "key"), language_id.identify_languages(docs, language_id.train_languages(docs)),
+        infilling.restore_texts(infilling.rearrange_texts(docs)), packing.pack_documents(docs, sys.argv[3])):
+    assert result.count() == 8 and len(result.collect()) == 8
+assert turn_repair.repair_report(turns).count() == 1
+"""
+
+
+def test_workers_need_no_package(tmp_path):
+    (tmp_path / "run.py").write_text(_ELSEWHERE)
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    settings = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    subprocess.run([sys.executable, "run.py", str(Path(__file__).parents[2]), str(tmp_path / "shared"), vocabulary],
+                   cwd=tmp_path, env=settings, check=True, timeout=600)
