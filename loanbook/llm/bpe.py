@@ -16,12 +16,15 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from loanbook.llm.columns import Reader, with_text_columns
 
 _END = "</w>"
 _NEVER = 1 << 40
+#: Bytes of a word whose pairs are looked through each time instead of kept in a heap.
+_SHORT = 48
 
 
 def _byte_of_letter() -> dict[str, int]:
@@ -63,6 +66,9 @@ class WordEncoder:
         merges = np.array(vocabulary["merges"], np.int64).reshape(-1, 3)
         self.size = max(vocabulary["tokens"].values()) + 1
         self.rank = {(a, b): (n, c) for n, (a, b, c) in enumerate(merges.tolist())}
+        self.order = {pair: n for pair, (n, _) in self.rank.items()}
+        self.made = merges[:, 2].tolist()
+        self.letter = [self.inner.get(bytes([b])) for b in range(256)]
         keys = merges[:, 0] * self.size + merges[:, 1]
         self.merge_order = np.argsort(keys)
         self.merge_keys = keys[self.merge_order]
@@ -118,6 +124,8 @@ class WordEncoder:
 
     def merge(self, word: bytes) -> list[int]:
         """The tokens of a word by merging pairs in order of rank, leftmost first."""
+        if len(word) <= _SHORT:
+            return self._merge_short(word)
         symbols: list[int | None] = [self.inner[word[i:i + 1]] for i in range(len(word) - 1)] + [self.final[word[-1:]]]
         after, before = list(range(1, len(word) + 1)), list(range(-1, len(word) - 1))
         rank, heap = self.rank, []
@@ -139,6 +147,21 @@ class WordEncoder:
                     heapq.heappush(heap, (rank[pair][0], left, *pair))
         return [s for s in symbols if s is not None]
 
+    def _merge_short(self, word: bytes) -> list[int]:
+        """The same by looking through all pairs each time, which is faster for few of them."""
+        order, made = self.order.get, self.made
+        symbols = [self.letter[b] for b in word[:-1]] + [self.final[word[-1:]]]
+        ranks = [order(pair, _NEVER) for pair in zip(symbols, symbols[1:])]
+        while ranks and (rank := min(ranks)) != _NEVER:
+            i = ranks.index(rank)
+            symbols[i:i + 2] = [made[rank]]
+            del ranks[i]
+            if i:
+                ranks[i - 1] = order((symbols[i - 1], symbols[i]), _NEVER)
+            if i < len(ranks):
+                ranks[i] = order((symbols[i], symbols[i + 1]), _NEVER)
+        return symbols
+
     def encode(self, words: list[bytes]) -> list[list[int]]:
         found = [self.propose(word) for word in words]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
@@ -195,6 +218,14 @@ class TextEncoder:
         return " ".join(self.names[tokens].tolist())
 
 
+def shared_encoder(vocabulary: Broadcast) -> TextEncoder:
+    """The encoder of this worker process; it remembers the words of earlier tasks."""
+    parts = vocabulary.value
+    if "encoder" not in parts:
+        parts["encoder"] = TextEncoder(parts)
+    return parts["encoder"]
+
+
 def encode_texts(docs: DataFrame, vocabulary_path: str, text_col: str = "text", decode: bool = False) -> DataFrame:
     """``docs`` with ``n_tokens`` and ``tokens``, the ids as little-endian 32-bit integers,
     and with ``decode`` also ``decoded``, the text that the ids stand for.
@@ -205,7 +236,7 @@ def encode_texts(docs: DataFrame, vocabulary_path: str, text_col: str = "text",
     vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_path))
 
     def start() -> Reader:
-        encoder = TextEncoder(vocabulary.value)
+        encoder = shared_encoder(vocabulary)
 
         def read(rows: pa.RecordBatch) -> list:
             tokens = encoder.encode([t or "" for t in rows.column(text_col).to_pylist()])
@@ -222,7 +253,7 @@ def decode_tokens(rows: DataFrame, vocabulary_path: str, tokens_col: str = "toke
     vocabulary = rows.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_path))
 
     def start() -> Callable[[pa.RecordBatch], list]:
-        decode = TextEncoder(vocabulary.value).decode
+        decode = shared_encoder(vocabulary).decode
         return lambda batch: [pa.array([None if t is None else decode(np.frombuffer(t, "<u4"))
                                         for t in batch.column(tokens_col).to_pylist()], pa.string())]
 

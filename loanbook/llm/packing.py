@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanbook.llm.bpe import TextEncoder, read_vocabulary
+from loanbook.llm.bpe import read_vocabulary, shared_encoder
 from loanbook.llm.columns import Reader, with_text_columns
 from loanbook.session import new_run_folder
 
@@ -159,7 +159,7 @@ def cut_into_pieces(docs: DataFrame, vocabulary_path: str, room: int, end_token:
     end = np.array([end_token], "<u4").tobytes()
 
     def start() -> Reader:
-        encoder, task, seen = TextEncoder(vocabulary.value), TaskContext.get().partitionId(), [0] * (room + 1)
+        encoder, task, seen = shared_encoder(vocabulary), TaskContext.get().partitionId(), [0] * (room + 1)
 
         def read(rows: pa.RecordBatch) -> list:
             found = []
