@@ -178,41 +178,47 @@ class WordEncoder:
 class TextEncoder:
     """Encodes and decodes whole texts as the ``tokenizers`` library does."""
 
-    def __init__(self, vocabulary: dict, remembered_words: int = 400_000):
+    def __init__(self, vocabulary: dict, remembered_runs: int = 1_000_000):
         self.words = WordEncoder(vocabulary)
         self.special = vocabulary["special"]
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         # the same white space as the library's, whatever the session's locale
         self.find = regex.compile(vocabulary["pattern"].replace(r"\s", r"\p{White_Space}")).findall
+        self.runs = regex.compile(r"\P{White_Space}+").findall
         self.names = np.full(max([self.words.size - 1, *self.special.values()]) + 1, "", object)
         for name, i in (vocabulary["tokens"] | self.special).items():
             self.names[i] = name
-        self.remembered_words = remembered_words
-        self.known: dict[str, bytes] = {}
+        self.remembered_runs = remembered_runs
+        self.known: dict[str | int, bytes] = {}
 
-    def _split(self, text: str) -> list[str]:
-        """The words of a text; a special token is a word of its own."""
-        words = []
+    def _split(self, text: str) -> list[str | int]:
+        """The runs of a text between white space, which no word crosses, and the ids of the
+        special tokens in it."""
+        runs: list[str | int] = []
         for part in self.cut.split(text) if self.cut and "<|" in text else [text]:
             if part in self.special:
-                words.append(part)
+                runs.append(self.special[part])
             else:
                 # letter by letter, so a sigma at the end of a word stays as it is elsewhere
                 part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                words += self.find(part)
-        return words
+                # Python also splits at these, the library does not
+                runs += self.runs(part) if any(c in part for c in "\x1c\x1d\x1e\x1f") else part.split()
+        return runs
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         split = [self._split(text) for text in texts]
         known = self.known
-        if len(known) > self.remembered_words:
+        if len(known) > self.remembered_runs:
             known.clear()
-        fresh = list(set().union(*split).difference(known))
-        ordinary = [word for word in fresh if word not in self.special]
-        found = self.words.encode([w.encode() for w in ordinary])
-        known.update((word, np.array(tokens, "<u4").tobytes()) for word, tokens in zip(ordinary, found))
-        known.update((word, np.array([self.special[word]], "<u4").tobytes()) for word in fresh if word in self.special)
-        return [np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4") for words in split]
+        fresh = set().union(*split).difference(known)
+        known.update((i, np.array([i], "<u4").tobytes()) for i in fresh if isinstance(i, int))
+        words = {run: self.find(run) for run in fresh if isinstance(run, str)}
+        # a word is a run of its own, so both are remembered in one place
+        new = list(set().union(*words.values()).difference(known))
+        known.update((word, np.array(tokens, "<u4").tobytes())
+                     for word, tokens in zip(new, self.words.encode([w.encode() for w in new])))
+        known.update((run, b"".join(map(known.__getitem__, held))) for run, held in words.items())
+        return [np.frombuffer(b"".join(map(known.__getitem__, runs)), "<u4") for runs in split]
 
     def decode(self, tokens: np.ndarray) -> str:
         return " ".join(self.names[tokens].tolist())
