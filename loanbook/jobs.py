@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from loanbook.operators.dedup import first_per_key
 from loanbook.operators.numbering import number_rows
 from loanbook.operators.sampling import sample_exact
-from loanbook.plans import approx, deliveries, model, quality, reports, warehouse
+from loanbook.plans import approx, deliveries, model, quality, reports, sync, warehouse
 from loanbook.plans.cleaning import (
     clean_application as _clean_application,
     clean_bureau as _clean_bureau,
@@ -191,6 +191,11 @@ def resumable_load(spark, feed_dir, stops=((2, True), (1, False), (2, True))):
     return _rows(spark, outcome.report_rows(), REPORT_SCHEMA)
 
 
+def delivery_sync(spark, feed_dir):
+    """The base tables kept in step with monthly deliveries; what they hold after each."""
+    return sync.sync_months(spark, _feeds(spark, feed_dir), new_run_folder(spark, "sync"))
+
+
 def cluster_tables_by_key(spark, feed_dir):
     """Base tables and the fact rewritten clustered by their join and filter keys."""
     store = TableStore(spark, new_run_folder(spark, "clustered"))

@@ -35,7 +35,7 @@ def dedup_feed(feed: DataFrame, feed_name: str, count_col: str | None = None) ->
     return distinct_rows(feed, cols, NUMERIC_TEXT_COLUMNS, count_col)
 
 
-def _distinct_read_rows(feed: DataFrame, feed_name: str, extra: tuple[str, ...] = ()) -> DataFrame:
+def distinct_read_rows(feed: DataFrame, feed_name: str, extra: tuple[str, ...] = ()) -> DataFrame:
     """Distinct rows over the read columns, normalized (NA tokens NULL, numbers in
     canonical form); every cleaner parses from these."""
     cols = list(READ_COLUMNS[feed_name]) + [c for c in extra if c not in READ_COLUMNS[feed_name]]
@@ -54,13 +54,13 @@ def clean_application(feed: DataFrame, extra_amounts: tuple[str, ...] = ()) -> D
     ``extra_amounts`` names further amount columns to read and parse (for example
     AMT_CREDIT when the loan amount is to come from the credit amount).
     """
-    return application_values(_distinct_read_rows(feed, APPLICATION, extra_amounts), extra_amounts)
+    return application_values(distinct_read_rows(feed, APPLICATION, extra_amounts), extra_amounts)
 
 
 def clean_application_with_time(feed: DataFrame) -> DataFrame:
     """Cleaned application rows that keep ``extracted_at``: rows are distinct over the
     read columns and the extract time, so each content keeps every time it was seen."""
-    rows = _distinct_read_rows(feed, APPLICATION, ("extracted_at",))
+    rows = distinct_read_rows(feed, APPLICATION, ("extracted_at",))
     return application_values(rows, passthrough=("extracted_at",))
 
 
@@ -86,7 +86,11 @@ def application_values(rows: DataFrame, extra_amounts: tuple[str, ...] = (),
 def clean_bureau(feed: DataFrame, keep_missing_borrower: bool = False) -> DataFrame:
     """Repeated rows dropped; missing labels 'UNKNOWN'; amounts to cents (0 when
     missing or junk); rows without a borrower dropped unless asked to keep them."""
-    rows = _distinct_read_rows(feed, BUREAU)
+    return bureau_values(distinct_read_rows(feed, BUREAU), keep_missing_borrower)
+
+
+def bureau_values(rows: DataFrame, keep_missing_borrower: bool = False) -> DataFrame:
+    """Fill and parse already-deduplicated raw bureau rows."""
     out = rows.select(
         F.col("SK_ID_CURR").alias("sk_id_curr"),
         _label("CREDIT_ACTIVE", "UNKNOWN").alias("credit_active"),
@@ -100,7 +104,11 @@ def clean_bureau(feed: DataFrame, keep_missing_borrower: bool = False) -> DataFr
 def clean_previous(feed: DataFrame, keep_missing_borrower: bool = False) -> DataFrame:
     """Repeated rows dropped; missing status and type 'UNKNOWN'; credit to cents
     (0 when missing or junk); rows without a borrower dropped unless asked."""
-    rows = _distinct_read_rows(feed, PREVIOUS)
+    return previous_values(distinct_read_rows(feed, PREVIOUS), keep_missing_borrower)
+
+
+def previous_values(rows: DataFrame, keep_missing_borrower: bool = False) -> DataFrame:
+    """Fill and parse already-deduplicated raw rows of previous applications."""
     out = rows.select(
         F.col("SK_ID_PREV").alias("sk_id_prev"),
         F.col("SK_ID_CURR").alias("sk_id_curr"),
@@ -114,7 +122,7 @@ def clean_previous(feed: DataFrame, keep_missing_borrower: bool = False) -> Data
 def clean_installments(feed: DataFrame, keep_missing_loan: bool = False) -> DataFrame:
     """Repeated rows dropped; amounts to cents and the payment day truncated toward
     zero, each 0 when missing or junk; rows without a loan id dropped unless asked."""
-    rows = _distinct_read_rows(feed, INSTALLMENTS)
+    rows = distinct_read_rows(feed, INSTALLMENTS)
     return installment_values(rows, keep_missing_loan)
 
 

@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 from loanbook.operators.dedup import first_per_key
 from loanbook.plans.cleaning import clean_application_with_time
 from loanbook.plans.loading import (
+    REPORT_SCHEMA,
     WINNER_ORDER,
     LoadInterrupted,
     LoadOutcome,
+    control_totals,
     create_base_tables,
     load_delivery,
 )
 from loanbook.plans.warehouse import mart_tests, read_marts, warehouse_build
 from loanbook.schemas import BASE_TABLE_ORDER
-from loanbook.sources.feeds import Feeds
+from loanbook.sources.feeds import Feeds, read_feeds
 from loanbook.sources.store import TableStore
 
 
@@ -33,6 +35,15 @@ def full_load(spark: SparkSession, feeds: Feeds, store: TableStore, **options) -
     return load_delivery(spark, feeds, store, run_id=run_id, **options)
 
 
+def csv_delivery_load(spark: SparkSession, folder: str, store: TableStore) -> DataFrame:
+    """Full load of feeds delivered as headered CSV (``<folder>/<feed>.csv``, a file or a
+    folder of files): rows written, status and control total per base table."""
+    outcome = full_load(spark, read_feeds(spark, folder, fmt="csv"), store)
+    totals = control_totals({t: store.read(t) for t in BASE_TABLE_ORDER})
+    return spark.createDataFrame(outcome.report_rows(), REPORT_SCHEMA).join(totals, "table_name").select(
+        "table_name", "rows_written", "status", "control_total")
+
+
 def split_by_extract_time(feeds: Feeds, cutoff: dt.datetime) -> tuple[Feeds, Feeds]:
     """Rows extracted before ``cutoff`` and the rest, per feed (a pushed-down filter)."""
     ts = F.lit(cutoff)

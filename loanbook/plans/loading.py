@@ -19,6 +19,7 @@ from __future__ import annotations
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +54,12 @@ ID_ORDER = {
     "installments": ["previous_loan_id", "installment_amount", "payment_amount", "days_late"],
 }
 
+# The amount of each base table whose exact sum tells whether two loads hold the same rows.
+CONTROL_COLUMNS = {
+    "borrowers": "income", "employment": "years_employed", "loan_applications": "loan_amount",
+    "bureau_records": "credit_amount", "previous_loans": "loan_amount", "installments": "payment_amount",
+}
+
 # Validation rules per base table: (rule, column, detail).
 RULES: dict[str, list[tuple[str, str, object]]] = {
     "borrowers": [
@@ -168,6 +175,18 @@ def installments_batch(clean_inst: DataFrame, stored_previous: DataFrame) -> Dat
     return rows.join(stored_previous.select("previous_loan_id"), "previous_loan_id", "left_semi")
 
 
+def control_totals(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows, exact total of the control column and largest surrogate id (0 if none) per base table."""
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("rows_stored"),
+               F.coalesce(F.sum(CONTROL_COLUMNS[name]), F.lit(0)).cast("decimal(25,2)").alias("control_total"),
+               F.coalesce(F.max(SURROGATE_IDS[name]) if name in SURROGATE_IDS else F.lit(0), F.lit(0)).cast("bigint").alias("largest_id"))
+        .select(F.lit(name).alias("table_name"), "*")
+        for name, df in tables.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 # ------------------------------------------------------------------ validation
 def rule_violations(table: str, batch: DataFrame, store: TableStore) -> list[tuple[str, int]]:
     """Violation counts of each of the table's rules on a (stored) batch, in one job."""

@@ -72,10 +72,12 @@ def conform(df: DataFrame, feed_name: str) -> DataFrame:
 def read_feed(spark: SparkSession, path: str, feed_name: str, fmt: str = "parquet") -> DataFrame:
     """Read one feed file or folder (``parquet`` or headered ``csv``).
 
-    Quoted CSV text may hold line breaks, so a CSV file is read by one task: deliver a
+    Every file of a CSV folder must have the same header; another one is an error, not
+    misplaced values. Quoted CSV text may hold line breaks, so a CSV file is read by one task: deliver a
     large feed as a folder of many files."""
     if fmt == "csv":
-        raw = spark.read.csv(path, header=True, inferSchema=False, multiLine=True, quote='"', escape='"')
+        raw = spark.read.csv(path, header=True, inferSchema=False, multiLine=True, quote='"', escape='"',
+                             enforceSchema=False)
     else:
         raw = spark.read.format(fmt).load(path)
     return conform(raw, feed_name)
