@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from loanbook.operators.dedup import first_per_key
 from loanbook.operators.numbering import number_rows
 from loanbook.operators.sampling import sample_exact
-from loanbook.plans import approx, deliveries, model, quality, reports, sync, warehouse
+from loanbook.plans import approx, deliveries, drivers, history, model, quality, reports, retention, sync, warehouse
 from loanbook.plans.cleaning import (
     clean_application as _clean_application,
     clean_bureau as _clean_bureau,
@@ -196,6 +196,29 @@ def delivery_sync(spark, feed_dir):
     return sync.sync_months(spark, _feeds(spark, feed_dir), new_run_folder(spark, "sync"))
 
 
+def borrower_history(spark, feed_dir):
+    """Every version of each borrower's attributes, from monthly deliveries of the application feed."""
+    application = _feeds(spark, feed_dir).application
+    stored, at = history.BorrowerHistory(spark, new_run_folder(spark, "history")), F.col("extracted_at")
+    for _, start, end in sync.months_of(application):
+        stored.apply(application.where((at >= start) & (at < end)))
+    return stored.read()
+
+
+def expire_borrowers(spark, feed_dir, cutoff: dt.datetime = retention.DEFAULT_CUTOFF):
+    """Borrowers last extracted before ``cutoff`` removed from all stored tables; rows before, removed and left."""
+    store, feeds = TableStore(spark, new_run_folder(spark, "retention")), _feeds(spark, feed_dir)
+    deliveries.full_load(spark, feeds, store)
+    warehouse.warehouse_build(store)
+    return _rows(spark, retention.expire_borrowers(store, feeds.application, cutoff),
+                 "table_name string, rows_before bigint, rows_removed bigint, rows_left bigint")
+
+
+def default_drivers(spark, feed_dir):
+    """Borrower and credit attributes ranked by how well they tell defaults apart."""
+    return drivers.default_drivers(_fact(spark, feed_dir), warehouse_for(spark, feed_dir).mart("dim_borrowers"))
+
+
 def cluster_tables_by_key(spark, feed_dir):
     """Base tables and the fact rewritten clustered by their join and filter keys."""
     store = TableStore(spark, new_run_folder(spark, "clustered"))

@@ -14,6 +14,7 @@ the tables as they were, and a repeated one adds nothing.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -163,13 +164,19 @@ class SyncedTables:
         self.reports += report.collect()
 
 
+def months_of(*feeds: DataFrame) -> list[tuple[str, dt.datetime, dt.datetime]]:
+    """The calendar months (UTC) in which any feed has rows: name, first moment and end."""
+    in_utc = F.to_utc_timestamp("extracted_at", F.current_timezone())
+    names = sorted({m for feed in feeds for m in feed.agg(F.collect_set(F.date_format(in_utc, "yyyy-MM"))).first()[0]})
+    starts = [dt.datetime(int(m[:4]), int(m[5:]), 1, tzinfo=dt.timezone.utc) for m in names]
+    return [(m, s, (s + dt.timedelta(days=32)).replace(day=1)) for m, s in zip(names, starts)]
+
+
 def sync_months(spark: SparkSession, feeds: Feeds, root: str) -> DataFrame:
     """Apply each calendar month (UTC) of the feeds as one delivery, in order, and report
     the tables after each: delivery, table_name, accepted, rows_stored, control_total."""
-    day = F.date_format(F.to_utc_timestamp("extracted_at", F.current_timezone()), "yyyy-MM")
-    months = {r[0] for feed in FEEDS for r in feeds.get(feed).select(day).distinct().collect()} - {None}
     tables = SyncedTables(spark, root)
-    for month in sorted(months):
-        tables.apply(month, feeds.map(lambda _, feed: feed.where(day == month)))
+    for month, start, end in months_of(*feeds.by_name().values()):
+        tables.apply(month, feeds.map(lambda _, feed: feed.where((F.col("extracted_at") >= start) & (F.col("extracted_at") < end))))
     return spark.createDataFrame(tables.reports, REPORT + ", number int").select(
         "delivery", "table_name", "accepted", "rows_stored", "control_total")

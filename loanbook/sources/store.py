@@ -50,6 +50,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._log: list[Commit] | None = None
+        self._written: set[str] = set()
 
     # ----------------------------------------------------------------- log
     @property
@@ -154,6 +155,7 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        self._written.add(path)
         got = obs.get
         return int(got.get("rows") or 0), (got.get("max_id") if id_col else None)
 
@@ -234,6 +236,19 @@ class TableStore:
         fs, hpath = self._filesystem(path)
         fs.delete(hpath, True)
 
+    def remove_replaced(self, table: str) -> None:
+        """Delete the files of ``table`` that no reader sees any more.
+
+        Only files written through this object are deleted; raises, before deleting any,
+        when an earlier run left others, whose folders its owner must remove."""
+        live = {c.path for c in self._state(table)[1]}
+        stale = {c.path for c in self.commits() if c.table_name == table and c.path} - live
+        if others := sorted(stale - self._written):
+            raise RuntimeError(f"{table} has replaced files of earlier runs: {', '.join(others)}")
+        for path in stale:
+            fs, hpath = self._filesystem(path)
+            fs.delete(hpath, True)
+
     def row_count(self, table: str) -> int:
         return sum(c.rows for c in self._state(table)[1])
 
