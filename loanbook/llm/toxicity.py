@@ -2,8 +2,7 @@
 
 Labelled texts become TF-IDF vectors over the words that tell the labels apart, each
 weighted by how surely it does, so that a few examples are enough to learn from. An
-inverted index compares a text with every example that shares such a word, so the
-neighbours are exact.
+inverted index in blocks finds the nearest examples exactly without reading most entries.
 """
 
 from __future__ import annotations
@@ -75,11 +74,38 @@ def fit_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "t
     idf = np.log((1 + len(rows)) / (1 + terms["texts"].to_numpy(float))) + 1
     empty = [r["toxic"] for r in rows if not r["terms"]]
     full = [r for r in rows if r["terms"]]
-    return {
+    model = {
         "terms": hashes, "weights": (idf * terms["evidence"].to_numpy(float))[order],
         "examples": [r["example"] for r in full], "toxic": np.array([r["toxic"] for r in full], float),
         "vectors": [(np.array(r["terms"], np.int64).view(np.uint64), np.array(r["times"], float)) for r in full],
         "prior": (sum(empty) + 0.5) / (len(empty) + 2)}
+    return model | {"calibration": _calibration(model, empty)}
+
+
+def _log_odds(votes: np.ndarray) -> np.ndarray:
+    votes = np.clip(votes, 1e-4, 1 - 1e-4)
+    return np.log(votes / (1 - votes))
+
+
+def _calibration(model: dict, empty: list[int], k: int = 15, rows: int = 2_000) -> tuple[float, float]:
+    """Slope and offset that turn the log odds of a vote into those of the label.
+
+    Fitted to what up to ``rows`` examples get from the others, and to the labels of those
+    without telling words, with smoothed targets so that few examples give careful scores."""
+    index, step = ExampleIndex(model), max(1, -(-len(model["vectors"]) // rows))
+    votes = [index.vote(*model["vectors"][i], model["prior"], k, but=i)[0] for i in range(0, len(model["vectors"]), step)]
+    x = _log_odds(np.array([*votes, model["prior"], model["prior"]]))
+    toxic = np.concatenate([model["toxic"][::step], [1, 0]])
+    times = np.concatenate([np.ones(len(votes)), np.array([sum(empty), len(empty) - sum(empty)]) / step])
+    bad, good = times @ toxic, times @ (1 - toxic)
+    target = np.where(toxic == 1, (bad + 1) / (bad + 2), 1 / (good + 2))
+    points, fit = np.stack([x, np.ones(len(x))]), np.array([1.0, 0.0])
+    for _ in range(50):
+        chance = 1 / (1 + np.exp(-fit @ points))
+        # held a little towards leaving votes as they are, so it is defined for any examples
+        slope = points @ (times * (chance - target)) + 0.1 * (fit - [1, 0])
+        fit = fit - np.linalg.solve((points * times * chance * (1 - chance)) @ points.T + 0.1 * np.eye(2), slope)
+    return (float(fit[0]), float(fit[1])) if np.isfinite(fit).all() and fit[0] > 0 else (1.0, 0.0)
 
 
 def sample_labels(labels: DataFrame, id_col: str = "doc_id", label_col: str = "toxic", rows: int = 20_000) -> DataFrame:
@@ -89,33 +115,65 @@ def sample_labels(labels: DataFrame, id_col: str = "doc_id", label_col: str = "t
 
 
 class ExampleIndex:
-    """Exact nearest examples by the cosine of TF-IDF times evidence."""
+    """Exact nearest examples by TF-IDF cosine, from postings in blocks with stored maxima.
+
+    A block holds the entries of a term for ``block`` consecutive examples and the highest
+    weight among them. The maxima of a text's terms bound every cosine in a block of examples,
+    so blocks are read in the order of their bounds until none can hold a nearer example."""
 
-    def __init__(self, model: dict):
-        self.terms, self.term_weights, self.toxic = model["terms"], model["weights"], model["toxic"]
+    def __init__(self, model: dict, block: int = 32):
+        self.terms, self.term_weights, self.toxic, self.block = model["terms"], model["weights"], model["toxic"], block
         vectors = [self.vector(*v) for v in model["vectors"]]
         terms = np.concatenate([np.empty(0, np.int64), *(at for at, _ in vectors)])
         order = np.argsort(terms, kind="stable")
-        self.starts = np.searchsorted(terms[order], np.arange(len(self.terms) + 1))
+        terms = terms[order]
         self.examples = np.repeat(np.arange(len(vectors)), np.array([len(at) for at, _ in vectors], np.int64))[order]
         self.weights = np.concatenate([np.empty(0), *(weights for _, weights in vectors)])[order]
+        blocks = self.examples // block
+        first = np.flatnonzero(np.append(len(terms) > 0, (terms[1:] != terms[:-1]) | (blocks[1:] != blocks[:-1]))[:len(terms)])
+        self.entries = np.append(first, len(terms))  # where each block of postings starts
+        self.block_of, self.maxima = blocks[first], np.maximum.reduceat(self.weights, first) if len(first) else np.empty(0)
+        self.starts = np.searchsorted(terms[first], np.arange(len(self.terms) + 1))  # the blocks of each term
 
     def vector(self, terms: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         at = np.searchsorted(self.terms, terms)
         weights = (1 + np.log(times)) * self.term_weights[at]
         return at, weights / np.sqrt((weights ** 2).sum())
 
-    def nearest(self, terms: np.ndarray, times: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` most similar examples and their cosines, the earlier one on a tie."""
+    def nearest(self, terms: np.ndarray, times: np.ndarray, k: int, but: int = -1) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` most similar examples other than ``but`` and their cosines, the earlier one on a tie."""
         at, weights = self.vector(terms, times)
-        sizes = self.starts[at + 1] - self.starts[at]
-        entries = np.repeat(self.starts[at + 1] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
-        cosines = np.bincount(self.examples[entries], self.weights[entries] * np.repeat(weights, sizes))
-        near = np.flatnonzero(cosines)
-        if len(near) > k:
-            near = near[cosines[near] >= np.partition(cosines[near], -k)[-k]]
-        near = near[np.argsort(-cosines[near], kind="stable")[:k]]
-        return near, cosines[near]
+        held, owner = _ranges(self.starts[at], self.starts[at + 1])
+        bounds = np.bincount(self.block_of[held], self.maxima[held] * weights[owner])
+        order = np.argsort(-bounds, kind="stable")
+        near, cosines, read, step = np.empty(0, np.int64), np.empty(0), 0, 8
+        while read < len(order) and bounds[order[read]] > 0:
+            if len(near) == k and bounds[order[read]] < cosines[-1] - 1e-12:
+                break
+            wanted = np.zeros(len(bounds), bool)
+            wanted[order[read:read + step]] = True
+            chosen = wanted[self.block_of[held]]
+            postings, which = _ranges(self.entries[held[chosen]], self.entries[held[chosen] + 1])
+            found = np.bincount(self.examples[postings], self.weights[postings] * weights[owner[chosen]][which])
+            more = np.flatnonzero(found)
+            more = more[more != but]
+            near, cosines = np.append(near, more), np.append(cosines, found[more])
+            best = np.lexsort((near, -cosines))[:k]
+            near, cosines, read, step = near[best], cosines[best], read + step, step * 2
+        return near, cosines
+
+    def vote(self, terms: np.ndarray, times: np.ndarray, prior: float, k: int, but: int = -1) -> tuple[float, np.ndarray, np.ndarray]:
+        """The share of toxic votes, each weighted by its cosine, next to one vote of the
+        ``prior``; with the examples that voted and their cosines."""
+        near, cosines = self.nearest(terms, times, k, but) if len(terms) else (np.empty(0, np.int64), np.empty(0))
+        return (prior + cosines @ self.toxic[near]) / (1 + cosines.sum()), near, cosines
+
+
+def _ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of some ranges, one range after the other, and the range of each."""
+    sizes = stops - starts
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    return np.arange(len(owner)) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes), owner
 
 
 def score_toxicity(docs: DataFrame, model: dict, text_col: str = "text", k: int = 15) -> DataFrame:
@@ -123,23 +181,24 @@ def score_toxicity(docs: DataFrame, model: dict, text_col: str = "text", k: int
     and cosines of the examples that voted.
 
     Each of the ``k`` nearest examples votes with its cosine, next to one vote of the
-    score of texts without any telling word, which null and empty texts have too.
+    share of toxic ones among examples without telling words, which alone decides for null
+    and empty texts. A calibration learned from the examples turns votes into chances.
     Columns named like the added ones are replaced."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def start() -> Reader:
         parts = shared.value
         index, count = ExampleIndex(parts), _term_counts(text_col, parts["terms"])()
+        slope, offset = parts["calibration"]
 
         def read(rows: pa.RecordBatch) -> list:
-            scores, evidence = [], []
+            votes, evidence = [], []
             for terms, times in zip(*(column.to_pylist() for column in count(rows))):
-                near, cosine = np.empty(0, np.int64), np.empty(0)
-                if terms:
-                    near, cosine = index.nearest(np.array(terms, np.int64).view(np.uint64), np.array(times, float), k)
-                scores.append((parts["prior"] + cosine @ index.toxic[near]) / (1 + cosine.sum()))
+                vote, near, cosine = index.vote(np.array(terms, np.int64).view(np.uint64), np.array(times, float), parts["prior"], k)
+                votes.append(vote)
                 evidence.append([{"example": parts["examples"][i], "cosine": c} for i, c in zip(near, cosine)])
             kind = pa.list_(pa.struct([("example", pa.string()), ("cosine", pa.float64())]))
+            scores = 1 / (1 + np.exp(-(slope * _log_odds(np.array(votes, float)) + offset)))
             return [pa.array(scores, pa.float64()), pa.array(evidence, kind)]
 
         return read

@@ -25,7 +25,7 @@ from loanbook.llm.links import connected_components
 from loanbook.llm.pseudonyms import _DAYS, Permutation, _luhn, replace_personal_data
 from loanbook.llm.similar_texts import group_similar_texts
 from loanbook.llm.similar_vectors import link_similar_vectors
-from loanbook.llm.toxicity import fit_toxicity, score_toxicity
+from loanbook.llm.toxicity import ExampleIndex, fit_toxicity, score_toxicity
 from loanbook.llm.warc import VERSION, read_records, write_archives
 
 DOCS = "doc_id long, text string, n_dropped string, score string"  # two columns named like added ones
@@ -177,6 +177,30 @@ def test_toxicity_and_language_on_held_out_texts(spark):
         enumerate(["en", "de", "und", "und", "und"]))
 
 
+@pytest.mark.parametrize("block", [1, 4, 1000])
+def test_nearest_examples_equal_brute_force(block):
+    rng = np.random.default_rng(2)
+    terms = np.sort(rng.integers(0, 2 ** 63, 40, dtype=np.uint64))
+
+    def text():
+        return np.sort(rng.choice(terms, rng.integers(1, 9), replace=False)), rng.integers(1, 5, 9).astype(float)
+
+    vectors = [(t, n[:len(t)]) for t, n in (text() for _ in range(150))]
+    vectors += vectors[:20]  # ties
+    weights = rng.random(40) + 0.1
+    index = ExampleIndex({"terms": terms, "weights": weights, "toxic": np.zeros(len(vectors)), "vectors": vectors}, block)
+    dense = np.zeros((len(vectors), 40))
+    for row, (own, times) in zip(dense, vectors):
+        row[np.searchsorted(terms, own)] = (1 + np.log(times)) * weights[np.searchsorted(terms, own)]
+    dense /= np.linalg.norm(dense, axis=1, keepdims=True)
+    for i, (own, times) in enumerate(vectors):
+        cosines = dense @ dense[i]
+        cosines[i] = 0
+        near, found = index.nearest(own, times, 7, but=i)
+        expected = np.sort(cosines[cosines > 0])[::-1][:7]
+        assert np.allclose(found, expected) and np.allclose(cosines[near], found) and i not in near
+
+
 def test_toxicity_from_few_examples(spark):
     insults = ["nastyword", "meanword", "rudeword"]  # made up, each in three of 70 texts
     texts = [" ".join(_words(i, 12)) + (f" {insults[i % 3]}" if i < 9 else "") for i in range(70)]
