@@ -34,7 +34,7 @@ class Permutation:
         while True:  # until the walk is back below the size; it starts there, so it ends
             left, right = value >> half, value & ((1 << half) - 1)
             for i in range(_ROUNDS):
-                said = blake2b(f"{kind}:{size}:{i}:{right}".encode(), key=self.key, digest_size=16).digest()
+                said = blake2b(f"{kind}:{size}:{i}:{right}".encode(), key=self.key, digest_size=max(16, -(-half // 8))).digest()
                 left, right = right, left ^ (int.from_bytes(said) & ((1 << half) - 1))
             value = left << half | right
             if value < size:
@@ -71,19 +71,32 @@ def _phone(text: str, move: Permutation) -> str | None:
     digits = re.sub(r"\D", "", text)
     if not 9 <= len(digits) <= 15:
         return None
-    kept = len(digits) - 9  # the country code and what follows it directly
-    return _refill(text, digits[:kept] + str(move(int(digits[kept:]), 10 ** 9, "phone" + digits[:kept])).zfill(9))
+    kept = len(digits) - 9  # the country code, if any, and what follows it directly
+    return _refill(text, digits[:kept] + str(move(int(digits[kept:]), 10 ** 9, "phone")).zfill(9))
+
+
+def _issued(digits: str) -> bool:
+    """Whether area, group and serial number of a social security number are in use."""
+    return digits[:3] not in ("000", "666") and digits[0] != "9" and digits[3:5] != "00" and digits[5:] != "0000"
 
 
 def _social(text: str, move: Permutation) -> str | None:
-    return _refill(text, str(move(int(text.replace("-", "")), 10 ** 9, "social")).zfill(9))
+    """Moves among the numbers that can be issued; others are none."""
+    digits = text.replace("-", "")
+    if not _issued(digits):
+        return None
+    while True:  # the walk starts at such a number, so it comes back to one
+        digits = str(move(int(digits), 10 ** 9, "social")).zfill(9)
+        if _issued(digits):
+            return _refill(text, digits)
 
 
 _FIRST_DAY, _DAYS = date(1900, 1, 1), 73_049  # up to 2099
 
 
 def _date(text: str, move: Permutation) -> str | None:
-    """Year first, or day first, or month first where only that is a date."""
+    """Year first, or day first, or month first where only that is a date. Days and months
+    keep their number of digits, so a date has one pseudonym whether or not it is padded."""
     mark = re.search(r"\D", text)[0]
     a, b, c = map(int, text.split(mark))
     orders = [(0, 1, 2)] if a > 31 else [(2, 1, 0), (2, 0, 1)]
@@ -93,8 +106,11 @@ def _date(text: str, move: Permutation) -> str | None:
         except ValueError:
             continue
         if 0 <= day < _DAYS:
-            new = _FIRST_DAY + timedelta(days=move(day, _DAYS, "date"))
-            parts = dict(zip(order, (f"{new.year:04}", f"{new.month:02}", f"{new.day:02}")))
+            old = new = _FIRST_DAY + timedelta(days=day)
+            while new is old or (new.month > 9, new.day > 9) != (old.month > 9, old.day > 9):
+                day = move(day, _DAYS, "date")
+                new = _FIRST_DAY + timedelta(days=day)
+            parts = {i: str(n).zfill(len(text.split(mark)[i])) for i, n in zip(order, (new.year, new.month, new.day))}
             return mark.join(parts[i] for i in range(3))
     return None
 

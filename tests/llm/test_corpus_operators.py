@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from corpus_pipeline import keep_one_of_similar
 from loanbook.llm import bpe
 from loanbook.llm.decontamination import remove_benchmark_passages
@@ -22,7 +23,7 @@ from loanbook.llm.html_text import extract_main_text, fit_main_text
 from loanbook.llm.language_id import identify_languages, train_languages
 from loanbook.llm.line_dedup import drop_repeated_lines
 from loanbook.llm.links import connected_components
-from loanbook.llm.pseudonyms import _DAYS, Permutation, _luhn, replace_personal_data
+from loanbook.llm.pseudonyms import _DAYS, Permutation, _luhn, pseudonymise, replace_personal_data
 from loanbook.llm.similar_texts import group_similar_texts
 from loanbook.llm.similar_vectors import link_similar_vectors
 from loanbook.llm.toxicity import ExampleIndex, fit_toxicity, score_toxicity
@@ -79,6 +80,33 @@ def test_similar_texts_equal_brute_force(spark, shingle, threshold):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {i: (len(sets[i]), smallest[i]) for i in sets}
 
 
+def test_pipeline_stages_take_effect_one_after_the_other(spark, tmp_path):
+    """The texts, insults and benchmark item are made up."""
+    def text(i, extra=""):
+        return " ".join(_words(i, 40)) + extra
+
+    item = " ".join(_words(900, 12))
+    texts = [text(i, " nastyword" if i % 5 == 0 else "") for i in range(60)]
+    texts += [text(200, "\nA shared line of text"), text(201, "\nA shared line of text"), text(202) + " end", text(202) + " stop", f"{text(203)} {item} after", None, ""]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t or ""), "0.7") for i, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string, n_chars long, score string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, 1, int(i % 5 == 0)) for i in range(60)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([("b1", item)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept, after = docs, {}
+    for name, stage in corpus_pipeline.STAGES:
+        stage(spark, kept, str(tmp_path)).write.parquet(f"{tmp_path}/{name}")
+        kept = spark.read.parquet(f"{tmp_path}/{name}")
+        after[name] = {r["doc_id"]: r.asDict() for r in kept.collect()}
+        assert name == "tokens" or kept.columns == docs.columns
+    assert set(after["toxicity"]) == {i for i in range(67) if i >= 60 or i % 5} and after["toxicity"][1]["score"] == "0.7"
+    assert after["line_dedup"][60]["text"] == texts[60] and after["line_dedup"][61]["text"] == text(201)
+    assert set(after["toxicity"]) - set(after["similar_texts"]) == {63}
+    assert after["decontamination"][64]["text"].split() == [*_words(203, 40), "after"] and after["decontamination"][65]["text"] is None
+    assert after["tokens"][66]["n_tokens"] == 0 and after["tokens"][60]["n_tokens"] > 40
+    assert {r["doc_id"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == set(after["tokens"])
+
+
 def test_repeated_rows_are_one_document(spark):
     texts = [" ".join(_words(i)) for i in range(3)]
     rows = [(0, texts[0]), (0, texts[0]), (1, texts[1]), (2, texts[0]), (3, None), (3, None), (None, texts[2])]
@@ -177,6 +205,27 @@ def test_toxicity_and_language_on_held_out_texts(spark):
         enumerate(["en", "de", "und", "und", "und"]))
 
 
+def test_pseudonyms_stay_linked_and_leak_nothing():
+    """All numbers, dates and addresses are made up."""
+    move = Permutation(b"key")
+
+    def changed(text):
+        return pseudonymise(text, move)[0]
+
+    national, abroad = changed("(212) 555-0187"), changed("+1 (212) 555-0187")
+    assert national != "(212) 555-0187" and re.sub(r"\D", "", abroad) == "1" + re.sub(r"\D", "", national)
+    for unpadded, padded in (("5/3/2024", "05/03/2024"), ("15/3/2024", "15/03/2024"), ("5/11/2024", "05/11/2024")):
+        new = changed(unpadded)
+        assert new != unpadded and [len(n) for n in new.split("/")] == [len(n) for n in unpadded.split("/")]
+        assert changed(padded) == "/".join(n.zfill(2) for n in new.split("/"))
+    assert changed("000-12-3456 666-12-3456 900-12-3456 123-00-4567 123-45-0000") == "000-12-3456 666-12-3456 900-12-3456 123-00-4567 123-45-0000"
+    socials = {changed(f"{area}-45-6789") for area in range(100, 400)}
+    assert len(socials) == 300 and all(s[:3] not in ("000", "666") and s[0] != "9" and s[4:6] != "00" for s in socials)
+    name = "secretperson" * 5
+    kept = [sum(a == b for a, b in zip(name, changed(f"{name[:-1]}{last}@mail.example"))) for last in "abcdefgh"]
+    assert max(kept) < 15
+
+
 @pytest.mark.parametrize("block", [1, 4, 1000])
 def test_nearest_examples_equal_brute_force(block):
     rng = np.random.default_rng(2)
