@@ -8,6 +8,7 @@ the next one reads it, so a lost executor never costs more than the stage it was
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,20 +22,27 @@ from loanbook.llm.toxicity import score_toxicity
 from loanbook.session import new_run_folder
 
 
-def _with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
-    """The columns of ``docs`` from a result that changed their text."""
-    return changed.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+def _own(docs: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The columns of ``docs`` after ``work``, which sees them as ``own_<name>``, so that no
+    column that an operator adds takes the place of one of theirs."""
+    names = [f"own_{c}" for c in docs.columns]
+    return work(docs.toDF(*names)).select(names).toDF(*docs.columns)
+
+
+def _with_text(docs: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The same where ``work`` changes the texts."""
+    return _own(docs, work).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that are likelier toxic than not."""
-    scored = score_toxicity(docs, toxicity_model(docs, spark.read.parquet(f"{folder}/labels.parquet")))
-    return scored.where("score < 0.5").select(docs.columns)
+    model = toxicity_model(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    return _own(docs, lambda own: score_toxicity(own, model, "own_text").where("score < 0.5"))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep a line that several documents hold only in the first of them."""
-    return _with_text(docs, drop_repeated_lines(docs))
+    return _with_text(docs, lambda own: drop_repeated_lines(own, "own_doc_id", "own_text"))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -52,7 +60,8 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut the passages that a benchmark item has in common with a document."""
-    return _with_text(docs, remove_benchmark_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet")))
+    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return _with_text(docs, lambda own: remove_benchmark_passages(own, benchmark, "own_text"))
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
