@@ -23,6 +23,10 @@ from loanbook.llm.columns import Reader, with_text_columns
 
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _UNSEEN = frozenset("head script style noscript template svg iframe select textarea button object".split())
+#: What a head may hold; anything else ends it, since its end tag can be left out.
+_IN_HEAD = frozenset("title meta link base script style noscript template".split())
+#: Never part of a control, so they end one that was left open.
+_NOT_IN_CONTROL = frozenset("article aside footer h1 h2 h3 h4 h5 h6 header main nav ol p section table ul".split())
 _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strike strong "
                     "sub sup time tt u var wbr img label".split())
 #: An opening tag on the left ends an open element on the right.
@@ -60,7 +64,19 @@ class Page(HTMLParser):
                 for field in ("chars", "linked", "marks", "tags"):
                     setattr(node.parent, field, getattr(node.parent, field) + getattr(node, field))
 
+    def _end_hidden(self, tag: str) -> None:
+        """Close an open head or control that ``tag`` cannot stand in."""
+        node = self.at
+        while node.parent and not (node.tag == "head" or node.tag in ("button", "select") and tag in _NOT_IN_CONTROL):
+            if node.tag in _UNSEEN and node.tag not in ("button", "select"):
+                return
+            node = node.parent
+        if node.parent and (node.tag != "head" or tag not in _IN_HEAD):
+            self.handle_endtag(node.tag)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.hidden:
+            self._end_hidden(tag)
         if tag not in _INLINE:
             self.parts.append(None)
         if tag in _EMPTY or tag in ("html", "body"):

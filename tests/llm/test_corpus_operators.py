@@ -19,7 +19,7 @@ import corpus_pipeline
 from corpus_pipeline import keep_one_of_similar
 from loanbook.llm import bpe
 from loanbook.llm.decontamination import remove_benchmark_passages
-from loanbook.llm.html_text import extract_main_text, fit_main_text
+from loanbook.llm.html_text import Page, extract_main_text, fit_main_text
 from loanbook.llm.language_id import identify_languages, train_languages
 from loanbook.llm.line_dedup import drop_repeated_lines
 from loanbook.llm.links import connected_components
@@ -293,6 +293,14 @@ def test_main_text_without_menus_and_comments(spark):
     assert rows[98] == rows[99] == ""
 
 
+@pytest.mark.parametrize("page", [
+    "<html><head><title>t</title><script>x</script><body><p>Seen", "<head><title>t</title><meta charset=utf-8><p>Seen",
+    "<body><button>Menu<p>Seen</p>", "<div><button>Menu</div>Seen", "<select><option>One<article>Seen</article>",
+    "<button><div>Menu</div>more</button>Seen", "<head><noscript><p>No</p></noscript><style>p</style></head>Seen"])
+def test_hidden_elements_end_where_html_lets_them(page):
+    assert "".join(part[1] for part in Page(page).parts if part) == "Seen"
+
+
 def test_empty_tables(spark):
     none = _docs(spark, ["x"]).where("doc_id < 0")
     assert drop_repeated_lines(none).count() == group_similar_texts(none).count() == 0
