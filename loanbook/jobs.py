@@ -21,7 +21,20 @@ from pyspark.sql import functions as F
 from loanbook.operators.dedup import first_per_key
 from loanbook.operators.numbering import number_rows
 from loanbook.operators.sampling import sample_exact
-from loanbook.plans import approx, deliveries, drivers, history, model, quality, reports, retention, sync, warehouse
+from loanbook.plans import (
+    approx,
+    deliveries,
+    drivers,
+    history,
+    known_facts,
+    model,
+    quality,
+    reports,
+    retention,
+    survival,
+    sync,
+    warehouse,
+)
 from loanbook.plans.cleaning import (
     clean_application as _clean_application,
     clean_bureau as _clean_bureau,
@@ -484,6 +497,17 @@ def delinquency_roll_rates(spark, feed_dir):
     return reports.delinquency_roll_rates(_feeds(spark, feed_dir).installments)
 
 
+def time_to_first_late_payment(spark, feed_dir):
+    """Per loan type, the share of loans still free of late payments by day since the first due day."""
+    feeds = _feeds(spark, feed_dir)
+    return survival.time_to_first_late_payment(feeds.installments, feeds.previous)
+
+
+def point_in_time_features(spark, feed_dir):
+    """Applications with the credit, loan and payment facts known at their own extract time."""
+    return known_facts.point_in_time_features(_feeds(spark, feed_dir))
+
+
 # -------------------------------------------------------------------- quality
 def feed_quality_profile(spark, feed_dir):
     """Missing, NA-like, unparseable and distinct values of every raw feed column."""

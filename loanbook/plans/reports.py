@@ -604,6 +604,15 @@ def dashboard_filter_cube(fact: DataFrame, dim_borrowers: DataFrame, installment
         rounded_mean(F.col("days"), F.col("timed")).alias("avg_days_late"))
 
 
+def instalments_paid(installment_feed: DataFrame) -> DataFrame:
+    """Instalments (``loan``, ``due`` day, ``number``) of the raw payment feed with the last day on
+    which something was ``paid``; rows without loan or readable due day are left out."""
+    return installment_feed.select(
+        F.col("SK_ID_PREV").alias("loan"), F.col("NUM_INSTALMENT_NUMBER").alias("number"),
+        parse_int_truncated("DAYS_INSTALMENT").alias("due"), parse_int_truncated("DAYS_ENTRY_PAYMENT").alias("paid"),
+    ).where("loan is not null and due is not null").groupBy("loan", "due", "number").agg(F.max("paid").alias("paid"))
+
+
 def delinquency_roll_rates(installment_feed: DataFrame, period_days: int = 30) -> DataFrame:
     """How loans move between stages of lateness from one instalment to the next.
 
@@ -612,10 +621,7 @@ def delinquency_roll_rates(installment_feed: DataFrame, period_days: int = 30) -
     each other by due day, then number. Successors are found within periods of
     ``period_days`` and then between the periods of a loan, so the instalments of one
     loan never need to be in one task."""
-    instalments = installment_feed.select(
-        F.col("SK_ID_PREV").alias("loan"), F.col("NUM_INSTALMENT_NUMBER").alias("number"),
-        parse_int_truncated("DAYS_INSTALMENT").alias("due"), parse_int_truncated("DAYS_ENTRY_PAYMENT").alias("paid"),
-    ).where("loan is not null and due is not null").groupBy("loan", "due", "number").agg(F.max("paid").alias("paid"))
+    instalments = instalments_paid(installment_feed)
     late = F.col("paid") - F.col("due")
     stage = F.when(late.isNull(), "unpaid").when(late <= 0, "on time").when(late <= 30, "1-30") \
         .when(late <= 60, "31-60").when(late <= 90, "61-90").otherwise("over 90")
