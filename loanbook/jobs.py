@@ -27,7 +27,9 @@ from loanbook.plans import (
     drivers,
     history,
     known_facts,
+    labels,
     model,
+    periods,
     quality,
     reports,
     retention,
@@ -508,6 +510,25 @@ def point_in_time_features(spark, feed_dir):
     return known_facts.point_in_time_features(_feeds(spark, feed_dir))
 
 
+def label_variants(spark, feed_dir):
+    """Spelling variants of the feeds' labels with their standard label; the feeds are stored with
+    standard labels."""
+    feeds, folder = _feeds(spark, feed_dir), new_run_folder(spark, "labels")
+    labels.label_variants(feeds).write.parquet(f"{folder}/label_variants")
+    variants = spark.read.parquet(f"{folder}/label_variants")
+    standard = labels.standardise_labels(feeds, variants)
+    for name in labels.LABELS:
+        standard.get(name).write.parquet(f"{folder}/{name}.parquet")
+    return variants
+
+
+def borrowers_in_any_period(spark, feed_dir):
+    """Distinct borrowers of each feed in any range of months, from stored monthly sketches."""
+    folder = new_run_folder(spark, "borrowers-by-month")
+    periods.store_months(_feeds(spark, feed_dir), folder)
+    return periods.borrowers_in_any_period(spark, folder)
+
+
 # -------------------------------------------------------------------- quality
 def feed_quality_profile(spark, feed_dir):
     """Missing, NA-like, unparseable and distinct values of every raw feed column."""
