@@ -28,11 +28,13 @@ from loanbook.plans import (
     history,
     known_facts,
     labels,
+    losses,
     model,
     periods,
     quality,
     reports,
     retention,
+    settlement,
     survival,
     sync,
     warehouse,
@@ -529,6 +531,16 @@ def borrowers_in_any_period(spark, feed_dir):
     return periods.borrowers_in_any_period(spark, folder)
 
 
+def payment_allocation(spark, feed_dir):
+    """When each instalment was really covered by its loan's payments, and what is still open."""
+    return settlement.payment_allocation(_feeds(spark, feed_dir).installments)
+
+
+def portfolio_loss_quantiles(spark, feed_dir):
+    """Expected loss of all applications and the losses of ordinary and of bad times."""
+    return losses.portfolio_loss_quantiles(_fact(spark, feed_dir))
+
+
 # -------------------------------------------------------------------- quality
 def feed_quality_profile(spark, feed_dir):
     """Missing, NA-like, unparseable and distinct values of every raw feed column."""
