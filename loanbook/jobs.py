@@ -46,10 +46,10 @@ from loanbook.plans.cleaning import (
     clean_previous as _clean_previous,
     dedup_feed,
 )
-from loanbook.plans.loading import GATE_SCHEMA, REPORT_SCHEMA, WINNER_ORDER, LoadOutcome
-from loanbook.schemas import BUREAU, INSTALLMENTS
+from loanbook.plans.loading import GATE_SCHEMA, ID_ORDER, REPORT_SCHEMA, WINNER_ORDER, LoadOutcome, loan_applications_batch
+from loanbook.schemas import BASE_TABLES, BUREAU, INSTALLMENTS
 from loanbook.session import new_run_folder
-from loanbook.sources.feeds import Feeds, read_feeds
+from loanbook.sources.feeds import Feeds, feed_files, read_feeds
 from loanbook.sources.store import TableStore
 
 
@@ -70,13 +70,14 @@ class Warehouse:
         return self.store.read(name)
 
 
-_BUILT: dict[tuple[str, str], Warehouse] = {}
+_BUILT: dict[tuple, Warehouse] = {}
 _LOCK = threading.Lock()
 
 
 def warehouse_for(spark: SparkSession, feed_dir: str, rebuild: bool = False) -> Warehouse:
-    """Full load plus warehouse build of ``feed_dir``, made once per session."""
-    key = (spark.sparkContext.applicationId, feed_dir.rstrip("/"))
+    """Full load plus warehouse build of ``feed_dir``, made once per session and again when the
+    feeds' files have changed."""
+    key = (spark.sparkContext.applicationId, feed_dir.rstrip("/"), feed_files(spark, feed_dir))
     with _LOCK:
         if rebuild or key not in _BUILT:
             feeds = read_feeds(spark, feed_dir)
@@ -146,9 +147,14 @@ def load_employment(spark, feed_dir):
     return warehouse_for(spark, feed_dir).base("employment")
 
 
-def load_loan_applications(spark, feed_dir):
-    """The loan applications one full load writes, loan amount taken from income."""
-    return warehouse_for(spark, feed_dir).base("loan_applications")
+def load_loan_applications(spark, feed_dir, loan_amount_column: str = "AMT_INCOME_TOTAL"):
+    """The loan applications one full load writes, loan amount taken from income unless another
+    amount column of the feed is named."""
+    if loan_amount_column == "AMT_INCOME_TOTAL":
+        return warehouse_for(spark, feed_dir).base("loan_applications")
+    cleaned = _clean_application(_feeds(spark, feed_dir).application, extra_amounts=(loan_amount_column,))
+    rows = loan_applications_batch(cleaned, loan_amount_column.lower())
+    return number_rows(rows, ID_ORDER["loan_applications"], "application_id").select(*BASE_TABLES["loan_applications"].fieldNames())
 
 
 def load_bureau_records(spark, feed_dir):

@@ -30,14 +30,16 @@ def feed_quality_profile(feeds: Feeds) -> DataFrame:
     per pair with map-side combining, so repeated values collapse before the
     shuffle; the per-column figures are sums over those pairs, and the distinct
     count is the number of non-null pairs. No ``count(distinct)`` per column and
-    no second scan."""
+    no second scan. The columns of a feed without rows are listed with zeros."""
     frames = []
     for feed_name, df in feeds.by_name().items():
         pairs = df.select(F.explode(F.array(*[
             F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
             for c in df.columns
         ])).alias("p")).select("p.*")
-        per_value = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+        columns = df.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, df.columns))).alias("column_name"))
+        per_value = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")).unionByName(
+            columns.select("column_name", F.lit(None).cast("string").alias("value"), F.lit(0).cast("bigint").alias("n")))
         text_cols = [c for c in df.columns if df.schema[c].dataType.simpleString() == "string"]
         numeric_text = [c for c in text_cols if c in NUMERIC_TEXT_COLUMNS]
         value = F.col("value")

@@ -93,3 +93,16 @@ def read_feeds(spark: SparkSession, folder: str, fmt: str = "parquet") -> Feeds:
         previous=frames[PREVIOUS],
         installments=frames[INSTALLMENTS],
     )
+
+
+def feed_files(spark: SparkSession, folder: str, fmt: str = "parquet") -> frozenset[tuple[str, int, int]]:
+    """Path, size and time of change of every file below the four feeds: another set of them is
+    another delivery."""
+    found = set()
+    for name in FEEDS:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.{fmt}")
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+        while files.hasNext():
+            file = files.next()
+            found.add((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return frozenset(found)

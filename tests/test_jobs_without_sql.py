@@ -6,10 +6,15 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from loanbook import jobs
 from loanbook.functions.parsing import NA_TOKENS
+from loanbook.plans.cleaning import clean_application
+from loanbook.plans.quality import feed_quality_profile
 from loanbook.schemas import FEEDS, NUMERIC_TEXT_COLUMNS
+from loanbook.session import new_run_folder
+from loanbook.sources.feeds import read_feeds
 
 from conftest import duck
 
@@ -33,6 +38,35 @@ def test_feed_quality_profile_matches_brute_force(spark, scale, request):
     assert got == sorted(expected)
 
 
+def test_columns_of_feeds_without_rows_are_profiled(spark, tiny):
+    feeds = read_feeds(spark, tiny).map(lambda _, feed: feed.where("false"))
+    got = [tuple(r) for r in feed_quality_profile(feeds).collect()]
+    assert sorted(got) == sorted((name, c, 0, 0, 0, 0, 0) for name in FEEDS for c in feeds.get(name).columns)
+
+
+def test_loan_amounts_from_another_column(spark, sf001):
+    got = jobs.load_loan_applications(spark, sf001, "AMT_CREDIT")
+    assert got.schema.names == jobs.load_loan_applications(spark, sf001).schema.names
+    cleaned = clean_application(read_feeds(spark, sf001).application, ("AMT_CREDIT",))
+    rows = got.orderBy("application_id").collect()
+    assert [r.application_id for r in rows] == list(range(1, len(rows) + 1))
+    assert [(r.borrower_id, r.loan_amount, r.target) for r in rows] == sorted(
+        tuple(r) for r in cleaned.select("sk_id_curr", "amt_credit", "target").collect())
+    assert len({r.loan_amount for r in rows}) > 1
+
+
+def test_a_changed_delivery_gets_its_own_warehouse(spark, tiny):
+    folder = new_run_folder(spark, "changed")
+    for name, feed in read_feeds(spark, tiny).by_name().items():
+        feed.write.parquet(f"{folder}/{name}.parquet")
+    first = jobs.load_borrowers(spark, folder).count()
+    assert jobs.warehouse_for(spark, folder) is jobs.warehouse_for(spark, folder)
+    # one made-up borrower more
+    read_feeds(spark, tiny).application.limit(1).withColumn("SK_ID_CURR", F.lit(999_999_999).cast("bigint")) \
+        .write.mode("append").parquet(f"{folder}/application_feed.parquet")
+    assert jobs.load_borrowers(spark, folder).count() == first + 1
+
+
 def test_sample_feed_is_exact_and_drawn_from_the_feed(spark, sf001):
     feed = jobs._feeds(spark, sf001).installments
     n = feed.count()
