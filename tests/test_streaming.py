@@ -63,3 +63,13 @@ def test_bounded_dedup_state_with_a_wide_horizon_matches_batch(spark, tiny):
     raw = spark.readStream.schema(FEED_SCHEMAS[INSTALLMENTS]).option("maxFilesPerTrigger", 2).parquet(inbox)
     stream_installments(raw, store, f"{root}/checkpoint", redelivery_horizon="3650 days").awaitTermination()
     assert _content(store.read("installments")) == _content(batch.read("installments"))
+
+
+def test_stream_state_is_kept_on_disk(spark, tiny):
+    root = new_run_folder(spark, "stream-state")
+    store = TableStore(spark, root)
+    create_base_tables(store)
+    read_feeds(spark, tiny).installments.limit(10).write.parquet(f"{root}/inbox")
+    query = stream_installments(spark.readStream.schema(FEED_SCHEMAS[INSTALLMENTS]).parquet(f"{root}/inbox"), store, f"{root}/checkpoint")
+    query.awaitTermination()
+    assert any(name.startswith("rocksdb") for name in query.lastProgress["stateOperators"][0]["customMetrics"])
