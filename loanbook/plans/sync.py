@@ -124,7 +124,7 @@ class SyncedTables:
         old_borrowers = known.select(F.col("sk_id_curr").alias("borrower_id"))
         new_borrowers = winners.where("added").select(F.col("sk_id_curr").alias("borrower_id"))
         borrowers = old_borrowers.unionByName(new_borrowers)
-        nothing = self.spark.createDataFrame([], "borrower_id bigint, previous_loan_id bigint")
+        nothing = self.spark.range(1).select(F.col("id").alias("borrower_id"), F.col("id").alias("previous_loan_id")).where("false")
         written = {"borrowers": write("borrowers", borrowers_batch(winners, nothing))}
         written["employment"] = write("employment", employment_batch(winners, written["borrowers"]))
         written["loan_applications"] = write("loan_applications", loan_applications_batch(applications))

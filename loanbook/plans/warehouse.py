@@ -86,12 +86,13 @@ def fact_loan_applications(
 ) -> DataFrame:
     """Each application with borrower attributes, employment and bureau and
     previous-loan measures; only the seven measures default to 0 when unmatched."""
+    # every side grows with the borrowers: merged where the rows are, never sent whole to every executor
     f = stg_loan_applications.alias("f")
     joined = (
-        f.join(dim_b.alias("b"), F.col("f.borrower_id") == F.col("b.borrower_id"), "left")
-        .join(dim_e.alias("e"), F.col("f.borrower_id") == F.col("e.borrower_id"), "left")
-        .join(dim_c.alias("c"), F.col("f.borrower_id") == F.col("c.borrower_id"), "left")
-        .join(dim_p.alias("p"), F.col("f.borrower_id") == F.col("p.borrower_id"), "left")
+        f.join(dim_b.alias("b").hint("merge"), F.col("f.borrower_id") == F.col("b.borrower_id"), "left")
+        .join(dim_e.alias("e").hint("merge"), F.col("f.borrower_id") == F.col("e.borrower_id"), "left")
+        .join(dim_c.alias("c").hint("merge"), F.col("f.borrower_id") == F.col("c.borrower_id"), "left")
+        .join(dim_p.alias("p").hint("merge"), F.col("f.borrower_id") == F.col("p.borrower_id"), "left")
     )
     zero = F.lit(0)
     return joined.select(

@@ -46,3 +46,16 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     assert "ReadSchema: struct<SK_ID_CURR:bigint,CREDIT_ACTIVE:string,CREDIT_TYPE:string," \
            "AMT_CREDIT_SUM:string,AMT_CREDIT_SUM_OVERDUE:string>" in plan
     spark.conf.unset("spark.sql.maxMetadataStringLength")
+
+
+def test_keys_of_stored_tables_are_not_sent_to_every_executor(spark, tiny):
+    from loanbook import jobs
+    from loanbook.plans import loading, warehouse
+    from loanbook.plans.cleaning import clean_bureau
+
+    wh = jobs.warehouse_for(spark, tiny)
+    views = warehouse.staging_views(wh.store, publish=False)
+    for joined in (loading.bureau_batch(clean_bureau(wh.feeds.bureau), wh.base("borrowers")),
+                   warehouse.build_marts(views)["fact_loan_applications"]):
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
