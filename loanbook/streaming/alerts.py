@@ -24,23 +24,21 @@ def unpaid_instalments(bills: DataFrame, payments: DataFrame, delay: int = 30) -
     and stays when a payment follows later. Bills without a loan raise no alert; a feed may send one
     on a day without bills to say that there were none.
 
-    Bills leave the state with their alert day. Payments made up to then are kept, as a payment may
-    come any time before its bill."""
+    The state holds one row per instalment whose alert day is still to come: a payment says when
+    its instalment is due, so it need not wait for the bill, and both are forgotten after that day."""
     deadline = F.col("due_day").cast("bigint") + delay
     # a quarter of a day after its last day an instalment is overdue; half a day after a day it is over
     overdue = _event_time(deadline) + F.expr("interval 15 seconds")
+    key = ["previous_loan_id", "instalment_number", "due_day", "deadline"]
     # Spark filters before it takes the watermark, unless the filter reads the event time; the rows
     # left out here must move the watermark, too
     billed = bills.withColumn("deadline", overdue).withWatermark("deadline", "30 seconds") \
-        .where(F.when(F.col("deadline").isNotNull(), F.col("previous_loan_id")).isNotNull())
-    paid = payments.select(
-        F.col("previous_loan_id").alias("paid_loan"), F.col("instalment_number").alias("paid_number"), F.col("due_day").alias("paid_due"),
-        overdue.alias("paid_until"), _event_time(F.col("paid_day")).alias("paid_at"),
-    ).withWatermark("paid_at", "30 seconds").where("paid_at <= paid_until")
-    same = (F.col("previous_loan_id") == F.col("paid_loan")) & F.col("instalment_number").eqNullSafe(F.col("paid_number")) \
-        & (F.col("due_day") == F.col("paid_due")) & (F.col("paid_at") <= F.col("deadline"))
-    return billed.join(paid, same, "left_outer").where("paid_at is null").select(
-        "previous_loan_id", "instalment_number", "due_day", deadline.cast("int").alias("alert_day"))
+        .where(F.when(F.col("deadline").isNotNull(), F.col("previous_loan_id")).isNotNull()).select(*key, F.lit(False).alias("paid"))
+    paid = payments.withColumns({"until": overdue, "paid_at": _event_time(F.col("paid_day"))}).withWatermark("paid_at", "30 seconds") \
+        .where("paid_at <= until").withColumnRenamed("until", "deadline").select(*key, F.lit(True).alias("paid"))
+    # the bills stand first: a union takes the event time of its first part
+    return billed.unionByName(paid).groupBy(*key).agg(F.bool_or("paid").alias("paid")) \
+        .where("not paid").select("previous_loan_id", "instalment_number", "due_day", deadline.cast("int").alias("alert_day"))
 
 
 def raise_alerts(bills: DataFrame, payments: DataFrame, folder: str, checkpoint: str, delay: int = 30) -> StreamingQuery:

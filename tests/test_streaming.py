@@ -12,6 +12,7 @@ from loanbook.schemas import FEED_SCHEMAS, INSTALLMENTS
 from loanbook.session import new_run_folder
 from loanbook.sources.feeds import read_feeds
 from loanbook.sources.store import TableStore
+from loanbook.streaming.alerts import BILLS, PAYMENTS, raise_alerts
 from loanbook.streaming.installments import payment_table, stream_installments
 
 
@@ -65,6 +66,20 @@ def test_bounded_dedup_state_with_a_wide_horizon_matches_batch(spark, tiny):
     assert _content(store.read("installments")) == _content(batch.read("installments"))
 
 
+def test_alerts_forget_instalments_that_are_paid(spark):
+    root, day = new_run_folder(spark, "alerts-state"), "cast(id div 10 as int)"
+    # ten loans a day, made up for the test, each paid on its due day
+    bills = spark.range(1000).selectExpr("id as previous_loan_id", "1 as instalment_number", f"{day} as due_day")
+    bills.write.parquet(f"{root}/bills")
+    bills.withColumn("paid_day", F.col("due_day")).write.parquet(f"{root}/payments")
+    query = raise_alerts(spark.readStream.schema(BILLS).parquet(f"{root}/bills"), spark.readStream.schema(PAYMENTS).parquet(f"{root}/payments"),
+                         f"{root}/raised", f"{root}/progress", delay=3)
+    query.awaitTermination()
+    kept = sum(s["numRowsTotal"] for s in query.lastProgress["stateOperators"])
+    assert kept <= 50  # those of the last days, not every payment ever made
+    assert spark.read.schema(f"{BILLS}, alert_day int").parquet(f"{root}/raised").isEmpty()
+
+
 def test_stream_state_is_kept_on_disk(spark, tiny):
     root = new_run_folder(spark, "stream-state")
     store = TableStore(spark, root)
