@@ -202,6 +202,12 @@ def risky_borrowers_by_outcome(fact: DataFrame, outcome: int = 1, top: int = 10)
 
 
 # ------------------------------------------------------------ payment behaviour
+def _loan_borrowers(previous_loans: DataFrame) -> DataFrame:
+    """Each loan's borrower, to join with. There are too many loans to collect them and send them
+    to every executor, so they are merged where the rows are."""
+    return previous_loans.select("previous_loan_id", "borrower_id").hint("merge")
+
+
 def _latest_first():
     """Largest payment day first (a missing day ranks first), ties by installment id."""
     return F.col("days_late").desc_nulls_first(), F.col("installment_id").asc_nulls_last()
@@ -221,7 +227,7 @@ def _top_installments_per_borrower(installments: DataFrame, previous_loans: Data
     per_loan = installments.withColumn(
         "__r", F.row_number().over(Window.partitionBy("previous_loan_id").orderBy(*_latest_first()))
     ).filter(F.col("__r") <= n).drop("__r")
-    rows = per_loan.join(previous_loans.select("previous_loan_id", "borrower_id"), "previous_loan_id")
+    rows = per_loan.join(_loan_borrowers(previous_loans), "previous_loan_id")
     return rows.withColumn(
         "lateness_rank", F.row_number().over(Window.partitionBy("borrower_id").orderBy(*_latest_first()))
     ).filter(F.col("lateness_rank") <= n)
@@ -234,7 +240,7 @@ def _payment_days_per_borrower(installments: DataFrame, previous_loans: DataFram
         F.count(F.lit(1)).alias("_rows"), F.sum("days_late").alias("_days"),
         F.count("days_late").alias("_n_days"),
     )
-    return per_loan.join(previous_loans.select("previous_loan_id", "borrower_id"), "previous_loan_id") \
+    return per_loan.join(_loan_borrowers(previous_loans), "previous_loan_id") \
         .groupBy("borrower_id").agg(
             F.sum("_rows").alias("_rows"), F.sum("_days").alias("_days"), F.sum("_n_days").alias("_n_days")
         )
@@ -434,7 +440,7 @@ def borrower_payment_summary(installments: DataFrame, previous_loans: DataFrame)
         F.min("days_late").alias("min_days"),
         F.max("days_late").alias("max_days"),
     )
-    joined = per_loan.join(previous_loans.select("previous_loan_id", "borrower_id"), "previous_loan_id")
+    joined = per_loan.join(_loan_borrowers(previous_loans), "previous_loan_id")
     # one row per loan here (loan ids are the loans table's key), so counting rows
     # counts distinct loans without a distinct aggregate
     agg = joined.groupBy("borrower_id").agg(
@@ -537,7 +543,7 @@ def late_payment_trend(installment_feed: DataFrame, previous_loans: DataFrame) -
         F.sum("days_after_due").alias("_days"),
         F.count("days_after_due").alias("_timed"),
     )
-    agg = per_loan.join(previous_loans.select("previous_loan_id", "loan_type"), "previous_loan_id") \
+    agg = per_loan.join(previous_loans.select("previous_loan_id", "loan_type").hint("merge"), "previous_loan_id") \
         .groupBy("extract_month", "loan_type") \
         .agg(*[F.sum(c).alias(c) for c in ("payments", "late_payments", "_days", "_timed")])
     return agg.select(

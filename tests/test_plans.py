@@ -50,12 +50,13 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
 
 def test_keys_of_stored_tables_are_not_sent_to_every_executor(spark, tiny):
     from loanbook import jobs
-    from loanbook.plans import loading, warehouse
+    from loanbook.plans import loading, reports, warehouse
     from loanbook.plans.cleaning import clean_bureau
 
     wh = jobs.warehouse_for(spark, tiny)
     views = warehouse.staging_views(wh.store, publish=False)
     for joined in (loading.bureau_batch(clean_bureau(wh.feeds.bureau), wh.base("borrowers")),
-                   warehouse.build_marts(views)["fact_loan_applications"]):
+                   warehouse.build_marts(views)["fact_loan_applications"],
+                   reports.borrower_payment_summary(wh.base("installments"), wh.base("previous_loans"))):
         plan = joined._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin" in plan and "Broadcast" not in plan
