@@ -297,6 +297,7 @@ def payment_behavior_filtered(
     keep = _filtered_borrowers(dim_borrowers, gender, education)
     if keep is not None:
         apps = apps.join(keep, "borrower_id", "left_semi")
+    apps = apps.hint("merge")  # as many as there are applications: never sent whole to every executor
     # only the chosen borrowers' loans take part in the ranking and the means
     previous_loans = previous_loans.join(apps, "borrower_id", "left_semi")
     candidates = _top_installments_per_borrower(installments, previous_loans, per_borrower).drop("lateness_rank")
@@ -318,8 +319,10 @@ def payment_behavior_filtered(
 
 
 def days_late_histogram(filtered_rows: DataFrame, nbins: int = 50) -> DataFrame:
-    """Payment days of the filtered late-payment table in ``nbins`` equal-width bins."""
-    return equal_width_histogram(filtered_rows, "days_late", nbins)
+    """Payment days of the filtered late-payment table in ``nbins`` equal-width bins.
+
+    The few rows are stored first: their range and their counts are read one after the other."""
+    return equal_width_histogram(filtered_rows.select("days_late").checkpoint(), "days_late", nbins)
 
 
 def payment_scatter_sample(filtered_rows: DataFrame, size: int = 300, seed: int = 42) -> DataFrame:

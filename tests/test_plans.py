@@ -60,3 +60,11 @@ def test_keys_of_stored_tables_are_not_sent_to_every_executor(spark, tiny):
                    reports.borrower_payment_summary(wh.base("installments"), wh.base("previous_loans"))):
         plan = joined._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_rows_that_are_read_again_are_stored_first(spark, tiny):
+    from loanbook import jobs
+
+    for result in (jobs.days_late_histogram(spark, tiny),):
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert "Window" not in plan and "Join" not in plan
