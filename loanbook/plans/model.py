@@ -51,16 +51,18 @@ def payment_features(installment_feed: DataFrame) -> DataFrame:
 
 def features(fact: DataFrame, dim_borrowers: DataFrame, bureau_records: DataFrame,
              previous_loans: DataFrame, installment_feed: DataFrame) -> DataFrame:
-    """One row per application with the label and every feature column."""
+    """One row per application with the label and every feature column.
+
+    All sides grow with the borrowers, so they are merged where the rows are, never sent whole to every executor."""
     bureau = bureau_records.groupBy("borrower_id").agg(
         F.avg(F.when(F.col("overdue_amount") > 0, 1.0).otherwise(0.0)).alias("overdue_share")
     )
     prev = previous_loans.groupBy("borrower_id").agg(
         F.avg(F.when(F.col("contract_status") == "Refused", 1.0).otherwise(0.0)).alias("refused_share")
     )
-    base = fact.join(dim_borrowers.select("borrower_id", "gender"), "borrower_id", "left") \
-        .join(bureau, "borrower_id", "left").join(prev, "borrower_id", "left") \
-        .join(payment_features(installment_feed), "borrower_id", "left")
+    base = fact.join(dim_borrowers.select("borrower_id", "gender").hint("merge"), "borrower_id", "left") \
+        .join(bureau.hint("merge"), "borrower_id", "left").join(prev.hint("merge"), "borrower_id", "left") \
+        .join(payment_features(installment_feed).hint("merge"), "borrower_id", "left")
     days = F.col("years_employed")
     return base.select(
         "application_id", "borrower_id", F.col("target").cast("double").alias("label"),
@@ -124,11 +126,12 @@ def holdout_auc(fitted: PipelineModel, feature_rows: DataFrame) -> float:
 
 
 def default_probability(warehouse, model_path: str) -> DataFrame:
-    """Train on the warehouse of one full load and score every fact row."""
+    """Train on the warehouse of one full load and score every fact row. The features are stored
+    once, as every stage of the pipeline reads them again."""
     rows = features(
         warehouse.mart("fact_loan_applications"), warehouse.mart("dim_borrowers"),
         warehouse.base("bureau_records"), warehouse.base("previous_loans"),
         warehouse.feeds.installments,
-    )
+    ).checkpoint()
     fitted = train(rows, model_path)
     return score(fitted, rows)

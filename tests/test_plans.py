@@ -65,6 +65,6 @@ def test_keys_of_stored_tables_are_not_sent_to_every_executor(spark, tiny):
 def test_rows_that_are_read_again_are_stored_first(spark, tiny):
     from loanbook import jobs
 
-    for result in (jobs.days_late_histogram(spark, tiny),):
+    for result in (jobs.days_late_histogram(spark, tiny), jobs.default_probability_model(spark, tiny)):
         plan = result._jdf.queryExecution().executedPlan().toString()
         assert "Window" not in plan and "Join" not in plan
