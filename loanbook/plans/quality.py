@@ -26,7 +26,7 @@ def feed_quality_profile(feeds: Feeds) -> DataFrame:
     """Per (feed, column): rows, NULLs, NA-token text, unparseable numeric text and
     exact distinct non-null values.
 
-    One pass per feed: every row is turned into (column, value) pairs and counted
+    One pass per feed: every row is turned into (column number, value) pairs and counted
     per pair with map-side combining, so repeated values collapse before the
     shuffle; the per-column figures are sums over those pairs, and the distinct
     count is the number of non-null pairs. No ``count(distinct)`` per column and
@@ -34,27 +34,27 @@ def feed_quality_profile(feeds: Feeds) -> DataFrame:
     frames = []
     for feed_name, df in feeds.by_name().items():
         pairs = df.select(F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-            for c in df.columns
+            F.struct(F.lit(i).cast("tinyint").alias("column"), F.col(c).cast("string").alias("value"))
+            for i, c in enumerate(df.columns)
         ])).alias("p")).select("p.*")
-        columns = df.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, df.columns))).alias("column_name"))
-        per_value = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")).unionByName(
-            columns.select("column_name", F.lit(None).cast("string").alias("value"), F.lit(0).cast("bigint").alias("n")))
-        text_cols = [c for c in df.columns if df.schema[c].dataType.simpleString() == "string"]
-        numeric_text = [c for c in text_cols if c in NUMERIC_TEXT_COLUMNS]
+        columns = df.sparkSession.range(len(df.columns)).select(F.col("id").cast("tinyint").alias("column"))
+        per_value = pairs.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n")).unionByName(
+            columns.select("column", F.lit(None).cast("string").alias("value"), F.lit(0).cast("bigint").alias("n")))
+        text_cols = [i for i, field in enumerate(df.schema) if field.dataType.simpleString() == "string"]
+        numeric_text = [i for i in text_cols if df.columns[i] in NUMERIC_TEXT_COLUMNS]
         value = F.col("value")
-        is_text = F.col("column_name").isin(text_cols) if text_cols else F.lit(False)
+        is_text = F.col("column").isin(text_cols) if text_cols else F.lit(False)
         na = is_text & is_na_token(value)
-        bad = (F.col("column_name").isin(numeric_text) if numeric_text else F.lit(False)) \
+        bad = (F.col("column").isin(numeric_text) if numeric_text else F.lit(False)) \
             & value.isNotNull() & ~is_na_token(value) & ~value.rlike(NUMBER_PATTERN)
-        frames.append(per_value.groupBy("column_name").agg(
+        frames.append(per_value.groupBy("column").agg(
             F.sum("n").alias("total_rows"),
             F.sum(F.when(value.isNull(), F.col("n")).otherwise(0)).alias("null_rows"),
             F.sum(F.when(na, F.col("n")).otherwise(0)).alias("na_token_rows"),
             F.sum(F.when(bad, F.col("n")).otherwise(0)).alias("unparseable_rows"),
             F.count(value).alias("distinct_values"),
         ).select(
-            F.lit(feed_name).alias("feed"), "column_name",
+            F.lit(feed_name).alias("feed"), F.array(*map(F.lit, df.columns))[F.col("column")].alias("column_name"),
             *[F.col(c).cast("bigint").alias(c) for c in
               ("total_rows", "null_rows", "na_token_rows", "unparseable_rows", "distinct_values")],
         ))

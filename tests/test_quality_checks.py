@@ -76,3 +76,9 @@ def test_orphan_keys(spark):
         "previous_application_feed": (2, 2, 3),
         "installment_payment_feed": (3, 2, 5),
     }
+
+
+def test_profile_groups_values_by_column_number(spark):
+    plan = quality.feed_quality_profile(_feeds(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(column#" in plan  # a name with each value would take up much of the memory
+    assert "hashpartitioning(column_name#" not in plan
