@@ -63,6 +63,12 @@ class WordEncoder:
             name = bytes(letters[c] for c in (token[:-len(_END)] if ends else token))
             (self.final if ends else self.inner)[name] = i
         self.longest = max(map(len, [*self.inner, *self.final]))
+        # by their first three bytes, which lengths tokens have: longest first, then 2 and 1
+        starts: dict[bytes, set[int]] = {}
+        for name in self.inner:
+            if len(name) > 2:
+                starts.setdefault(name[:3], {1, 2}).add(len(name))
+        self.lengths = {start: tuple(sorted(sizes, reverse=True)) for start, sizes in starts.items()}
         merges = np.array(vocabulary["merges"], np.int64).reshape(-1, 3)
         self.size = max(vocabulary["tokens"].values()) + 1
         self.rank = {(a, b): (n, c) for n, (a, b, c) in enumerate(merges.tolist())}
@@ -107,18 +113,18 @@ class WordEncoder:
 
     def propose(self, word: bytes) -> list[int]:
         """The longest token at each place, from left to right."""
-        tokens, at, size, inner = [], 0, len(word), self.inner
+        tokens, at, size, inner, lengths = [], 0, len(word), self.inner.get, self.lengths.get
         while at < size:
             if size - at <= self.longest:
                 token = self.final.get(word[at:])
                 if token is not None:
                     tokens.append(token)
                     break
-            for end in range(min(size - 1, at + self.longest), at, -1):
-                token = inner.get(word[at:end])
-                if token is not None:
+            for length in lengths(word[at:at + 3], (2, 1)):
+                # the last byte of a word is only in tokens that end words
+                if at + length < size and (token := inner(word[at:at + length])) is not None:
                     tokens.append(token)
-                    at = end
+                    at += length
                     break
         return tokens
 

@@ -179,6 +179,23 @@ def test_tokens_equal_the_library(spark):
         assert rows[i]["decoded"] == library.decode(ids, skip_special_tokens=False)
 
 
+def test_tokens_are_looked_up_only_in_lengths_that_exist():
+    class Counted(dict):
+        lookups = 0
+
+        def get(self, *key):
+            self.lookups += 1
+            return super().get(*key)
+
+    # a vocabulary made up for the test, with one long token that starts unlike the word
+    tokens = {"a": 0, "b": 1, "b</w>": 2, "ab": 3, "ab" * 2: 4, "ab" * 4: 5, "ab" * 8: 6}
+    encoder = bpe.WordEncoder({"tokens": tokens, "merges": [(0, 1, 3), (3, 3, 4), (4, 4, 5), (5, 5, 6)]})
+    encoder.inner = Counted(encoder.inner)
+    assert encoder.propose(b"b" * 40) == [1] * 39 + [2]
+    assert encoder.inner.lookups <= 2 * 40
+    assert encoder.propose(b"ab" * 13 + b"b") == [6, 5, 3, 2]
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     card = "4111 1111 1111 1111"
     text = f"card {card}, again {card}; 2024-02-29 10.0.0.255 999.1.1.1 ab.12@mail.example.com +1 (212) 555-0187 4111111111111112"
