@@ -32,6 +32,13 @@ def test_payments_cover_the_oldest_instalments(spark):
         (3, 1): (0, None, None, 0)}
 
 
+def test_larger_feeds_are_settled_in_more_tasks(spark):
+    feed = conform(spark.createDataFrame([(str(i), "1", "-90", "100", "-95", "100") for i in range(40)], "SK_ID_PREV string, NUM_INSTALMENT_NUMBER string, "
+                   "DAYS_INSTALMENT string, AMT_INSTALMENT string, DAYS_ENTRY_PAYMENT string, AMT_PAYMENT string"), "installment_payment_feed")
+    settled = payment_allocation(feed, task_rows=2)
+    assert settled.rdd.getNumPartitions() == 20 and settled.where("settled_day = -95").count() == 40
+
+
 def _exact_loss(loans, correlation, exceeded):
     """The smallest loss exceeded with at most the given probability, over all sets of defaults."""
     chances = {}
